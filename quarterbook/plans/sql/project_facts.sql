@@ -8,7 +8,8 @@ SELECT b._row, b.codigo_projeto, b.cnpj, p.unidade_embrapii, p.dc AS data_contra
        ec.cod_municipio_gaia AS emp_cod_municipio_gaia, ec.cnae_subclasse AS emp_cnae_subclasse,
        ec.nome_subclasse AS emp_nome_subclasse,
        eu.cod_ibge AS ict_cod_ibge, eu.nome AS ict_nome, eu.cod_uf AS ict_cod_uf,
-       p.titulo_publico, p.area_aplicacao, p.tecnologia_habilitadora, p.missoes_cndi
+       p.titulo_publico, p.area_aplicacao, p.tecnologia_habilitadora, p.missoes_cndi,
+       p.valor_empresa, p.valor_unidade_embrapii, p.valor_sebrae
 FROM projetos_empresas b
 JOIN (
   SELECT *,
