@@ -118,10 +118,22 @@ def conform_to_schema(df: DataFrame, schema: StructType, table: str = "input") -
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Reads extract ``name`` from ``folder`` under its declared schema."""
-    return conform_to_schema(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"),
-                             SCHEMAS[name], name)
+def table_path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, folder: str, name: str, check: bool = False) -> DataFrame:
+    """Reads extract ``name`` from ``folder`` under its declared schema.
+
+    The declared schema is handed to the reader, so no schema-inference job runs
+    and only declared columns are scanned. With ``check`` the file's own schema
+    is read first and a missing declared column raises
+    :class:`MissingColumnError` (without it, a missing column would read as null).
+    """
+    path = table_path(folder, name)
+    if check:
+        return conform_to_schema(spark.read.parquet(path), SCHEMAS[name], name)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -137,9 +149,9 @@ class Inputs:
     filings: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> "Inputs":
+    def read(cls, spark: SparkSession, folder: str, check: bool = False) -> "Inputs":
         def t(name: str) -> DataFrame:
-            return read_table(spark, folder, name)
+            return read_table(spark, folder, name, check)
 
         return cls(
             portfolio=t("portfolio"),
