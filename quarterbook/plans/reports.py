@@ -118,11 +118,19 @@ def filings_per_project(inputs: Inputs, period: Period) -> DataFrame:
             .groupBy("codigo_projeto").agg(F.count(F.lit(1)).alias("pedidos_pi")))
 
 
-def projects_as_of(inputs: Inputs, period: Period, units: DataFrame | None = None) -> DataFrame:
+def projects_as_of(inputs: Inputs, period: Period | None, units: DataFrame | None = None) -> DataFrame:
     """Projects contracted by the cut-off, with unit attributes, type label,
-    total value and filing count attached (one row per portfolio row)."""
+    total value and filing count attached (one row per portfolio row).
+
+    Without a period every project with a parsed contract date is kept and no
+    filing count is attached.
+    """
     units = units if units is not None else enrich_units(inputs)
-    projects = parsed_projects(inputs).where(F.col("data_contrato") <= F.lit(period.end))
+    parsed = parsed_projects(inputs)
+    if period is None:
+        projects = parsed.where(F.col("data_contrato").isNotNull())
+    else:
+        projects = parsed.where(F.col("data_contrato") <= F.lit(period.end))
     with_unit = left_lookup(
         projects,
         units.select("unidade_embrapii", F.col("tipo_ict").alias("unit_tipo_ict"),
@@ -130,17 +138,20 @@ def projects_as_of(inputs: Inputs, period: Period, units: DataFrame | None = Non
                      F.col("cod_uf").alias("ict_cod_uf")),
         {"unidade_embrapii": "unidade_embrapii"},
     )
-    with_filings = left_lookup(with_unit, filings_per_project(inputs, period),
-                               {"codigo_projeto": "codigo_projeto"})
+    if period is None:
+        with_filings = with_unit.withColumn("pedidos_pi", F.lit(None).cast("long"))
+    else:
+        with_filings = left_lookup(with_unit, filings_per_project(inputs, period),
+                                   {"codigo_projeto": "codigo_projeto"})
     return with_filings.select(
         "*",
         F.coalesce(F.col("unit_tipo_ict"), F.lit("Privada")).alias("tipo_ict"),
         (F.col("valor_embrapii") + F.col("valor_empresa") + F.col("valor_unidade_embrapii")
          + F.col("valor_sebrae")).alias("valor_total"),
-    ).drop("unit_tipo_ict").withColumn("pedidos_pi", F.coalesce(F.col("pedidos_pi"), F.lit(0)))
+    ).drop("unit_tipo_ict").withColumn("pedidos_pi", F.coalesce(F.col("pedidos_pi"), F.lit(0)).cast("long"))
 
 
-def build_facts(inputs: Inputs, period: Period, companies: DataFrame | None = None,
+def build_facts(inputs: Inputs, period: Period | None, companies: DataFrame | None = None,
                 units: DataFrame | None = None) -> DataFrame:
     """Wide project-by-company fact as of the cut-off.
 
