@@ -18,3 +18,31 @@ def export_csv(spark: SparkSession, folder: str, export_type: str = "CSV") -> Da
     workbook), returned as written."""
     current = manifest(read_table(spark, folder, "arquivos")).select(*EXPORT_COLUMNS)
     return export(spark, current, run_dir(spark, "export"), export_type)
+
+
+# Money and date columns of the published project report, formatted as such.
+PROJECT_MONEY_COLUMNS = ("embrapii_15_val_total", "embrapii_16_val_aporte_embrapii")
+PROJECT_DATE_COLUMNS = ("dt_geracao", "embrapii_10_dt_contrato", "embrapii_11_dt_final")
+
+
+def unit_workbooks(report: DataFrame, directory: str) -> DataFrame:
+    """The published project report as one formatted workbook per research unit
+    (null is its own group); returns unit, rows and file name per workbook."""
+    from pyspark.sql import functions as F
+
+    from quarterbook.sinks.workbook import write_workbooks
+
+    grouped = report.withColumn("_unit", F.col("embrapii_02_nome_ict"))
+    manifest_ = write_workbooks(grouped, "_unit", directory, money=PROJECT_MONEY_COLUMNS,
+                                dates=PROJECT_DATE_COLUMNS, prefix="embrapii_dados",
+                                order_by=["embrapii_01_cod_projeto"])
+    return manifest_.select(F.col("group").alias("unit"), "rows", "file_name")
+
+
+def export_workbooks(spark: SparkSession, folder: str, period=None) -> DataFrame:
+    """Query: the quarter's project report written as one workbook per unit
+    under the shared folder; returns the manifest of files written."""
+    from quarterbook.plans.reports import PeriodFrames, published_project_report
+
+    report = published_project_report(PeriodFrames.read(spark, folder, period).report)
+    return unit_workbooks(report, run_dir(spark, "workbooks"))

@@ -64,3 +64,32 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of ``name``."""
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable by the Python workers on every executor.
+
+    Jobs that run Python on executors (workbook codecs, the heavy-hitter
+    summary) call this first. The package is zipped once per session into the
+    shared folder and added with ``addPyFile``.
+    """
+    import hashlib
+    import zipfile
+    from pathlib import Path
+
+    if spark.conf.get("quarterbook.shipped", "false") == "true":
+        return
+    package = Path(__file__).resolve().parent
+    files = sorted(p for p in package.rglob("*") if p.is_file() and "__pycache__" not in p.parts)
+    digest = hashlib.sha1(b"".join(p.read_bytes() for p in files)).hexdigest()[:12]
+    target_dir = Path(shared_dir(spark).removeprefix("file:")) / "pyfiles"
+    target = target_dir / f"quarterbook-{digest}.zip"
+    if not target.exists():
+        target_dir.mkdir(parents=True, exist_ok=True)
+        tmp = target.with_suffix(f".{uuid.uuid4().hex}.tmp")
+        with zipfile.ZipFile(tmp, "w", zipfile.ZIP_DEFLATED) as zf:
+            for p in files:
+                zf.write(p, p.relative_to(package.parent).as_posix())
+        os.replace(tmp, target)
+    spark.sparkContext.addPyFile(str(target))
+    spark.conf.set("quarterbook.shipped", "true")
