@@ -1,11 +1,11 @@
 """Lookups: left joins onto reference tables, matched on (normalised) keys.
 
-Reference tables such as municipalities and industry codes are small and of
-fixed size; none of these helpers forces a broadcast. The planner broadcasts a
-side when its size estimate is under ``spark.sql.autoBroadcastJoinThreshold``
-and adaptive execution re-checks that against the real shuffle size at run
-time, falling back to a sort-merge join (with skewed partitions split) when a
-side turns out large. That keeps the choice behind a size check at any scale.
+Reference tables such as municipalities, industry codes and research units are
+small and of fixed size. They are broadcast only behind an explicit check
+(:func:`bounded_broadcast` reads at most ``max_rows + 1`` of their rows); a
+table over the bound keeps a shuffle join, which adaptive execution may still
+turn into a broadcast at run time, or split where a key is skewed. Tables that
+grow with the data (the company registry) are never hinted.
 """
 
 from __future__ import annotations
@@ -18,6 +18,21 @@ from pyspark.sql import functions as F
 from quarterbook.functions.text import fold
 
 
+# Rows a lookup table may hold to be broadcast to every task.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``dim`` with a broadcast hint if it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap whatever
+    the table's size; beyond the bound the join is left to the planner.
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim
+
+
 def left_lookup(df: DataFrame, dim: DataFrame, keys: Mapping[str, str],
                 columns: Sequence[str] | None = None, prefix: str = "",
                 null_safe: bool = False) -> DataFrame:
@@ -39,15 +54,17 @@ def left_lookup(df: DataFrame, dim: DataFrame, keys: Mapping[str, str],
     )
 
 
-def official_names(municipalities: DataFrame) -> DataFrame:
+def official_names(municipalities: DataFrame, broadcast_checked: bool = True) -> DataFrame:
     """Official municipalities keyed by folded name and state abbreviation.
 
     Columns: ``cod_municipio_gaia``, ``nome`` (the folded official name),
-    ``sg_uf``, ``cod_uf``. Rows without a name are ignored.
+    ``sg_uf``, ``cod_uf``. Rows without a name are ignored. The table is a
+    fixed-size reference table, broadcast after a size check.
     """
-    return municipalities.where(F.col("no_municipio").isNotNull()).select(
+    names = municipalities.where(F.col("no_municipio").isNotNull()).select(
         "cod_municipio_gaia", fold(F.col("no_municipio")).alias("nome"), "sg_uf", "cod_uf"
     )
+    return bounded_broadcast(names) if broadcast_checked else names
 
 
 def match_municipality(df: DataFrame, name_col: str, uf_col: str, official: DataFrame,

@@ -31,7 +31,7 @@ from quarterbook.functions.text import (
 )
 from quarterbook.operators.conform import conform
 from quarterbook.operators.indicators import count_pair, sum_pair, zero_fill
-from quarterbook.operators.lookup import left_lookup, match_municipality, official_names
+from quarterbook.operators.lookup import bounded_broadcast, left_lookup, match_municipality, official_names
 from quarterbook.operators.reshape import first_non_null, field_list, join_field, ordered_items
 from quarterbook.period import DEFAULT_DT_REF, Period
 from quarterbook.sources.inputs import Inputs
@@ -66,7 +66,7 @@ def enrich_companies(inputs: Inputs) -> DataFrame:
         companies, "municipio", "uf", official_names(inputs.municipalities),
         {"cod_municipio_gaia": "cod_municipio_gaia", "cod_uf": "cod_uf"},
     )
-    with_industry = left_lookup(with_town, inputs.industries, {"cnae_subclasse": "subclasse2"},
+    with_industry = left_lookup(with_town, bounded_broadcast(inputs.industries), {"cnae_subclasse": "subclasse2"},
                                 columns=["nome_subclasse"])
     return with_industry.select(
         "cnpj", "empresa", "municipio", "uf", "porte", "cnae_subclasse",
@@ -133,9 +133,9 @@ def projects_as_of(inputs: Inputs, period: Period | None, units: DataFrame | Non
         projects = parsed.where(F.col("data_contrato") <= F.lit(period.end))
     with_unit = left_lookup(
         projects,
-        units.select("unidade_embrapii", F.col("tipo_ict").alias("unit_tipo_ict"),
+        bounded_broadcast(units.select("unidade_embrapii", F.col("tipo_ict").alias("unit_tipo_ict"),
                      F.col("cod_ibge").alias("ict_cod_ibge"), F.col("nome").alias("ict_nome"),
-                     F.col("cod_uf").alias("ict_cod_uf")),
+                     F.col("cod_uf").alias("ict_cod_uf"))),
         {"unidade_embrapii": "unidade_embrapii"},
     )
     if period is None:
@@ -365,11 +365,11 @@ def build_company_report(report: DataFrame, companies: DataFrame) -> DataFrame:
         F.col("cod_uf").alias("_reg_uf"),
     )
     rows = items.join(reg, F.col("_item") == F.col("_reg_cnpj"), "left")
-    per_project = F.count(F.lit(1)).over(Window.partitionBy("embrapii_01_cod_projeto"))
-    rows = rows.withColumn("_n_project", per_project)
     per_item = rows.where(F.col("_item").isNotNull()).groupBy("_item").agg(
         F.count(F.lit(1)).alias("_n_item"))
     rows = rows.join(per_item, "_item", "left")
+    per_project = F.count(F.lit(1)).over(Window.partitionBy("embrapii_01_cod_projeto"))
+    rows = rows.withColumn("_n_project", per_project)
     return conform(rows, [
         ("dt_ref", "dt_ref"), ("dt_geracao", "dt_geracao"),
         ("cod_ibge", "_reg_cod_ibge"), ("nome", "_reg_nome"), ("uf", "_reg_uf"),
@@ -437,17 +437,36 @@ class PeriodFrames:
 
     @property
     def report(self) -> DataFrame:
-        """Project report with the tax-id list and unpublished amounts."""
+        """Project report with the tax-id list and unpublished amounts (lazy)."""
         return self._get("report", lambda: collapse_projects(self.facts, self.period))
 
+    @property
+    def stored_report(self) -> DataFrame:
+        """The project report written once to the shared folder and read back.
+
+        Frames that read the report more than once (unit and company reports,
+        several breakdowns) use this copy, so the fact joins and the collapse
+        run once, and a lost executor re-reads files instead of recomputing
+        the whole lineage.
+        """
+        def build() -> DataFrame:
+            from quarterbook.session import run_dir
+
+            spark = self.inputs.portfolio.sparkSession
+            path = run_dir(spark, "project_report_lists")
+            self.report.write.parquet(path)
+            return spark.read.schema(self.report.schema).parquet(path)
+
+        return self._get("stored_report", build)
+
     @property
     def unit_report(self) -> DataFrame:
-        return self._get("unit_report", lambda: build_unit_indicators(self.report, self.inputs.filings,
+        return self._get("unit_report", lambda: build_unit_indicators(self.stored_report, self.inputs.filings,
                                                                        self.period))
 
     @property
     def company_report(self) -> DataFrame:
-        return self._get("company_report", lambda: build_company_report(self.report, self.companies))
+        return self._get("company_report", lambda: build_company_report(self.stored_report, self.companies))
 
 
 def in_quarter(period: Period, column: str = "embrapii_10_dt_contrato") -> Column:
