@@ -2,7 +2,7 @@
 
 Reference tables such as municipalities, industry codes and research units are
 small and of fixed size. They are broadcast only behind an explicit check
-(:func:`bounded_broadcast` reads at most ``max_rows + 1`` of their rows); a
+(:func:`bounded_tables` reads at most ``max_rows + 1`` of their rows); a
 table over the bound keeps a shuffle join, which adaptive execution may still
 turn into a broadcast at run time, or split where a key is skewed. Tables that
 grow with the data (the company registry) are never hinted.
@@ -22,15 +22,23 @@ from quarterbook.functions.text import fold
 BROADCAST_MAX_ROWS = 200_000
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` with a broadcast hint if it holds at most ``max_rows`` rows.
+def bounded_tables(tables: Mapping[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> frozenset[str]:
+    """Names of the ``tables`` holding at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap whatever
-    the table's size; beyond the bound the join is left to the planner.
+    One job counts them all, reading at most ``max_rows + 1`` rows of each, so
+    the check stays cheap whatever a table's size.
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+    from functools import reduce
+
+    parts = [df.limit(max_rows + 1).select(F.lit(name).alias("t")) for name, df in tables.items()]
+    counts = reduce(DataFrame.unionByName, parts).groupBy("t").count().collect()
+    seen = {r["t"]: r["count"] for r in counts}
+    return frozenset(name for name in tables if seen.get(name, 0) <= max_rows)
+
+
+def broadcast_if(dim: DataFrame, bounded: bool) -> DataFrame:
+    """``dim`` with a broadcast hint when its size bound was checked."""
+    return F.broadcast(dim) if bounded else dim
 
 
 def left_lookup(df: DataFrame, dim: DataFrame, keys: Mapping[str, str],
@@ -54,17 +62,15 @@ def left_lookup(df: DataFrame, dim: DataFrame, keys: Mapping[str, str],
     )
 
 
-def official_names(municipalities: DataFrame, broadcast_checked: bool = True) -> DataFrame:
+def official_names(municipalities: DataFrame) -> DataFrame:
     """Official municipalities keyed by folded name and state abbreviation.
 
     Columns: ``cod_municipio_gaia``, ``nome`` (the folded official name),
-    ``sg_uf``, ``cod_uf``. Rows without a name are ignored. The table is a
-    fixed-size reference table, broadcast after a size check.
+    ``sg_uf``, ``cod_uf``. Rows without a name are ignored.
     """
-    names = municipalities.where(F.col("no_municipio").isNotNull()).select(
+    return municipalities.where(F.col("no_municipio").isNotNull()).select(
         "cod_municipio_gaia", fold(F.col("no_municipio")).alias("nome"), "sg_uf", "cod_uf"
     )
-    return bounded_broadcast(names) if broadcast_checked else names
 
 
 def match_municipality(df: DataFrame, name_col: str, uf_col: str, official: DataFrame,

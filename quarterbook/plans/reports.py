@@ -30,8 +30,8 @@ from quarterbook.functions.text import (
     institution_type,
 )
 from quarterbook.operators.conform import conform
-from quarterbook.operators.indicators import count_pair, sum_pair, zero_fill
-from quarterbook.operators.lookup import bounded_broadcast, left_lookup, match_municipality, official_names
+from quarterbook.operators.indicators import count_pair, zero_fill
+from quarterbook.operators.lookup import broadcast_if, left_lookup, match_municipality, official_names
 from quarterbook.operators.reshape import first_non_null, field_list, join_field, ordered_items
 from quarterbook.period import DEFAULT_DT_REF, Period
 from quarterbook.sources.inputs import Inputs
@@ -63,10 +63,10 @@ def enrich_companies(inputs: Inputs) -> DataFrame:
         apply_aliases(fold(F.coalesce(F.col("municipio"), F.lit("nan"))), COMPANY_MUNICIPALITY_ALIASES),
     )
     with_town = match_municipality(
-        companies, "municipio", "uf", official_names(inputs.municipalities),
+        companies, "municipio", "uf", official_names(inputs.lookup("municipalities")),
         {"cod_municipio_gaia": "cod_municipio_gaia", "cod_uf": "cod_uf"},
     )
-    with_industry = left_lookup(with_town, bounded_broadcast(inputs.industries), {"cnae_subclasse": "subclasse2"},
+    with_industry = left_lookup(with_town, inputs.lookup("industries"), {"cnae_subclasse": "subclasse2"},
                                 columns=["nome_subclasse"])
     return with_industry.select(
         "cnpj", "empresa", "municipio", "uf", "porte", "cnae_subclasse",
@@ -80,7 +80,7 @@ def enrich_units(inputs: Inputs) -> DataFrame:
         "municipio", apply_aliases(fold(F.col("municipio")), UNIT_MUNICIPALITY_ALIASES)
     )
     matched = match_municipality(
-        units, "municipio", "uf", official_names(inputs.municipalities),
+        units, "municipio", "uf", official_names(inputs.lookup("municipalities")),
         {"cod_municipio_gaia": "cod_ibge", "nome": "nome", "cod_uf": "cod_uf"},
     )
     return matched.select(
@@ -131,11 +131,13 @@ def projects_as_of(inputs: Inputs, period: Period | None, units: DataFrame | Non
         projects = parsed.where(F.col("data_contrato").isNotNull())
     else:
         projects = parsed.where(F.col("data_contrato") <= F.lit(period.end))
+    # Enriched units are bounded by the unit table times the few official rows
+    # sharing a folded name, so they are broadcast when the unit table is.
     with_unit = left_lookup(
         projects,
-        bounded_broadcast(units.select("unidade_embrapii", F.col("tipo_ict").alias("unit_tipo_ict"),
+        broadcast_if(units.select("unidade_embrapii", F.col("tipo_ict").alias("unit_tipo_ict"),
                      F.col("cod_ibge").alias("ict_cod_ibge"), F.col("nome").alias("ict_nome"),
-                     F.col("cod_uf").alias("ict_cod_uf"))),
+                     F.col("cod_uf").alias("ict_cod_uf")), "units" in inputs.bounded),
         {"unidade_embrapii": "unidade_embrapii"},
     )
     if period is None:
@@ -282,32 +284,51 @@ def unit_measures(report: DataFrame, filings: DataFrame, period: Period,
                   with_labels: bool = True) -> DataFrame:
     """Per unit of the project report, the ten measures (cumulative, quarter).
 
-    Three aggregates, each one shuffle: projects and values per unit; distinct
-    tax ids per unit (first distinct by unit and tax id, so no ``Expand`` and no
-    hot tax id in one task); filings per crediting unit. The per-unit results
-    are tiny and are joined by unit.
+    One pass over the report: each project's tax-id list is exploded once and
+    aggregated by (unit, tax id), then by unit. Project-level figures (counts,
+    values, labels) are taken from the list's first item only, so each project
+    counts once; distinct companies are the non-null tax-id groups. Grouping by
+    (unit, tax id) first spreads a hot unit over many groups and needs no
+    ``Expand``. Filings per crediting unit are a separate small aggregate.
     """
     unit = "embrapii_02_nome_ict"
-    projects = report.where(F.col(unit).isNotNull())
+    label_cols = ("dt_ref", "dt_geracao", "cod_ibge", "nome", "uf", "embrapii_03_tipo_ict")
     in_q = F.col("embrapii_10_dt_contrato") >= F.lit(period.start)
-    labels = []
-    if with_labels:
-        labels = [first_non_null(c, "embrapii_01_cod_projeto").alias(c)
-                  for c in ("dt_ref", "dt_geracao", "cod_ibge", "nome", "uf", "embrapii_03_tipo_ict")]
-    per_unit = projects.groupBy(unit).agg(
-        *labels,
-        *count_pair(in_q, "ind_embrapii_03_proj_contrat_acum", "ind_embrapii_04_proj_contrat_trim"),
-        *sum_pair("embrapii_15_val_total", in_q, "ind_embrapii_05_valor_proj_acum",
-                  "ind_embrapii_06_valor_proj_trim"),
-        *sum_pair("embrapii_16_val_aporte_embrapii", in_q, "ind_embrapii_07_valor_emb_acum",
-                  "ind_embrapii_08_valor_emb_trim"),
+    items = report.where(F.col(unit).isNotNull()).select(
+        unit, in_q.alias("_q"), "embrapii_01_cod_projeto", "embrapii_15_val_total",
+        "embrapii_16_val_aporte_embrapii", *(label_cols if with_labels else ()),
+        F.posexplode_outer(TAX_ID_LIST).alias("_pos", "cnpj"))
+    head = F.coalesce(F.col("_pos") == 0, F.lit(True))
+
+    def on_head(c: Column) -> Column:
+        return F.when(head, c)
+
+    def in_quarter_head(c: Column) -> Column:
+        return F.when(head & F.col("_q"), c)
+
+    labels1 = [F.min(on_head(F.when(F.col(c).isNotNull(), F.struct(F.col("embrapii_01_cod_projeto").alias("o"),
+                                                                    F.col(c).alias("v"))))).alias(c)
+               for c in label_cols] if with_labels else []
+    per_company = items.groupBy(unit, "cnpj").agg(
+        *labels1,
+        F.count(on_head(F.lit(1))).alias("p"), F.count(in_quarter_head(F.lit(1))).alias("pq"),
+        F.sum(on_head(F.col("embrapii_15_val_total"))).alias("v"),
+        F.sum(in_quarter_head(F.col("embrapii_15_val_total"))).alias("vq"),
+        F.sum(on_head(F.col("embrapii_16_val_aporte_embrapii"))).alias("e"),
+        F.sum(in_quarter_head(F.col("embrapii_16_val_aporte_embrapii"))).alias("eq"),
+        F.max("_q").alias("cq"),
     )
-    companies = (
-        projects.select(unit, in_q.alias("q"), F.explode(TAX_ID_LIST).alias("cnpj"))
-        .where(F.col("cnpj").isNotNull())
-        .groupBy(unit, "cnpj").agg(F.max("q").alias("q"))
-        .groupBy(unit).agg(F.count(F.lit(1)).alias("ind_embrapii_09_emp_contrat_acum"),
-                           F.count_if("q").alias("ind_embrapii_10_emp_contrat_trim"))
+    labels2 = [F.min(c)["v"].alias(c) for c in label_cols] if with_labels else []
+    per_unit = per_company.groupBy(unit).agg(
+        *labels2,
+        F.sum("p").alias("ind_embrapii_03_proj_contrat_acum"),
+        F.sum("pq").alias("ind_embrapii_04_proj_contrat_trim"),
+        F.coalesce(F.sum("v"), F.lit(0)).cast("decimal(31,2)").alias("ind_embrapii_05_valor_proj_acum"),
+        F.coalesce(F.sum("vq"), F.lit(0)).cast("decimal(31,2)").alias("ind_embrapii_06_valor_proj_trim"),
+        F.coalesce(F.sum("e"), F.lit(0)).cast("decimal(28,2)").alias("ind_embrapii_07_valor_emb_acum"),
+        F.coalesce(F.sum("eq"), F.lit(0)).cast("decimal(28,2)").alias("ind_embrapii_08_valor_emb_trim"),
+        F.count("cnpj").alias("ind_embrapii_09_emp_contrat_acum"),
+        F.count_if(F.col("cnpj").isNotNull() & F.col("cq")).alias("ind_embrapii_10_emp_contrat_trim"),
     )
     filed = (
         filings.where(F.col("unidade_embrapii").isNotNull() & (F.col("data_pedido") <= period.end_ts()))
@@ -315,7 +336,7 @@ def unit_measures(report: DataFrame, filings: DataFrame, period: Period,
         .agg(*count_pair(F.col("data_pedido") >= period.start_ts(),
                          "ind_embrapii_11_prop_intelec_acum", "ind_embrapii_12_prop_intelec_trim"))
     )
-    joined = per_unit.join(companies, unit, "left").join(filed, unit, "left")
+    joined = per_unit.join(filed, unit, "left")
     return joined.withColumns(zero_fill(list(UNIT_MEASURES)))
 
 
@@ -410,7 +431,7 @@ class PeriodFrames:
     """
 
     def __init__(self, inputs: Inputs, period: Period | str | None = None):
-        self.inputs = inputs
+        self.inputs = inputs if inputs.bounded else inputs.check_references()
         self.period = _period(period)
         self._cache: dict[str, DataFrame] = {}
 
@@ -461,7 +482,7 @@ class PeriodFrames:
 
     @property
     def unit_report(self) -> DataFrame:
-        return self._get("unit_report", lambda: build_unit_indicators(self.stored_report, self.inputs.filings,
+        return self._get("unit_report", lambda: build_unit_indicators(self.report, self.inputs.filings,
                                                                        self.period))
 
     @property

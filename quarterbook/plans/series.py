@@ -150,7 +150,7 @@ def unit_quarter_series(spark: SparkSession, folder: str, first: str = SERIES_FI
                         last: str = SERIES_LAST) -> DataFrame:
     """Unit indicators recomputed for every quarter from ``first`` to ``last``
     (``yyyyMM`` labels), a backfill of the quarterly history."""
-    return unit_series(Inputs.read(spark, folder), Period.of(first), Period.of(last))
+    return unit_series(Inputs.read(spark, folder).check_references(), Period.of(first), Period.of(last))
 
 
 def indicators_as_series(unit_report: DataFrame) -> DataFrame:

@@ -136,9 +136,17 @@ def read_table(spark: SparkSession, folder: str, name: str, check: bool = False)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+# Reference tables of fixed size that lookups may broadcast once their size is checked.
+REFERENCE_TABLES = ("units", "municipalities", "industries")
+
+
 @dataclass(frozen=True)
 class Inputs:
-    """The seven extracts the quarterly reports are built from."""
+    """The seven extracts the quarterly reports are built from.
+
+    ``bounded`` names the reference tables whose size was checked to be small
+    enough to broadcast (see :meth:`check_references`).
+    """
 
     portfolio: DataFrame
     bridge: DataFrame
@@ -147,6 +155,21 @@ class Inputs:
     municipalities: DataFrame
     industries: DataFrame
     filings: DataFrame
+    bounded: frozenset = frozenset()
+
+    def check_references(self) -> "Inputs":
+        """The same inputs with the reference tables' size bounds checked (one job)."""
+        from quarterbook.operators.lookup import bounded_tables
+
+        bounded = bounded_tables({name: getattr(self, name) for name in REFERENCE_TABLES})
+        return self.replace(bounded=bounded)
+
+    def lookup(self, name: str) -> DataFrame:
+        """A reference table, with a broadcast hint if its size bound was checked."""
+        from pyspark.sql import functions as F
+
+        df = getattr(self, name)
+        return F.broadcast(df) if name in self.bounded else df
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, check: bool = False) -> "Inputs":
@@ -163,7 +186,7 @@ class Inputs:
             filings=t("pedidos_pi"),
         )
 
-    def replace(self, **frames: DataFrame) -> "Inputs":
+    def replace(self, **frames) -> "Inputs":
         values = {k: getattr(self, k) for k in self.__dataclass_fields__}
         values.update(frames)
         return Inputs(**values)
