@@ -22,8 +22,12 @@ def first_non_null(value: str | Column, *order: str | Column) -> Column:
     """Aggregate: the first non-null ``value`` in ``order``; ties go to the least value.
 
     ``min`` over a struct of (order..., value) compares the order first and the
-    value last, and skips the nulls produced for null values.
+    value last, and skips the nulls produced for null values. With plain column
+    names the expression is handed to Spark as one SQL snippet.
     """
+    if isinstance(value, str) and all(isinstance(o, str) for o in order):
+        fields = ", ".join([f"`{o}` AS o{i}" for i, o in enumerate(order)] + [f"`{value}` AS v"])
+        return F.expr(f"min(CASE WHEN `{value}` IS NOT NULL THEN struct({fields}) END).v")
     v = F.col(value) if isinstance(value, str) else value
     keys = [F.col(o) if isinstance(o, str) else o for o in order]
     fields = [k.alias(f"o{i}") for i, k in enumerate(keys)] + [v.alias("v")]

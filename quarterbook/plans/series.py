@@ -48,12 +48,21 @@ def _quarter_last_midnight(ts: Column) -> Column:
     return F.last_day(F.add_months(F.trunc(ts, "quarter"), 2)).cast("timestamp_ntz")
 
 
-def project_versions(facts: DataFrame, first: Period, n_quarters: int) -> DataFrame:
+def project_versions(facts: DataFrame, projects: DataFrame, first: Period, n_quarters: int) -> DataFrame:
     """Per project and version: unit, report contract date, values, tax-id list
-    and the half-open range of quarter numbers where the version is current."""
-    qi = F.greatest(quarter_index(F.col("data_contrato"), first), F.lit(0))
-    rows = facts.withColumn("_qi", qi).where(F.col("_qi") < n_quarters)
-    starts = rows.select(F.col("codigo_projeto").alias("_code"), F.col("_qi").alias("_v")).distinct()
+    and the half-open range of quarter numbers where the version is current.
+
+    Version starts are the distinct contract quarters of the project's portfolio
+    rows (taken from the portfolio, so the fact joins run once); version ``v``
+    holds the fact rows contracted in quarter ``v`` or before.
+    """
+    def qi(col: str) -> Column:
+        return F.greatest(quarter_index(F.col(col), first), F.lit(0))
+
+    rows = facts.withColumn("_qi", qi("data_contrato")).where(F.col("_qi") < n_quarters)
+    starts = (projects.where(F.col("data_contrato").isNotNull())
+              .select(F.col("codigo_projeto").alias("_code"), qi("data_contrato").alias("_v"))
+              .where(F.col("_v") < n_quarters).distinct())
     expanded = rows.join(starts, (F.col("codigo_projeto") == F.col("_code")) & (F.col("_qi") <= F.col("_v")))
     versions = expanded.groupBy("codigo_projeto", "_v").agg(
         first_non_null("unidade_embrapii", "_row").alias("unit"),
@@ -82,9 +91,16 @@ def _running(deltas: DataFrame, grid: DataFrame, first_q: DataFrame, measures: l
 
 def unit_series(inputs: Inputs, first: Period, last: Period) -> DataFrame:
     """Unit indicators for every quarter from ``first`` to ``last``."""
+    from quarterbook.plans.reports import parsed_projects
+    from quarterbook.session import shared_dir
+
     n = len(Period.quarters(first.dt_ref, last.dt_ref))
     facts = build_facts(inputs, None)
-    versions = project_versions(facts, first, n).where(F.col("unit").isNotNull())
+    # Every measure below reads the versions; checkpointing them once (into the
+    # cluster's checkpoint folder) runs the fact joins once and cuts the lineage.
+    shared_dir(inputs.portfolio.sparkSession)
+    versions = (project_versions(facts, parsed_projects(inputs), first, n)
+                .where(F.col("unit").isNotNull()).checkpoint())
 
     # Projects and values: +1 at a version's start, -1 at its end.
     plus = versions.select("unit", F.col("start").alias("q"), F.lit(1).alias("projects"),

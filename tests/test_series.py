@@ -37,7 +37,10 @@ def test_unit_series_is_keyed_and_decreases_only_where_a_project_changes_unit(sp
                                                   ("projects", "filings")], "projects", "filings")
     assert prev.where("filings < p_filings").count() == 0
     falling = {r.unit for r in prev.where("projects < p_projects").collect()}
-    versions = series.project_versions(build_facts(Inputs.read(spark, odd), None),
+    from quarterbook.plans.reports import parsed_projects
+
+    inputs = Inputs.read(spark, odd)
+    versions = series.project_versions(build_facts(inputs, None), parsed_projects(inputs),
                                        series.Period.of(series.SERIES_FIRST), 54)
     nxt = F.lead("unit").over(Window.partitionBy("codigo_projeto").orderBy("start"))
     losing = {r.unit for r in versions.withColumn("next_unit", nxt)
