@@ -27,6 +27,9 @@ SERIES_FIRST = "201203"
 SERIES_LAST = "202506"
 SERIES_COLUMNS = ("dt_ref", "unit", "projects", "projects_quarter", "value", "value_quarter", "funder",
                   "funder_quarter", "companies", "companies_quarter", "filings", "filings_quarter")
+SERIES_SCHEMA = ("dt_ref string, unit string, projects long, projects_quarter long, value decimal(31,2), "
+                 "value_quarter decimal(31,2), funder decimal(28,2), funder_quarter decimal(28,2), "
+                 "companies long, companies_quarter long, filings long, filings_quarter long")
 
 
 def quarter_index(col: Column, first: Period) -> Column:
