@@ -154,7 +154,10 @@ def unit_series(inputs: Inputs, first: Period, last: Period) -> DataFrame:
            .join(companies_quarter, ["unit", "q"], "left")
            .join(filings_quarter, ["unit", "q"], "left")
            .where(F.col("projects") > 0))
-    zero = lambda c: F.coalesce(F.col(c), F.lit(0))
+
+    def zero(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0))
+
     return out.select(
         quarter_dt_ref(F.col("q"), first).alias("dt_ref"), "unit",
         F.col("projects").cast("long").alias("projects"), zero("projects_quarter").cast("long").alias("projects_quarter"),
