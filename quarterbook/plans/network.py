@@ -41,10 +41,11 @@ def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     current = edges.where(F.col("u") != F.col("v")).select(
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        current = _small_star(_large_star(current)).checkpoint()
+        # Converged when the edges form stars: no edge points at a node that
+        # itself points further. Each star's centre is then its component's least node.
+        pointing_on = current.alias("a").join(current.alias("b"), F.col("a.v") == F.col("b.u"), "left_semi")
+        if pointing_on.limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -158,10 +158,25 @@ class Inputs:
     bounded: frozenset = frozenset()
 
     def check_references(self) -> "Inputs":
-        """The same inputs with the reference tables' size bounds checked (one job)."""
+        """The same inputs with the reference tables' size bounds checked.
+
+        The check is one job; its answer is remembered for the session and the
+        same input files, so repeated queries over one set of extracts pay it once.
+        """
+        import hashlib
+
         from quarterbook.operators.lookup import bounded_tables
 
-        bounded = bounded_tables({name: getattr(self, name) for name in REFERENCE_TABLES})
+        tables = {name: getattr(self, name) for name in REFERENCE_TABLES}
+        spark = self.portfolio.sparkSession
+        files = "|".join(f"{n}={','.join(sorted(df.inputFiles()))}" for n, df in tables.items())
+        key = "quarterbook.bounded." + hashlib.sha1(files.encode("utf-8")).hexdigest()
+        remembered = spark.conf.get(key, None)
+        if remembered is None:
+            bounded = bounded_tables(tables)
+            spark.conf.set(key, ",".join(sorted(bounded)) or "-")
+        else:
+            bounded = frozenset(n for n in remembered.split(",") if n in tables)
         return self.replace(bounded=bounded)
 
     def lookup(self, name: str) -> DataFrame:
