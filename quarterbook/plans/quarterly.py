@@ -21,8 +21,17 @@ UNIT_TABLE = "ind_embrapii_dados"
 COMPANY_TABLE = "embrapii_emp_dados"
 
 
+# Key each published report's files are ordered by.
+ORDER_KEYS = {
+    "embrapii_01_cod_projeto": ("embrapii_01_cod_projeto",),
+    "ind_embrapii_01_nome_ict": ("ind_embrapii_01_nome_ict",),
+    "embrapii_emp_06_cod_proj": ("embrapii_emp_06_cod_proj", "embrapii_emp_01_cnpj_empresa"),
+}
+
+
 def publish_and_read(spark: SparkSession, df: DataFrame, root: str, period: Period) -> DataFrame:
-    publish_partition(df, root)
+    order = next((keys for col, keys in ORDER_KEYS.items() if col in df.columns), ())
+    publish_partition(df, root, order_by=order)
     return read_published(spark, root, df.schema, period.dt_ref)
 
 

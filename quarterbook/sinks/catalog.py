@@ -33,3 +33,8 @@ def load_table(df: DataFrame, database: str, table: str, mode: str, location: st
 
 def table_rows(spark: SparkSession, database: str, table: str) -> DataFrame:
     return spark.table(f"`{database}`.`{table}`")
+
+
+def clear_table(spark: SparkSession, database: str, table: str) -> None:
+    """Empties a loaded table, keeping its definition, before a fresh load."""
+    spark.sql(f"TRUNCATE TABLE `{database}`.`{table}`")

@@ -24,8 +24,15 @@ def run_timestamp() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
 
 
-def publish_partition(df: DataFrame, root: str, partition: str = PERIOD_COLUMN) -> None:
-    """Writes ``df`` under its ``partition`` value(s), replacing only those."""
+def publish_partition(df: DataFrame, root: str, partition: str = PERIOD_COLUMN,
+                      order_by: tuple[str, ...] = ()) -> None:
+    """Writes ``df`` under its ``partition`` value(s), replacing only those.
+
+    ``order_by`` sorts rows within each written file (no global sort, so no
+    extra shuffle), which keeps files in key order for readers and exports.
+    """
+    if order_by:
+        df = df.sortWithinPartitions(*order_by)
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition)
