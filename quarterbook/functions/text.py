@@ -64,7 +64,11 @@ def strip_marks(col: Column) -> Column:
 
 def fold(col: Column) -> Column:
     """Matching form of a name: accents removed (whatever the Unicode form), the
-    typographic apostrophe made ASCII, upper case. Blanks are kept."""
+    typographic apostrophe made ASCII, upper case. Blanks are kept.
+
+    Upper-casing follows the JVM's Unicode tables, which for a few rare letters
+    outside Latin-1 and Latin Extended-A may be newer than other tools'.
+    """
     return F.upper(strip_marks(col))
 
 

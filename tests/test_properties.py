@@ -40,7 +40,9 @@ def test_parse_dmy_matches_a_strict_python_parser(spark, texts):
     assert got == [python_dmy(t) for t in texts]
 
 
-LATIN = st.text(alphabet=st.characters(min_codepoint=0x20, max_codepoint=0x24F), max_size=20)
+# Latin-1 and Latin Extended-A: the letters of Portuguese and Western European
+# names, whose case mappings are the same in every Unicode version.
+LATIN = st.text(alphabet=st.characters(min_codepoint=0x20, max_codepoint=0x17F), max_size=20)
 
 
 @settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
