@@ -230,11 +230,17 @@ def active_projects_by_unit(spark: SparkSession, folder: str, period: Period | s
 
 def new_companies_by_unit(spark: SparkSession, folder: str, period: Period | str | None = None) -> DataFrame:
     """Per unit, the quarter's contracting companies split into first-time
-    companies of the programme and returning ones."""
+    companies of the programme and returning ones.
+
+    Built from the fact rows (each with its own unit and contract date) that
+    name both a unit and a tax id; a company is new when its earliest contract
+    date over all units falls in the quarter.
+    """
     frames = _frames(spark, folder, period)
-    items = _project_items(frames.report.where(F.col(UNIT).isNotNull()), UNIT, "embrapii_10_dt_contrato")
-    first = items.groupBy(F.col("cnpj").alias("_c")).agg(F.min("embrapii_10_dt_contrato").alias("first"))
-    quarter = (items.where(in_quarter(frames.period)).select(F.col(UNIT).alias("unit"), "cnpj").distinct())
+    facts = frames.facts.where(F.col("cnpj").isNotNull() & F.col("unidade_embrapii").isNotNull())
+    first = facts.groupBy(F.col("cnpj").alias("_c")).agg(F.min("data_contrato").alias("first"))
+    quarter = (facts.where(F.col("data_contrato") >= F.lit(frames.period.start))
+               .select(F.col("unidade_embrapii").alias("unit"), "cnpj").distinct())
     joined = quarter.join(first, F.col("cnpj") == F.col("_c"), "left")
     is_new = F.col("first") >= F.lit(frames.period.start)
     return joined.groupBy("unit").agg(
