@@ -73,20 +73,34 @@ def run_period(spark: SparkSession, folder: str, period: Period | str | None, ro
     reports = build_period(spark, frames, f"{root}/work/{p.dt_ref}")
     run_ts = run_timestamp()
     names = period_tables(p)
-    results = []
-    for key, df in reports.items():
-        table_root = f"{root}/published/{names[key].split('_', 1)[1]}"
+
+    def publish(key: str) -> DataFrame:
+        df = reports[key]
+        stem = names[key].split("_", 1)[1]
+        table_root = f"{root}/published/{stem}"
         publish_partition(df, table_root)
         published = read_published(spark, table_root, df.schema, p.dt_ref)
-        append_history(published, f"{root}/history/{names[key].split('_', 1)[1]}", run_ts)
+        append_history(published, f"{root}/history/{stem}", run_ts)
         if database is not None:
             load_table(published, database, names[key], "overwrite", catalog_dir or f"{root}/catalog")
-        results.append(published.agg(F.count(F.lit(1)).alias("rows")).select(
+        return published.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(names[key]).alias("table_name"), F.lit(p.dt_ref).alias("dt_ref"), "rows",
-            F.lit(len(df.columns)).alias("columns")))
+            F.lit(len(df.columns)).alias("columns"))
+
+    # The three reports are independent: their writes run as concurrent jobs.
+    results = _concurrently(publish, list(reports))
     return reduce(DataFrame.unionByName, results)
 
 
+def _concurrently(fn, items: list) -> list:
+    """``[fn(item) for item in items]`` with the items' Spark jobs submitted
+    from separate driver threads, so small jobs share the cluster."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+        return list(pool.map(fn, items))
+
+
 def period_run(spark: SparkSession, folder: str, period: Period | str | None = None) -> DataFrame:
     """Query: builds and publishes the period's three reports under the shared
     folder, loads them into catalog tables, and returns what was published."""
@@ -126,15 +140,18 @@ def load_tables(spark: SparkSession, folder: str, period: Period | str | None =
     reports = build_period(spark, frames, f"{root}/work")
     names = period_tables(p)
     suffix = root.rsplit("/", 1)[1][:12]
-    out = []
     for mode in ("append", "overwrite"):
+        ensure_database(spark, f"reports_{mode}_{suffix}", f"{root}/{mode}")
+
+    def load(item: tuple[str, str]) -> DataFrame:
+        mode, key = item
         database = f"reports_{mode}_{suffix}"
-        ensure_database(spark, database, f"{root}/{mode}")
-        for key, df in reports.items():
-            for _ in range(2):
-                load_table(df, database, names[key], mode, f"{root}/{mode}")
-            out.append(table_rows(spark, database, names[key]).agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(names[key]).alias("table_name"), F.lit(mode).alias("mode"), "rows"))
+        for _ in range(2):
+            load_table(reports[key], database, names[key], mode, f"{root}/{mode}")
+        return table_rows(spark, database, names[key]).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(names[key]).alias("table_name"), F.lit(mode).alias("mode"), "rows")
+
+    out = _concurrently(load, [(mode, key) for mode in ("append", "overwrite") for key in reports])
     return reduce(DataFrame.unionByName, out)
 
 
