@@ -93,3 +93,25 @@ def ship_package(spark: SparkSession) -> None:
         os.replace(tmp, target)
     spark.sparkContext.addPyFile(str(target))
     spark.conf.set("quarterbook.shipped", "true")
+
+
+def scale_conf(input_bytes: int, total_cores: int, partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+    """Settings sized for a run over ``input_bytes`` of extracts on ``total_cores``.
+
+    Shuffles start with enough partitions for ~``partition_bytes`` each (at
+    least two per core) and adaptive execution coalesces small ones and splits
+    skewed ones; scans split files at the same size, so every task's input and
+    shuffle block fit comfortably in executor memory. Broadcasts stay below
+    64 MB, which only the fixed reference tables reach.
+    """
+    shuffle = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }

@@ -76,3 +76,12 @@ def test_storage_manifest_lists_files_without_reading_them(spark, tmp_path):
     assert {n: (r.extension, r.file_size) for n, r in rows.items()} == {
         "x.XLSX": ("xlsx", 4), "b.csv": ("csv", 2), "README": (None, 3)}
     assert rows["b.csv"].time_last_modified.timestamp() == 1_700_000_000
+
+
+def test_scale_conf_sizes_partitions_from_input():
+    from quarterbook.session import scale_conf
+
+    conf = scale_conf(100 * 1024 ** 4, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (128 * 1024 ** 2)
+    assert scale_conf(10, 8)["spark.sql.shuffle.partitions"] == "16"
+    assert conf["spark.sql.adaptive.enabled"] == "true"
