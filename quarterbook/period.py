@@ -82,6 +82,13 @@ class Period:
         return {"dt_ref": F.lit(self.dt_ref), "dt_geracao": F.lit(self.generated)}
 
 
+def resolve_period(period: "Period | str | int | None") -> Period:
+    """A period from a :class:`Period`, a ``yyyyMM`` label, or None for the default quarter."""
+    if isinstance(period, Period):
+        return period
+    return Period.of(period or DEFAULT_DT_REF)
+
+
 def _month_end(year: int, month: int) -> dt.date:
     nxt = dt.date(year + (month == 12), month % 12 + 1, 1)
     return nxt - dt.timedelta(days=1)

@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from quarterbook.period import Period
 from quarterbook.plans.quarterly import COMPANY_TABLE, PROJECT_TABLE, UNIT_TABLE
+from quarterbook.period import resolve_period
 from quarterbook.plans.reports import (
-    TAX_ID_LIST,
     PeriodFrames,
-    _period,
     build_company_report,
     build_unit_indicators,
     published_project_report,
@@ -68,7 +67,7 @@ def run_period(spark: SparkSession, folder: str, period: Period | str | None, ro
     ``database``, is loaded into a catalog table named after the period's file
     stem. Returns one row per published table with its row and column counts.
     """
-    p = _period(period)
+    p = resolve_period(period)
     frames = PeriodFrames.read(spark, folder, p)
     reports = build_period(spark, frames, f"{root}/work/{p.dt_ref}")
     run_ts = run_timestamp()
@@ -134,7 +133,7 @@ def load_tables(spark: SparkSession, folder: str, period: Period | str | None =
     """Query: the period's three reports loaded twice into catalog tables named
     after their file stems, once appending and once replacing; returns the rows
     each table holds afterwards."""
-    p = _period(period)
+    p = resolve_period(period)
     root = run_dir(spark, "load")
     frames = PeriodFrames.read(spark, folder, p)
     reports = build_period(spark, frames, f"{root}/work")
@@ -174,5 +173,3 @@ def merge_indicator_history(spark: SparkSession, folder: str) -> DataFrame:
         merge_period(batch, root)
     return read_published(spark, root, schema).select(*SERIES_COLUMNS)
 
-
-__all__ = ["period_run", "publish_period", "load_tables", "merge_indicator_history", "TAX_ID_LIST"]

@@ -16,7 +16,6 @@ from quarterbook.functions.dates import parse_dmy
 from quarterbook.functions.text import COMPANY_MUNICIPALITY_ALIASES, UNIT_MUNICIPALITY_ALIASES, apply_aliases, fold
 from quarterbook.operators.lookup import official_names
 from quarterbook.period import DEFAULT_DT_REF, Period
-from quarterbook.session import shared_dir
 from quarterbook.sources.inputs import Inputs, read_table
 
 

@@ -33,7 +33,7 @@ from quarterbook.operators.conform import conform
 from quarterbook.operators.indicators import count_pair, zero_fill
 from quarterbook.operators.lookup import broadcast_if, left_lookup, match_municipality, official_names
 from quarterbook.operators.reshape import first_non_null, field_list, join_field, ordered_items
-from quarterbook.period import DEFAULT_DT_REF, Period
+from quarterbook.period import Period, resolve_period
 from quarterbook.sources.inputs import Inputs
 
 # Column carrying the project's tax ids, in list order, from the project report
@@ -41,12 +41,6 @@ from quarterbook.sources.inputs import Inputs
 TAX_ID_LIST = "CNPJs_retirar"
 
 
-def _period(period: Period | str | None) -> Period:
-    if isinstance(period, Period):
-        return period
-    return Period.of(period or DEFAULT_DT_REF)
-
-
 # --------------------------------------------------------------------------- #
 # Enriched reference tables
 # --------------------------------------------------------------------------- #
@@ -181,7 +175,7 @@ FACT_COLUMNS = (
 
 def project_company_fact(spark: SparkSession, folder: str, period: Period | str | None = None) -> DataFrame:
     """Query: the wide project-by-company fact as of the quarter's cut-off."""
-    return build_facts(Inputs.read(spark, folder), _period(period)).select(*FACT_COLUMNS)
+    return build_facts(Inputs.read(spark, folder), resolve_period(period)).select(*FACT_COLUMNS)
 
 
 # --------------------------------------------------------------------------- #
@@ -432,7 +426,7 @@ class PeriodFrames:
 
     def __init__(self, inputs: Inputs, period: Period | str | None = None):
         self.inputs = inputs if inputs.bounded else inputs.check_references()
-        self.period = _period(period)
+        self.period = resolve_period(period)
         self._cache: dict[str, DataFrame] = {}
 
     @classmethod

@@ -13,8 +13,6 @@ intervals, both bounded by the number of quarters.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -252,5 +250,3 @@ def project_report_diff(spark: SparkSession, folder: str, before: str = "202406"
     inputs = Inputs.read(spark, folder)
     return report_diff(PeriodFrames(inputs, before).report, PeriodFrames(inputs, after).report)
 
-
-__all__ = ["unit_quarter_series", "program_quarter_totals", "project_report_diff", "dt"]
