@@ -32,7 +32,8 @@ def python_dmy(text):
         return None
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=5, deadline=None, derandomize=True,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(DATE_LIKE, min_size=50, max_size=200))
 def test_parse_dmy_matches_a_strict_python_parser(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
@@ -45,7 +46,8 @@ def test_parse_dmy_matches_a_strict_python_parser(spark, texts):
 LATIN = st.text(alphabet=st.characters(min_codepoint=0x20, max_codepoint=0x17F), max_size=20)
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=5, deadline=None, derandomize=True,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(LATIN, min_size=50, max_size=200))
 def test_fold_matches_decomposition_on_latin_text(spark, texts):
     """On Latin text, folding equals NFD, marks removed, ’ made ASCII, upper case,
