@@ -26,7 +26,7 @@ from quarterbook.plans.reports import (
     published_project_report,
 )
 from quarterbook.plans.series import SERIES_COLUMNS, indicators_as_series
-from quarterbook.session import run_dir, shared_dir
+from quarterbook.session import run_concurrently, run_dir, shared_dir
 from quarterbook.sinks.catalog import ensure_database, load_table, table_rows
 from quarterbook.sinks.tables import (
     PERIOD_COLUMN,
@@ -87,19 +87,10 @@ def run_period(spark: SparkSession, folder: str, period: Period | str | None, ro
             F.lit(len(df.columns)).alias("columns"))
 
     # The three reports are independent: their writes run as concurrent jobs.
-    results = _concurrently(publish, list(reports))
+    results = run_concurrently(publish, list(reports))
     return reduce(DataFrame.unionByName, results)
 
 
-def _concurrently(fn, items: list) -> list:
-    """``[fn(item) for item in items]`` with the items' Spark jobs submitted
-    from separate driver threads, so small jobs share the cluster."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    with ThreadPoolExecutor(max_workers=len(items)) as pool:
-        return list(pool.map(fn, items))
-
-
 def period_run(spark: SparkSession, folder: str, period: Period | str | None = None) -> DataFrame:
     """Query: builds and publishes the period's three reports under the shared
     folder, loads them into catalog tables, and returns what was published."""
@@ -150,7 +141,7 @@ def load_tables(spark: SparkSession, folder: str, period: Period | str | None =
         return table_rows(spark, database, names[key]).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(names[key]).alias("table_name"), F.lit(mode).alias("mode"), "rows")
 
-    out = _concurrently(load, [(mode, key) for mode in ("append", "overwrite") for key in reports])
+    out = run_concurrently(load, [(mode, key) for mode in ("append", "overwrite") for key in reports])
     return reduce(DataFrame.unionByName, out)
 
 

@@ -115,3 +115,14 @@ def scale_conf(input_bytes: int, total_cores: int, partition_bytes: int = 128 *
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * partition_bytes),
         "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
     }
+
+
+def run_concurrently(fn, items: list) -> list:
+    """``[fn(item) for item in items]`` with each item's Spark jobs submitted from
+    its own driver thread, so independent small jobs share the cluster."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not items:
+        return []
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+        return list(pool.map(fn, items))

@@ -188,17 +188,20 @@ class Inputs:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, check: bool = False) -> "Inputs":
-        def t(name: str) -> DataFrame:
-            return read_table(spark, folder, name, check)
+        """The seven extracts of ``folder``; with ``check`` their file schemas
+        are read (concurrently) and a missing declared column raises."""
+        from quarterbook.session import run_concurrently
 
+        frames = dict(zip(REPORT_INPUTS, run_concurrently(
+            lambda name: read_table(spark, folder, name, check), list(REPORT_INPUTS))))
         return cls(
-            portfolio=t("portfolio"),
-            bridge=t("projetos_empresas"),
-            companies=t("informacoes_empresas"),
-            units=t("info_unidades_embrapii"),
-            municipalities=t("ibge_municipios"),
-            industries=t("cnae_ibge"),
-            filings=t("pedidos_pi"),
+            portfolio=frames["portfolio"],
+            bridge=frames["projetos_empresas"],
+            companies=frames["informacoes_empresas"],
+            units=frames["info_unidades_embrapii"],
+            municipalities=frames["ibge_municipios"],
+            industries=frames["cnae_ibge"],
+            filings=frames["pedidos_pi"],
         )
 
     def replace(self, **frames) -> "Inputs":
