@@ -86,12 +86,12 @@ def enrich_units(inputs: Inputs) -> DataFrame:
 
 def enriched_companies(spark: SparkSession, folder: str) -> DataFrame:
     """Query: the company registry with territory codes and industry names."""
-    return enrich_companies(Inputs.read(spark, folder))
+    return enrich_companies(Inputs.read(spark, folder).check_references())
 
 
 def enriched_units(spark: SparkSession, folder: str) -> DataFrame:
     """Query: research units with territory codes and their type label."""
-    return enrich_units(Inputs.read(spark, folder))
+    return enrich_units(Inputs.read(spark, folder).check_references())
 
 
 # --------------------------------------------------------------------------- #
@@ -175,7 +175,7 @@ FACT_COLUMNS = (
 
 def project_company_fact(spark: SparkSession, folder: str, period: Period | str | None = None) -> DataFrame:
     """Query: the wide project-by-company fact as of the quarter's cut-off."""
-    return build_facts(Inputs.read(spark, folder), resolve_period(period)).select(*FACT_COLUMNS)
+    return PeriodFrames.read(spark, folder, period).facts.select(*FACT_COLUMNS)
 
 
 # --------------------------------------------------------------------------- #

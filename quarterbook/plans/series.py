@@ -222,7 +222,7 @@ def program_totals(inputs: Inputs) -> DataFrame:
 def program_quarter_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Programme-wide quarterly series: projects, value, first-time companies
     and the running project count, empty quarters included."""
-    return program_totals(Inputs.read(spark, folder))
+    return program_totals(Inputs.read(spark, folder).check_references())
 
 
 def report_diff(before: DataFrame, after: DataFrame) -> DataFrame:
