@@ -275,3 +275,14 @@ def validate_inputs(spark: SparkSession, folder: str) -> DataFrame:
     from quarterbook.session import run_dir
 
     return validate(spark, folder, run_dir(spark, "quarantine"))
+
+
+def projects_without_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Portfolio rows whose project code has no bridge row: the project report
+    pairs projects with their companies, so such projects never appear in it,
+    whatever their date. Repeated portfolio rows stay repeated."""
+    inputs = _inputs(spark, folder)
+    bridged = inputs.bridge.select(F.col("codigo_projeto").alias("_k"))
+    missing = inputs.portfolio.join(bridged, F.col("codigo_projeto") == F.col("_k"), "left_anti")
+    return missing.select("codigo_projeto", "unidade_embrapii", "data_contrato",
+                          parse_dmy(F.col("data_contrato")).alias("contract_date"))

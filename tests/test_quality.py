@@ -21,6 +21,7 @@ QUERIES = [
     ("filing_lag", q.filing_lag),
     ("late_filing_restatements", q.late_filing_restatements),
     ("validate_inputs", q.validate_inputs),
+    ("projects_without_companies", q.projects_without_companies),
 ]
 
 
