@@ -13,6 +13,8 @@ intervals, both bounded by the number of quarters.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,18 @@ SERIES_FIRST = "201203"
 SERIES_LAST = "202506"
 SERIES_COLUMNS = ("dt_ref", "unit", "projects", "projects_quarter", "value", "value_quarter", "funder",
                   "funder_quarter", "companies", "companies_quarter", "filings", "filings_quarter")
+# Measures of the series: the cumulative ones are running sums of deltas.
+MEASURE_TYPES = {
+    "projects": "long", "value": "decimal(21,2)", "funder": "decimal(18,2)", "companies": "long",
+    "filings": "long", "projects_quarter": "long", "value_quarter": "decimal(21,2)",
+    "funder_quarter": "decimal(18,2)", "companies_quarter": "long", "filings_quarter": "long",
+}
+CUMULATIVE = ("projects", "value", "funder", "companies", "filings")
+OUTPUT_TYPES = {
+    "projects": "long", "projects_quarter": "long", "value": "decimal(31,2)", "value_quarter": "decimal(31,2)",
+    "funder": "decimal(28,2)", "funder_quarter": "decimal(28,2)", "companies": "long",
+    "companies_quarter": "long", "filings": "long", "filings_quarter": "long",
+}
 SERIES_SCHEMA = ("dt_ref string, unit string, projects long, projects_quarter long, value decimal(31,2), "
                  "value_quarter decimal(31,2), funder decimal(28,2), funder_quarter decimal(28,2), "
                  "companies long, companies_quarter long, filings long, filings_quarter long")
@@ -80,16 +94,6 @@ def project_versions(facts: DataFrame, projects: DataFrame, first: Period, n_qua
     )
 
 
-def _running(deltas: DataFrame, grid: DataFrame, first_q: DataFrame, measures: list[str]) -> DataFrame:
-    """Running sums of per-(unit, quarter) deltas over each unit's quarter grid;
-    deltas before a unit's first quarter count from that quarter on."""
-    clamped = deltas.join(first_q, "unit").withColumn("q", F.greatest(F.col("q"), F.col("q0")))
-    per_q = clamped.groupBy("unit", "q").agg(*[F.sum(m).alias(m) for m in measures])
-    w = Window.partitionBy("unit").orderBy("q").rowsBetween(Window.unboundedPreceding, 0)
-    joined = grid.join(per_q, ["unit", "q"], "left")
-    return joined.select("unit", "q", *[F.sum(F.coalesce(F.col(m), F.lit(0))).over(w).alias(m) for m in measures])
-
-
 def unit_series(inputs: Inputs, first: Period, last: Period) -> DataFrame:
     """Unit indicators for every quarter from ``first`` to ``last``."""
     from quarterbook.plans.reports import parsed_projects
@@ -103,23 +107,26 @@ def unit_series(inputs: Inputs, first: Period, last: Period) -> DataFrame:
     versions = (project_versions(facts, parsed_projects(inputs), first, n)
                 .where(F.col("unit").isNotNull()).checkpoint())
 
-    # Projects and values: +1 at a version's start, -1 at its end.
-    plus = versions.select("unit", F.col("start").alias("q"), F.lit(1).alias("projects"),
-                           F.coalesce("value", F.lit(0)).alias("value"),
-                           F.coalesce("funder", F.lit(0)).alias("funder"))
-    minus = versions.where(F.col("end") < n).select(
-        "unit", F.col("end").alias("q"), F.lit(-1).alias("projects"),
-        (-F.coalesce("value", F.lit(0))).alias("value"), (-F.coalesce("funder", F.lit(0))).alias("funder"))
-    deltas = plus.unionByName(minus)
+    # Every figure becomes rows of one frame keyed by (unit, quarter): deltas
+    # of the cumulative measures and contributions to the quarter measures.
+    # One aggregation, one join with the quarter grid and one window (per unit,
+    # bounded by the number of quarters) then give all ten measures.
+    def rows(df: DataFrame, q: Column, **measures: Column) -> DataFrame:
+        return df.select("unit", q.alias("q"), *[
+            (measures[m] if m in measures else F.lit(0)).cast(MEASURE_TYPES[m]).alias(m) for m in MEASURE_TYPES])
 
+    value = F.coalesce("value", F.lit(0))
+    funder = F.coalesce("funder", F.lit(0))
+    # Projects and values: +1 at a version's start, -1 at its end.
+    plus = rows(versions, F.col("start"), projects=F.lit(1), value=value, funder=funder)
+    minus = rows(versions.where(F.col("end") < n), F.col("end"), projects=F.lit(-1), value=-value,
+                 funder=-funder)
     # A version counts in its own quarter when its report date falls there.
     in_q = versions.where(F.col("report_q") == F.col("start"))
-    quarter_measures = in_q.groupBy("unit", F.col("start").alias("q")).agg(
-        F.count(F.lit(1)).alias("projects_quarter"),
-        F.coalesce(F.sum("value"), F.lit(0)).alias("value_quarter"),
-        F.coalesce(F.sum("funder"), F.lit(0)).alias("funder_quarter"))
-    companies_quarter = (in_q.select("unit", F.col("start").alias("q"), F.explode("companies").alias("cnpj"))
-                         .distinct().groupBy("unit", "q").agg(F.count(F.lit(1)).alias("companies_quarter")))
+    quarter = rows(in_q, F.col("start"), projects_quarter=F.lit(1), value_quarter=value, funder_quarter=funder)
+    companies_quarter = rows(
+        in_q.select("unit", "start", F.explode("companies").alias("cnpj")).distinct(),
+        F.col("start"), companies_quarter=F.lit(1))
 
     # Distinct companies: merge each (unit, company)'s validity intervals.
     spans = (versions.select("unit", F.explode("companies").alias("cnpj"), "start", "end")
@@ -129,40 +136,33 @@ def unit_series(inputs: Inputs, first: Period, last: Period) -> DataFrame:
     spans = spans.withColumn("_new", (prev_end.isNull() | (F.col("start") > prev_end)).cast("int"))
     spans = spans.withColumn("_grp", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     merged = spans.groupBy("unit", "cnpj", "_grp").agg(F.min("start").alias("s"), F.max("end").alias("e"))
-    company_deltas = merged.select("unit", F.col("s").alias("q"), F.lit(1).alias("companies")).unionByName(
-        merged.where(F.col("e") < n).select("unit", F.col("e").alias("q"), F.lit(-1).alias("companies")))
+    company_plus = rows(merged, F.col("s"), companies=F.lit(1))
+    company_minus = rows(merged.where(F.col("e") < n), F.col("e"), companies=F.lit(-1))
 
-    # Filings by crediting unit: counted from the first cut-off at or after them.
+    # Filings by crediting unit: counted from the first cut-off at or after
+    # them (an earlier one counts from the unit's first quarter on).
+    first_q = versions.groupBy("unit").agg(F.min("start").alias("q0"))
     filings = inputs.filings.where(F.col("unidade_embrapii").isNotNull() & F.col("data_pedido").isNotNull())
     fq = quarter_index(F.col("data_pedido"), first)
     on_time = F.col("data_pedido") <= _quarter_last_midnight(F.col("data_pedido"))
-    f = filings.select(F.col("unidade_embrapii").alias("unit"), fq.alias("fq"), on_time.alias("ok"))
-    f = f.withColumn("cq", F.when(F.col("ok"), F.col("fq")).otherwise(F.col("fq") + 1))
-    filing_deltas = f.select("unit", F.greatest(F.col("cq"), F.lit(0)).alias("q"), F.lit(1).alias("filings"))
-    filings_quarter = (f.where(F.col("ok") & (F.col("fq") >= 0) & (F.col("fq") < n))
-                       .groupBy("unit", F.col("fq").alias("q")).agg(F.count(F.lit(1)).alias("filings_quarter")))
-
-    first_q = versions.groupBy("unit").agg(F.min("start").alias("q0"))
+    f = (filings.select(F.col("unidade_embrapii").alias("unit"), fq.alias("fq"), on_time.alias("ok"))
+         .withColumn("cq", F.when(F.col("ok"), F.col("fq")).otherwise(F.col("fq") + 1)))
+    filing_plus = rows(f.where(F.col("cq") < n).join(first_q, "unit"), F.greatest("cq", "q0"), filings=F.lit(1))
+    filing_quarter = rows(f.where(F.col("ok")), F.col("fq"), filings_quarter=F.lit(1))
+
+    events = reduce(DataFrame.unionByName, [plus, minus, quarter, companies_quarter, company_plus,
+                                            company_minus, filing_plus, filing_quarter])
+    per_q = events.groupBy("unit", "q").agg(*[F.sum(m).alias(m) for m in MEASURE_TYPES])
     grid = first_q.select("unit", F.explode(F.sequence(F.col("q0"), F.lit(n - 1))).alias("q"))
-    cum = _running(deltas, grid, first_q, ["projects", "value", "funder"])
-    comp = _running(company_deltas, grid, first_q, ["companies"])
-    fil = _running(filing_deltas.where(F.col("q") < n), grid, first_q, ["filings"])
-    out = (cum.join(comp, ["unit", "q"]).join(fil, ["unit", "q"])
-           .join(quarter_measures, ["unit", "q"], "left")
-           .join(companies_quarter, ["unit", "q"], "left")
-           .join(filings_quarter, ["unit", "q"], "left")
-           .where(F.col("projects") > 0))
-
-    def zero(c: str) -> Column:
-        return F.coalesce(F.col(c), F.lit(0))
-
+    running = Window.partitionBy("unit").orderBy("q").rowsBetween(Window.unboundedPreceding, 0)
+    out = grid.join(per_q, ["unit", "q"], "left").select(
+        "unit", "q",
+        *[F.sum(F.coalesce(F.col(m), F.lit(0))).over(running).alias(m) for m in CUMULATIVE],
+        *[F.coalesce(F.col(m), F.lit(0)).alias(m) for m in MEASURE_TYPES if m not in CUMULATIVE],
+    ).where(F.col("projects") > 0)
     return out.select(
         quarter_dt_ref(F.col("q"), first).alias("dt_ref"), "unit",
-        F.col("projects").cast("long").alias("projects"), zero("projects_quarter").cast("long").alias("projects_quarter"),
-        F.col("value").cast("decimal(31,2)").alias("value"), zero("value_quarter").cast("decimal(31,2)").alias("value_quarter"),
-        F.col("funder").cast("decimal(28,2)").alias("funder"), zero("funder_quarter").cast("decimal(28,2)").alias("funder_quarter"),
-        F.col("companies").cast("long").alias("companies"), zero("companies_quarter").cast("long").alias("companies_quarter"),
-        F.col("filings").cast("long").alias("filings"), zero("filings_quarter").cast("long").alias("filings_quarter"),
+        *[F.col(m).cast(OUTPUT_TYPES[m]).alias(m) for m in SERIES_COLUMNS[2:]],
     )
 
 
