@@ -49,7 +49,11 @@ def shared_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        return configured.rstrip("/")
+        folder = configured.rstrip("/")
+        if spark.sparkContext.getCheckpointDir() is None:
+            # Named on the session after the context started: give it to the context too.
+            spark.sparkContext.setCheckpointDir(f"{folder}/checkpoints")
+        return folder
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(
