@@ -42,3 +42,16 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     df = spark.createDataFrame(rows, "x string, y string")
     back = export(spark, df, str(tmp_path / "csv"), "CSV").collect()
     assert sorted((r.x or "", r.y or "") for r in back) == sorted((x or "", y or "") for x, y in rows)
+
+
+def test_csv_and_changed_files_do_not_depend_on_the_session_time_zone(spark, sf001):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for tz in ("UTC", "America/Sao_Paulo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results.append((sorted(tuple(r) for r in exports.export_csv(spark, sf001).collect()),
+                            sorted(r.file_id for r in library.changed_files(spark, sf001).collect())))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1]
