@@ -25,3 +25,16 @@ def test_core_reports_match_reference_sql(spark, sf01, name, query):
 @pytest.mark.parametrize("name,query", CORE, ids=[n for n, _ in CORE])
 def test_core_reports_on_odd_rows(spark, odd, name, query):
     assert_matches_sql(query(spark, odd), odd, name)
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_unit_quarter_figures_never_exceed_cumulative(spark, request, which):
+    from quarterbook.plans.reports import PeriodFrames
+
+    ind = PeriodFrames.read(spark, request.getfixturevalue(which)).unit_report
+    pairs = [("03_proj_contrat_acum", "04_proj_contrat_trim"), ("09_emp_contrat_acum", "10_emp_contrat_trim"),
+             ("11_prop_intelec_acum", "12_prop_intelec_trim")]
+    for acum, trim in pairs:
+        assert ind.where(f"ind_embrapii_{trim} > ind_embrapii_{acum}").count() == 0
+    assert ind.where("ind_embrapii_01_nome_ict is null").count() == 0
+    assert ind.groupBy("ind_embrapii_01_nome_ict").count().where("count > 1").count() == 0
