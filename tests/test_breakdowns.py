@@ -55,3 +55,24 @@ def test_explode_published_lists_round_trips(spark, odd):
     assert rejoined.exceptAll(published).count() == 0
     assert published.exceptAll(rejoined).count() == 0
     assert exploded.groupBy("cod_projeto", "position").count().where("count > 1").count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_report_rows_cover_list_items(spark, request, which):
+    """Company-report rows are at least the list items, and equal to them where
+    no listed company has more than one registry row."""
+    from pyspark.sql import functions as F
+
+    from quarterbook.plans.reports import TAX_ID_LIST, PeriodFrames
+
+    folder = request.getfixturevalue(which)
+    counts = b.companies_per_project(spark, folder)
+    assert counts.where("report_rows < list_items").count() == 0
+    frames = PeriodFrames.read(spark, folder)
+    multi = (frames.companies.groupBy("cnpj").count().where("count > 1")
+             .select(F.col("cnpj").alias("_m")))
+    touched = (frames.report.select(F.col("embrapii_01_cod_projeto").alias("cod_projeto"),
+                                    F.explode(TAX_ID_LIST).alias("c"))
+               .join(multi, F.col("c") == F.col("_m")).select("cod_projeto").distinct())
+    clean = counts.join(touched, "cod_projeto", "left_anti")
+    assert clean.where("report_rows != list_items").count() == 0
