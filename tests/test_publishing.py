@@ -59,3 +59,23 @@ def test_period_from_text_rejects_unparseable_dates():
     assert (p.start.isoformat(), p.end.isoformat(), p.generated.isoformat()) == (
         "2024-07-01", "2024-09-30", "2024-11-05")
     assert Period.of("202412").generated.isoformat() == "2025-02-05"
+
+
+def test_catalog_column_names_lose_non_ascii_characters(spark):
+    from quarterbook.operators.conform import ascii_columns
+
+    df = spark.createDataFrame([(1, 2)], "`Município` int, `código` int")
+    assert ascii_columns(df).columns == ["Municpio", "cdigo"]
+    with pytest.raises(ValueError):
+        ascii_columns(spark.createDataFrame([(1,)], "`ção` int"))
+    with pytest.raises(ValueError):
+        ascii_columns(spark.createDataFrame([(1, 2)], "`aé` int, `a` int"))
+
+
+def test_drop_column_refuses_an_absent_column(spark):
+    from quarterbook.operators.conform import drop_column
+
+    df = spark.createDataFrame([(1, 2)], "a int, b int")
+    assert drop_column(df, "a").columns == ["b"]
+    with pytest.raises(ValueError):
+        drop_column(df, "missing")
