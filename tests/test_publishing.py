@@ -67,7 +67,7 @@ def test_catalog_column_names_lose_non_ascii_characters(spark):
     df = spark.createDataFrame([(1, 2)], "`Município` int, `código` int")
     assert ascii_columns(df).columns == ["Municpio", "cdigo"]
     with pytest.raises(ValueError):
-        ascii_columns(spark.createDataFrame([(1,)], "`ção` int"))
+        ascii_columns(spark.createDataFrame([(1,)], "`çã` int"))
     with pytest.raises(ValueError):
         ascii_columns(spark.createDataFrame([(1, 2)], "`aé` int, `a` int"))
 
