@@ -50,7 +50,12 @@ def train(labelled: DataFrame, alpha: float = 1.0) -> dict[str, DataFrame]:
 
 
 def predict(model: dict[str, DataFrame], targets: DataFrame) -> DataFrame:
-    """Best code per target (``cnpj``, ``empresa``) and its log score."""
+    """Best code per target (``cnpj``, ``empresa``) and its log score.
+
+    The boost table holds at most one row per (token, code), so a target meets
+    at most its token count times the size of the classification, however
+    common its tokens are.
+    """
     names = targets.select("cnpj", "empresa").distinct()
     toks = name_tokens(names)
     counted = (names.join(toks.groupBy("cnpj", "empresa").agg(F.count(F.lit(1)).alias("m")),
