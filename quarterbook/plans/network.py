@@ -17,38 +17,44 @@ from quarterbook.session import shared_dir
 from quarterbook.sources.inputs import read_table
 
 
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    """Per ``u`` the least of itself and its neighbours.
+
+    It is stored before edges are joined to it: a hub has as many edges as its
+    network has nodes, and adaptive execution splits such a key only where both
+    sides of the join are shuffled for it.
+    """
+    return edges.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m")).checkpoint()
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    low = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
-    return (both.join(low, "u").where(F.col("v") > F.col("u"))
-            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+    return (both.join(_least_neighbours(both), "u").where(F.col("v") > F.col("u"))
+            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct().checkpoint())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     oriented = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    low = oriented.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
+    low = _least_neighbours(oriented)
     spokes = oriented.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     hubs = low.select("u", F.col("m").alias("v"))
-    return spokes.unionByName(hubs).where(F.col("u") != F.col("v")).distinct()
+    return spokes.unionByName(hubs).where(F.col("u") != F.col("v")).distinct().checkpoint()
 
 
-def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def component_labels(edges: DataFrame) -> DataFrame:
     """Maps every node with an edge to the least node of its component.
 
     ``edges`` has columns ``u`` and ``v`` (undirected). Returns ``node``,
-    ``component``.
+    ``component``. Rounds go on until the edges form stars: no edge points at a node
+    that itself points further. Each star's centre is then its component's least node.
     """
     current = edges.where(F.col("u") != F.col("v")).select(
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
-        # Converged when the edges form stars: no edge points at a node that
-        # itself points further. Each star's centre is then its component's least node.
-        pointing_on = current.alias("a").join(current.alias("b"), F.col("a.v") == F.col("b.u"), "left_semi")
-        if pointing_on.limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    pointing_on = True
+    while pointing_on:
+        current = _small_star(_large_star(current))
+        onward = current.select(F.col("u").alias("v")).distinct()
+        pointing_on = bool(current.join(onward, "v", "left_semi").take(1))
     return current.select(F.col("u").alias("node"), F.col("v").alias("component"))
 
 

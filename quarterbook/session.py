@@ -73,30 +73,28 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Makes this package importable by the Python workers on every executor.
 
-    Jobs that run Python on executors (workbook codecs, the heavy-hitter
-    summary) call this first. The package is zipped once per session into the
-    shared folder and added with ``addPyFile``.
+    Jobs that run Python on executors call this first. Once per application the
+    package is zipped into a folder of the driver's own, from which Spark's
+    ``addPyFile`` hands it to the executors; no shared path is involved.
     """
-    import hashlib
     import zipfile
     from pathlib import Path
 
-    if spark.conf.get("quarterbook.shipped", "false") == "true":
+    context = spark.sparkContext
+    if _shipped.get("application") == context.applicationId:
         return
     package = Path(__file__).resolve().parent
-    files = sorted(p for p in package.rglob("*") if p.is_file() and "__pycache__" not in p.parts)
-    digest = hashlib.sha1(b"".join(p.read_bytes() for p in files)).hexdigest()[:12]
-    target_dir = Path(shared_dir(spark).removeprefix("file:")) / "pyfiles"
-    target = target_dir / f"quarterbook-{digest}.zip"
-    if not target.exists():
-        target_dir.mkdir(parents=True, exist_ok=True)
-        tmp = target.with_suffix(f".{uuid.uuid4().hex}.tmp")
-        with zipfile.ZipFile(tmp, "w", zipfile.ZIP_DEFLATED) as zf:
-            for p in files:
-                zf.write(p, p.relative_to(package.parent).as_posix())
-        os.replace(tmp, target)
-    spark.sparkContext.addPyFile(str(target))
-    spark.conf.set("quarterbook.shipped", "true")
+    target = Path(tempfile.mkdtemp(prefix="quarterbook-")) / "quarterbook.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zipped:
+        for path in sorted(package.rglob("*")):
+            if path.is_file() and "__pycache__" not in path.parts:
+                zipped.write(path, path.relative_to(package.parent).as_posix())
+    context.addPyFile(str(target))
+    _shipped["application"] = context.applicationId
+
+
+# The application that got the package last.
+_shipped: dict[str, str] = {}
 
 
 def scale_conf(input_bytes: int, total_cores: int, partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
