@@ -116,7 +116,7 @@ def learn_filters(docs: DataFrame, positions: int = POSITIONS) -> LanguageFilter
                                                  names=["part", "position", "mask"])
 
     table = (typical.mapInArrow(place, "part int, position long, mask long")
-             .groupBy("part", "position").agg(F.bit_or("mask").alias("mask")).toPandas())
+             .groupBy("part", "position").agg(F.bit_or("mask").alias("mask")).toArrow().to_pandas())
     masks[table["part"], table["position"]] = table["mask"].to_numpy(np.int64).view(np.uint64)
     if len(languages) <= 8:
         masks = masks.astype(np.uint8)

@@ -227,7 +227,7 @@ def learn_line_model(docs: DataFrame, labels: DataFrame) -> LineModel:
 
     found = (add_text_columns(texts, runs, "runs array<array<float>>", keep=("doc_id", "quality"))
              .select("doc_id", "quality", F.posexplode("runs").alias("at", "run"))
-             .orderBy(F.xxhash64("doc_id", "at"), "doc_id", "at").limit(TRAINING_RUNS).toPandas())
+             .orderBy(F.xxhash64("doc_id", "at"), "doc_id", "at").limit(TRAINING_RUNS).toArrow().to_pandas())
     if not len(found):
         return NEUTRAL
     lengths = np.array([len(x) // len(FEATURES) for x in found["run"]])

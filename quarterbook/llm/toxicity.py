@@ -154,7 +154,7 @@ def learn_lexicon(texts: DataFrame) -> Lexicon:
     found = (used.select("toxic", F.explode("codes").alias("code")).groupBy("code")
              .agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic"))
              .where((F.col("toxic") >= MIN_TEXTS) & (F.col("toxic") >= MIN_ODDS * share * F.col("texts") ** 0.97))
-             .orderBy(F.desc(F.col("toxic") / F.col("texts")), F.desc("toxic"), "code").limit(LEXICON_ENTRIES).toPandas())
+             .orderBy(F.desc(F.col("toxic") / F.col("texts")), F.desc("toxic"), "code").limit(LEXICON_ENTRIES).toArrow().to_pandas())
     codes = found["code"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(codes)
     return Lexicon(codes[order], found["texts"].to_numpy(float)[order], found["toxic"].to_numpy(float)[order], share)
