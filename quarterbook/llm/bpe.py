@@ -27,8 +27,11 @@ from quarterbook.llm.text import Block, add_text_columns, read_corpus
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Unsplit pieces beyond this many characters are encoded as trees of such leaves.
 LEAF = 2048
-REMEMBERED = 400_000
+REMEMBERED = 700_000
 ROWS_AT_ONCE = 500
+# Lower-case words as most are: letters, then maybe punctuation (no apostrophe). The two
+# parts are encoded apart.
+_PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 class PieceEncoder:
@@ -55,7 +58,13 @@ class PieceEncoder:
         self.suffix = model["end_of_word_suffix"] or ""
         self.special = re.compile("(" + "|".join(re.escape(t["content"]) for t in parts["added_tokens"]) + ")") \
             if parts["added_tokens"] else None
-        self.known: dict[str, tuple[str, str]] = {}
+        # Ids and tokens, each joined by blanks, of what was met before. Plain strings in
+        # separate dictionaries leave Python's garbage collector nothing to trace.
+        self.ids: dict[str, str] = {}
+        self.tokens: dict[str, str] = {}
+        self.part_ids: dict[str, str] = {}
+        self.part_tokens: dict[str, str] = {}
+        self.plain = bool(self.suffix) and all(encode(a + b) == encode(a.lower()) + encode(b) for a, b in (("The", ",.."), ("É", "#")))
 
     def _join(self, left: list[str], right: list[str], ends: bool) -> list[str]:
         """Tokens of two encoded halves as one: see the module's text."""
@@ -93,26 +102,49 @@ class PieceEncoder:
                 tokens += self.tree(piece)
         return tokens
 
+    def _learn_parts(self, parts: list[str]) -> None:
+        """Encodes words and runs of punctuation many at a time; each ends with a token that says so."""
+        for k in range(0, len(parts), 200):
+            group = parts[k : k + 200]
+            found = self.whole.encode(" ".join(group), add_special_tokens=False)
+            ids, tokens, at = list(map(str, found.ids)), found.tokens, 0
+            ends = [j for j, token in enumerate(tokens, 1) if token.endswith(self.suffix)]
+            for part, end in zip(group, ends, strict=True):
+                self.part_ids[part], self.part_tokens[part] = " ".join(ids[at:end]), " ".join(tokens[at:end])
+                at = end
+
     def _learn(self, words: set[str]) -> None:
-        """Encodes pieces not met before; ids and tokens are kept joined by blanks."""
-        new = [w for w in words if w not in self.known]
-        short = [w for w in new if len(w) <= self.leaf]
+        """Encodes pieces not met before."""
+        plain, letters, marks, short, long = [], [], [], [], []
+        for word in words:
+            if word not in self.ids:
+                found = self.plain and len(word) <= self.leaf and _PLAIN.fullmatch(word.lower())
+                if found:
+                    plain.append(word)
+                    letters.append(found[1])
+                    marks.append(found[2])
+                else:
+                    (short if len(word) <= self.leaf else long).append(word)
+        self._learn_parts([p for p in {*letters, *marks} if p and p not in self.part_ids])
+        for word, a, b in zip(plain, letters, marks):
+            self.ids[word] = f"{self.part_ids[a]} {self.part_ids[b]}" if b else self.part_ids[a]
+            self.tokens[word] = f"{self.part_tokens[a]} {self.part_tokens[b]}" if b else self.part_tokens[a]
         for word, found in zip(short, self.whole.encode_batch(short, add_special_tokens=False)):
-            self.known[word] = " ".join(map(str, found.ids)), " ".join(found.tokens)
-        for word in (w for w in new if len(w) > self.leaf):
+            self.ids[word], self.tokens[word] = " ".join(map(str, found.ids)), " ".join(found.tokens)
+        for word in long:
             tokens = self._long(word)
-            self.known[word] = " ".join(str(self.whole.token_to_id(t)) for t in tokens), " ".join(tokens)
+            self.ids[word] = " ".join(str(self.whole.token_to_id(t)) for t in tokens)
+            self.tokens[word] = " ".join(tokens)
 
     def encode(self, texts: list[str]) -> list[tuple[str, str]]:
         """For each text its ids and the decoded text, the ids joined by blanks."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        out = []
         self._learn(set().union(*split))
-        for words in split:
-            found = [self.known[w] for w in words]
-            out.append((" ".join([f[0] for f in found if f[0]]), " ".join([f[1] for f in found if f[0]])))
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        out = [(" ".join(filter(None, map(self.ids.__getitem__, words))),
+                " ".join(filter(None, map(self.tokens.__getitem__, words)))) for words in split]
+        if len(self.ids) > REMEMBERED:
+            for known in (self.ids, self.tokens, self.part_ids, self.part_tokens):
+                known.clear()
         return out
 
 
