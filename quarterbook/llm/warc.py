@@ -16,7 +16,7 @@ from __future__ import annotations
 import io
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import zstandard
@@ -32,6 +32,7 @@ SEPARATOR = "P*M\x18\0\0\0\0"
 # Records that a dictionary is built from, in bytes, and the dictionary's size.
 SAMPLE_BYTES = 4 << 20
 DICTIONARY_BYTES = 64 << 10
+BATCH_BYTES = 1 << 20
 MIN_REVISIT_BYTES = 100
 RECORD_DATE = "1970-01-01T00:00:00Z"
 
@@ -85,7 +86,7 @@ def compress_records(records: Iterator[bytes]) -> Iterator[bytes]:
     except zstandard.ZstdError:  # too few or too uniform records: their beginnings serve as a raw dictionary
         words = zstandard.ZstdCompressionDict(b"".join(x[:2048] for x in sample)[:DICTIONARY_BYTES],
                                               dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    packer = zstandard.ZstdCompressor(level=6, dict_data=words, write_checksum=True)
+    packer = zstandard.ZstdCompressor(level=3, dict_data=words, write_checksum=True)
     lead = struct.pack("<II", DICTIONARY_FRAME, len(words)) + words.as_bytes()
     for record in sample:
         yield lead + packer.compress(record)
@@ -117,6 +118,19 @@ def decompress_records(archive: bytes) -> Iterator[bytes]:
         yield b"".join(out)
 
 
+def gathered(items: Iterable, size: Callable[[object], int]) -> Iterator[list]:
+    """Lists of consecutive items that together just exceed ``BATCH_BYTES``."""
+    group, total = [], 0
+    for item in items:
+        group.append(item)
+        total += size(item)
+        if total >= BATCH_BYTES:
+            yield group
+            group, total = [], 0
+    if group:
+        yield group
+
+
 def mark_revisits(pages: DataFrame) -> DataFrame:
     """``page_id, url, payload, digest, refers_to`` for every page (``page_id, url, html``).
 
@@ -141,8 +155,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
     def run(batches):
         rows = (row for batch in batches for part in range(0, batch.num_rows, 64) for row in batch.slice(part, 64).to_pylist())
         records = (write_record(r["page_id"], r["url"], r["payload"], r["digest"], r["refers_to"]) for r in rows)
-        for frame in compress_records(records):
-            yield pa.RecordBatch.from_arrays([pa.array([frame], pa.binary())], names=["frame"])
+        for frames in gathered(compress_records(records), len):
+            yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], names=["frame"])
 
     (pages.select("page_id", "url", "payload", "digest", "refers_to").mapInArrow(run, "frame binary")
      .select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR).text(path))
@@ -158,19 +172,21 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     schema = ("record_id string, record_type string, target string, payload_digest string, refers_to string, "
               "payload_bytes long, payload binary")
 
+    def row(record):
+        read = read_record(record)
+        fields = read["fields"]
+        return {
+            "record_id": fields["WARC-Record-ID"], "record_type": fields["WARC-Type"],
+            "target": fields["WARC-Target-URI"], "payload_digest": fields["WARC-Payload-Digest"],
+            "refers_to": fields.get("WARC-Refers-To"), "payload_bytes": int(read["http"]["Content-Length"]),
+            "payload": read["payload"] if fields["WARC-Type"] == "response" else None,
+        }
+
     def run(batches):
         for batch in batches:
             for archive in batch.column(0):
-                for record in decompress_records(archive.as_py()):
-                    read = read_record(record)
-                    fields = read["fields"]
-                    full = fields["WARC-Type"] == "response"
-                    yield pa.RecordBatch.from_pylist([{
-                        "record_id": fields["WARC-Record-ID"], "record_type": fields["WARC-Type"],
-                        "target": fields["WARC-Target-URI"], "payload_digest": fields["WARC-Payload-Digest"],
-                        "refers_to": fields.get("WARC-Refers-To"), "payload_bytes": int(read["http"]["Content-Length"]),
-                        "payload": read["payload"] if full else None,
-                    }], schema=out)
+                for records in gathered(decompress_records(archive.as_py()), len):
+                    yield pa.RecordBatch.from_pylist([row(r) for r in records], schema=out)
 
     out = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("target", pa.string()),
                      ("payload_digest", pa.string()), ("refers_to", pa.string()), ("payload_bytes", pa.int64()),
