@@ -1,6 +1,6 @@
 """Column expressions shared by every report."""
 
-from quarterbook.functions.dates import is_valid_dmy, parse_dmy
+from quarterbook.functions.dates import parse_dmy
 from quarterbook.functions.text import (
     COMPANY_MUNICIPALITY_ALIASES,
     UNIT_MUNICIPALITY_ALIASES,
@@ -10,11 +10,10 @@ from quarterbook.functions.text import (
     institution_type,
     split_list,
     strip_marks,
-    to_text,
 )
 
 __all__ = [
     "COMPANY_MUNICIPALITY_ALIASES", "UNIT_MUNICIPALITY_ALIASES", "apply_aliases",
-    "ascii_name", "fold", "institution_type", "is_valid_dmy", "parse_dmy",
-    "split_list", "strip_marks", "to_text",
+    "ascii_name", "fold", "institution_type", "parse_dmy",
+    "split_list", "strip_marks",
 ]

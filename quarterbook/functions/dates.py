@@ -17,8 +17,3 @@ def parse_dmy(col: Column) -> Column:
     error, so one bad cell cannot stop a run.
     """
     return F.when(col.rlike(DMY_SHAPE), F.try_to_date(col, "d/M/yyyy"))
-
-
-def is_valid_dmy(col: Column) -> Column:
-    """True where ``col`` is a real ``d/m/yyyy`` date (false for null)."""
-    return F.coalesce(parse_dmy(col).isNotNull(), F.lit(False))

@@ -82,12 +82,6 @@ def apply_aliases(col: Column, rules: Sequence[tuple[Iterable[str], str]]) -> Co
     return out
 
 
-def to_text(col: Column, null_token: str | None = None) -> Column:
-    """Text form of a value; with ``null_token`` a null becomes that text."""
-    text = col.cast("string")
-    return text if null_token is None else F.coalesce(text, F.lit(null_token))
-
-
 def institution_type(col: Column, markers: Sequence[str] = PRIVATE_MARKERS,
                      private: str = PRIVATE_LABEL, public: str = PUBLIC_LABEL,
                      on_null: str = PRIVATE_LABEL) -> Column:

@@ -1,46 +1,19 @@
 """Lookups: left joins onto reference tables, matched on (normalised) keys.
 
-Reference tables such as municipalities, industry codes and research units are
-small and of fixed size. They are broadcast only behind an explicit check
-(:func:`bounded_tables` reads at most ``max_rows + 1`` of their rows); a
-table over the bound keeps a shuffle join, which adaptive execution may still
-turn into a broadcast at run time, or split where a key is skewed. Tables that
-grow with the data (the company registry) are never hinted.
+No table is broadcast by hand: Spark's byte limit and adaptive execution choose each
+join's strategy from the sizes that they see.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.text import fold
 
 
-# Rows a lookup table may hold to be broadcast to every task.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def bounded_tables(tables: Mapping[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> frozenset[str]:
-    """Names of the ``tables`` holding at most ``max_rows`` rows.
-
-    One job counts them all, reading at most ``max_rows + 1`` rows of each, so
-    the check stays cheap whatever a table's size.
-    """
-    from functools import reduce
-
-    parts = [df.limit(max_rows + 1).select(F.lit(name).alias("t")) for name, df in tables.items()]
-    counts = reduce(DataFrame.unionByName, parts).groupBy("t").count().collect()
-    seen = {r["t"]: r["count"] for r in counts}
-    return frozenset(name for name in tables if seen.get(name, 0) <= max_rows)
-
-
-def broadcast_if(dim: DataFrame, bounded: bool) -> DataFrame:
-    """``dim`` with a broadcast hint when its size bound was checked."""
-    return F.broadcast(dim) if bounded else dim
-
-
 def left_lookup(df: DataFrame, dim: DataFrame, keys: Mapping[str, str],
                 columns: Sequence[str] | None = None, prefix: str = "",
                 null_safe: bool = False) -> DataFrame:
@@ -84,9 +57,3 @@ def match_municipality(df: DataFrame, name_col: str, uf_col: str, official: Data
     )
     return left_lookup(df, dim, {name_col: "_key_name", uf_col: "_key_uf"},
                        columns=list(columns.values()))
-
-
-def count_by(df: DataFrame, key: str, name: str, where: Column | None = None) -> DataFrame:
-    """Rows per non-null ``key`` (optionally of rows meeting ``where``)."""
-    src = df if where is None else df.where(where)
-    return src.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name))

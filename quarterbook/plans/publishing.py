@@ -2,11 +2,9 @@
 and the upsert of unit indicators into their history.
 
 A period run is restartable. The project report with its tax-id lists is
-written once to the run's folder (cutting the lineage), the unit and company
-reports are built from that written table, and each report replaces only its
-own period's partition. Rerunning after a stop at any point gives the same
-tables: a partition is swapped in whole at job commit, and every step before
-it is recomputed.
+written once to a folder of this run (cutting the lineage), and the unit and company
+reports are built from that copy. Each report becomes the period's current one when
+its write is complete, and earlier runs stay as history.
 """
 
 from __future__ import annotations
@@ -28,12 +26,11 @@ from quarterbook.plans.reports import (
 from quarterbook.plans.series import SERIES_COLUMNS, indicators_as_series
 from quarterbook.session import run_concurrently, run_dir, shared_dir
 from quarterbook.sinks.catalog import ensure_database, load_table, table_rows
+from quarterbook.sinks import tables
 from quarterbook.sinks.tables import (
     PERIOD_COLUMN,
     RUN_COLUMN,
-    append_history,
-    publish_partition,
-    read_history,
+    list_runs,
     read_published,
     run_timestamp,
 )
@@ -62,24 +59,22 @@ def run_period(spark: SparkSession, folder: str, period: Period | str | None, ro
                database: str | None = None, catalog_dir: str | None = None) -> DataFrame:
     """Builds and publishes a period's three reports under ``root``.
 
-    Each report replaces its period's partition of ``root/published/<table>``,
-    is appended to ``root/history/<table>`` under the run time, and, with a
-    ``database``, is loaded into a catalog table named after the period's file
+    Each report becomes its period's current run in ``root/published/<table>``
+    and, with a ``database``, is loaded into a catalog table named after the period's file
     stem. Returns one row per published table with its row and column counts.
     """
     p = resolve_period(period)
     frames = PeriodFrames.read(spark, folder, p)
-    reports = build_period(spark, frames, f"{root}/work/{p.dt_ref}")
-    run_ts = run_timestamp()
+    run = run_timestamp()
+    reports = build_period(spark, frames, f"{root}/work/{run}")
     names = period_tables(p)
 
     def publish(key: str) -> DataFrame:
         df = reports[key]
         stem = names[key].split("_", 1)[1]
         table_root = f"{root}/published/{stem}"
-        publish_partition(df, table_root)
+        tables.publish_period(df, table_root, p.dt_ref, run=run)
         published = read_published(spark, table_root, df.schema, p.dt_ref)
-        append_history(published, f"{root}/history/{stem}", run_ts)
         if database is not None:
             load_table(published, database, names[key], "overwrite", catalog_dir or f"{root}/catalog")
         return published.agg(F.count(F.lit(1)).alias("rows")).select(
@@ -105,17 +100,15 @@ def publish_period(spark: SparkSession, folder: str) -> DataFrame:
     """Query: the project report of 202409 published twice and of 202406 once
     into one period-partitioned table with a run history; returns, per period,
     the published rows and the runs kept in the history."""
-    root = run_dir(spark, "publish")
-    table, history = f"{root}/published", f"{root}/history"
+    table = run_dir(spark, "publish")
     schema = None
     for label in ("202409", "202409", "202406"):
         report = published_project_report(PeriodFrames.read(spark, folder, label).report)
         schema = report.schema
-        publish_partition(report, table)
-        append_history(read_published(spark, table, schema, label), history, run_timestamp())
+        tables.publish_period(report, table, label)
     published = read_published(spark, table, schema).groupBy(PERIOD_COLUMN).agg(
         F.count(F.lit(1)).alias("rows"))
-    runs = read_history(spark, history, schema).groupBy(PERIOD_COLUMN).agg(
+    runs = list_runs(spark, table).groupBy(PERIOD_COLUMN).agg(
         F.count_distinct(RUN_COLUMN).alias("history_runs"))
     return published.join(runs, PERIOD_COLUMN, "left").select(PERIOD_COLUMN, "rows", "history_runs")
 
@@ -145,12 +138,11 @@ def load_tables(spark: SparkSession, folder: str, period: Period | str | None =
     return reduce(DataFrame.unionByName, out)
 
 
-def merge_period(batch: DataFrame, history_root: str) -> None:
-    """Upserts one period's rows keyed by (dt_ref, unit): rows of the batch
-    replace those of its period, and that period's keys missing from the batch
-    are deleted. Done as one dynamic partition overwrite, so it is atomic per
-    batch and rerunning a batch changes nothing."""
-    publish_partition(batch, history_root)
+def merge_period(batch: DataFrame, history_root: str, dt_ref: str) -> None:
+    """Upserts one period's rows keyed by (dt_ref, unit): rows of the batch replace
+    those of its period, and that period's keys missing from the batch go. The batch
+    takes effect as a whole, and running it again changes nothing."""
+    tables.publish_period(batch, history_root, dt_ref)
 
 
 def merge_indicator_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,6 +153,6 @@ def merge_indicator_history(spark: SparkSession, folder: str) -> DataFrame:
     for label in ("202406", "202409", "202409"):
         batch = indicators_as_series(PeriodFrames.read(spark, folder, label).unit_report)
         schema = batch.schema
-        merge_period(batch, root)
+        merge_period(batch, root, label)
     return read_published(spark, root, schema).select(*SERIES_COLUMNS)
 

@@ -260,9 +260,12 @@ def validate(spark: SparkSession, folder: str, quarantine_dir: str) -> DataFrame
 
     Reading checks every declared column first: a missing one stops the run.
     """
-    inputs = Inputs.read(spark, folder, check=True)
-    failing_rows(inputs).write.mode("overwrite").partitionBy("table_name", "rule").parquet(quarantine_dir)
-    quarantined = spark.read.parquet(quarantine_dir)
+    inputs = Inputs.read(spark, folder)
+    failing = failing_rows(inputs)
+    # Static overwrite: what an earlier check found and this one doesn't has to go.
+    (failing.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("table_name", "rule").parquet(quarantine_dir))
+    quarantined = spark.read.schema(failing.schema).parquet(quarantine_dir)
     counts = quarantined.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("failing"))
     rules = spark.createDataFrame(list(RULES), "table_name string, rule string")
     return (rules.join(counts, ["table_name", "rule"], "left")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.period import Period
 from quarterbook.plans.reports import PeriodFrames, published_project_report
 from quarterbook.session import shared_dir
-from quarterbook.sinks.tables import publish_partition, read_published
+from quarterbook.sinks.tables import publish_period, read_published
 
 # Published table names, after the period label.
 PROJECT_TABLE = "embrapii_dados"
@@ -31,7 +31,7 @@ ORDER_KEYS = {
 
 def publish_and_read(spark: SparkSession, df: DataFrame, root: str, period: Period) -> DataFrame:
     order = next((keys for col, keys in ORDER_KEYS.items() if col in df.columns), ())
-    publish_partition(df, root, order_by=order)
+    publish_period(df, root, period.dt_ref, order_by=order)
     return read_published(spark, root, df.schema, period.dt_ref)
 
 

@@ -31,9 +31,10 @@ from quarterbook.functions.text import (
 )
 from quarterbook.operators.conform import conform
 from quarterbook.operators.indicators import count_pair, zero_fill
-from quarterbook.operators.lookup import broadcast_if, left_lookup, match_municipality, official_names
+from quarterbook.operators.lookup import left_lookup, match_municipality, official_names
 from quarterbook.operators.reshape import first_non_null, field_list, join_field, ordered_items
 from quarterbook.period import Period, resolve_period
+from quarterbook.session import run_dir, shared_dir
 from quarterbook.sources.inputs import Inputs
 
 # Column carrying the project's tax ids, in list order, from the project report
@@ -57,10 +58,10 @@ def enrich_companies(inputs: Inputs) -> DataFrame:
         apply_aliases(fold(F.coalesce(F.col("municipio"), F.lit("nan"))), COMPANY_MUNICIPALITY_ALIASES),
     )
     with_town = match_municipality(
-        companies, "municipio", "uf", official_names(inputs.lookup("municipalities")),
+        companies, "municipio", "uf", official_names(inputs.municipalities),
         {"cod_municipio_gaia": "cod_municipio_gaia", "cod_uf": "cod_uf"},
     )
-    with_industry = left_lookup(with_town, inputs.lookup("industries"), {"cnae_subclasse": "subclasse2"},
+    with_industry = left_lookup(with_town, inputs.industries, {"cnae_subclasse": "subclasse2"},
                                 columns=["nome_subclasse"])
     return with_industry.select(
         "cnpj", "empresa", "municipio", "uf", "porte", "cnae_subclasse",
@@ -74,7 +75,7 @@ def enrich_units(inputs: Inputs) -> DataFrame:
         "municipio", apply_aliases(fold(F.col("municipio")), UNIT_MUNICIPALITY_ALIASES)
     )
     matched = match_municipality(
-        units, "municipio", "uf", official_names(inputs.lookup("municipalities")),
+        units, "municipio", "uf", official_names(inputs.municipalities),
         {"cod_municipio_gaia": "cod_ibge", "nome": "nome", "cod_uf": "cod_uf"},
     )
     return matched.select(
@@ -86,12 +87,12 @@ def enrich_units(inputs: Inputs) -> DataFrame:
 
 def enriched_companies(spark: SparkSession, folder: str) -> DataFrame:
     """Query: the company registry with territory codes and industry names."""
-    return enrich_companies(Inputs.read(spark, folder).check_references())
+    return enrich_companies(Inputs.read(spark, folder))
 
 
 def enriched_units(spark: SparkSession, folder: str) -> DataFrame:
     """Query: research units with territory codes and their type label."""
-    return enrich_units(Inputs.read(spark, folder).check_references())
+    return enrich_units(Inputs.read(spark, folder))
 
 
 # --------------------------------------------------------------------------- #
@@ -125,13 +126,11 @@ def projects_as_of(inputs: Inputs, period: Period | None, units: DataFrame | Non
         projects = parsed.where(F.col("data_contrato").isNotNull())
     else:
         projects = parsed.where(F.col("data_contrato") <= F.lit(period.end))
-    # Enriched units are bounded by the unit table times the few official rows
-    # sharing a folded name, so they are broadcast when the unit table is.
     with_unit = left_lookup(
         projects,
-        broadcast_if(units.select("unidade_embrapii", F.col("tipo_ict").alias("unit_tipo_ict"),
+        units.select("unidade_embrapii", F.col("tipo_ict").alias("unit_tipo_ict"),
                      F.col("cod_ibge").alias("ict_cod_ibge"), F.col("nome").alias("ict_nome"),
-                     F.col("cod_uf").alias("ict_cod_uf")), "units" in inputs.bounded),
+                     F.col("cod_uf").alias("ict_cod_uf")),
         {"unidade_embrapii": "unidade_embrapii"},
     )
     if period is None:
@@ -367,10 +366,10 @@ def build_company_report(report: DataFrame, companies: DataFrame) -> DataFrame:
     that tax id, with participation counts and the cooperative flag.
 
     Rows per project come from a window over the project (groups are bounded by
-    a project's companies). Rows per tax id come from an aggregate joined back,
-    because one tax id may hold a large share of all rows: the aggregate is
-    combined map-side, and the join's skewed partition is split by adaptive
-    execution instead of landing in one task.
+    a project's companies). One tax id may hold a large share of all rows, so its
+    count and its registry rows are put into one stored table and joined once:
+    with both sides shuffled for this join alone, adaptive execution splits the
+    skewed key.
     """
     items = report.select("*", F.explode_outer(TAX_ID_LIST).alias("_item"))
     reg = companies.select(
@@ -379,10 +378,15 @@ def build_company_report(report: DataFrame, companies: DataFrame) -> DataFrame:
         F.col("cod_municipio_gaia").alias("_reg_cod_ibge"), F.col("municipio").alias("_reg_nome"),
         F.col("cod_uf").alias("_reg_uf"),
     )
-    rows = items.join(reg, F.col("_item") == F.col("_reg_cnpj"), "left")
-    per_item = rows.where(F.col("_item").isNotNull()).groupBy("_item").agg(
-        F.count(F.lit(1)).alias("_n_item"))
-    rows = rows.join(per_item, "_item", "left")
+    registered = reg.where(F.col("_reg_cnpj").isNotNull()).withColumn(
+        "_copies", F.count(F.lit(1)).over(Window.partitionBy("_reg_cnpj")))
+    listed = items.where(F.col("_item").isNotNull()).groupBy(F.col("_item").alias("_tax_id")).agg(
+        F.count(F.lit(1)).alias("_listed"))
+    shared_dir(report.sparkSession)
+    # Unregistered tax ids keep their count; repeated registry rows multiply it.
+    by_tax_id = listed.join(registered, F.col("_tax_id") == F.col("_reg_cnpj"), "left").withColumn(
+        "_n_item", F.col("_listed") * F.coalesce("_copies", F.lit(1))).drop("_listed", "_copies").checkpoint()
+    rows = items.join(by_tax_id, F.col("_item") == F.col("_tax_id"), "left")
     per_project = F.count(F.lit(1)).over(Window.partitionBy("embrapii_01_cod_projeto"))
     rows = rows.withColumn("_n_project", per_project)
     return conform(rows, [
@@ -425,7 +429,7 @@ class PeriodFrames:
     """
 
     def __init__(self, inputs: Inputs, period: Period | str | None = None):
-        self.inputs = inputs if inputs.bounded else inputs.check_references()
+        self.inputs = inputs
         self.period = resolve_period(period)
         self._cache: dict[str, DataFrame] = {}
 
@@ -465,8 +469,6 @@ class PeriodFrames:
         the whole lineage.
         """
         def build() -> DataFrame:
-            from quarterbook.session import run_dir
-
             spark = self.inputs.portfolio.sparkSession
             path = run_dir(spark, "project_report_lists")
             self.report.write.parquet(path)

@@ -170,7 +170,7 @@ def unit_quarter_series(spark: SparkSession, folder: str, first: str = SERIES_FI
                         last: str = SERIES_LAST) -> DataFrame:
     """Unit indicators recomputed for every quarter from ``first`` to ``last``
     (``yyyyMM`` labels), a backfill of the quarterly history."""
-    return unit_series(Inputs.read(spark, folder).check_references(), Period.of(first), Period.of(last))
+    return unit_series(Inputs.read(spark, folder), Period.of(first), Period.of(last))
 
 
 def indicators_as_series(unit_report: DataFrame) -> DataFrame:
@@ -211,7 +211,7 @@ def program_totals(inputs: Inputs) -> DataFrame:
         Window.orderBy("q").rowsBetween(Window.unboundedPreceding, 0))
     label_year = (F.floor(F.col("q") / 4) + base.start.year).cast("int").cast("string")
     return out.select(
-        F.concat(label_year, F.lit("Q"), ((F.col("q") % 4) + 1).cast("string")).alias("quarter"),
+        F.concat(label_year, F.lit("Q"), (F.pmod("q", F.lit(4)) + 1).cast("string")).alias("quarter"),
         F.coalesce("projects", F.lit(0)).cast("long").alias("projects"),
         F.coalesce("value", F.lit(0)).cast("decimal(31,2)").alias("value"),
         F.coalesce("new_companies", F.lit(0)).cast("long").alias("new_companies"),
@@ -222,7 +222,7 @@ def program_totals(inputs: Inputs) -> DataFrame:
 def program_quarter_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Programme-wide quarterly series: projects, value, first-time companies
     and the running project count, empty quarters included."""
-    return program_totals(Inputs.read(spark, folder).check_references())
+    return program_totals(Inputs.read(spark, folder))
 
 
 def report_diff(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -19,15 +19,14 @@ from quarterbook.functions.text import fold
 from quarterbook.sources.inputs import Inputs
 
 # Legal-form words that say nothing about a company's activity.
-LEGAL_FORM_WORDS = ("LTDA", "EIRELI", "EPP", "CIA")
-MIN_TOKEN_LENGTH = 3
+LEGAL_FORM_WORDS = ("LTDA", "EIRELI", "EPP", "CIA", "SA", "ME", "MEI", "S", "A")
 
 
 def name_tokens(df: DataFrame, name_col: str = "empresa") -> DataFrame:
     """Distinct folded tokens of each row's name (``_tok``), legal forms dropped."""
     words = F.split(fold(F.coalesce(F.col(name_col), F.lit(""))), r"[^A-Z0-9]+")
     return (df.withColumn("_tok", F.explode(F.array_distinct(words)))
-            .where((F.length("_tok") >= MIN_TOKEN_LENGTH) & ~F.col("_tok").isin(*LEGAL_FORM_WORDS)))
+            .where((F.col("_tok") != "") & ~F.col("_tok").isin(*LEGAL_FORM_WORDS)))
 
 
 def train(labelled: DataFrame, alpha: float = 1.0) -> dict[str, DataFrame]:

@@ -80,6 +80,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
     from pathlib import Path
 
+    shared_dir(spark)
     context = spark.sparkContext
     if _shipped.get("application") == context.applicationId:
         return
@@ -100,13 +101,14 @@ _shipped: dict[str, str] = {}
 def scale_conf(input_bytes: int, total_cores: int, partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
     """Settings sized for a run over ``input_bytes`` of extracts on ``total_cores``.
 
-    Shuffles start with enough partitions for ~``partition_bytes`` each (at
-    least two per core) and adaptive execution coalesces small ones and splits
-    skewed ones; scans split files at the same size, so every task's input and
-    shuffle block fit comfortably in executor memory. Broadcasts stay below
-    64 MB, which only the fixed reference tables reach.
+    Shuffles start with partitions of about ``partition_bytes``, but at least two and
+    at most ten for each core: the driver keeps a record for every pair of map and
+    reduce task, so very large inputs get larger partitions instead of more. Scans split
+    files at the resulting size. Adaptive execution coalesces small partitions and
+    splits skewed ones. Broadcasts stay below 64 MB.
     """
-    shuffle = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    shuffle = min(max(2 * total_cores, -(-input_bytes // partition_bytes)), 10 * total_cores)
+    partition_bytes = max(partition_bytes, -(-input_bytes // shuffle))
     return {
         **RECOMMENDED_CONF,
         "spark.sql.shuffle.partitions": str(shuffle),

@@ -13,18 +13,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 EXPORT_TYPES = ("CSV", "Excel")
-CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "multiLine": "true"}
+CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def as_text(df: DataFrame, session_tz: str) -> DataFrame:
-    """Every column as text; timestamps rendered in UTC with a ``Z``."""
+def as_text(df: DataFrame) -> DataFrame:
+    """Every column as text; timestamps rendered in UTC with a ``Z``.
+
+    They are counted from the epoch without a time zone, so hours that the session's
+    zone skips or repeats come out right.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     cols = []
     for field in df.schema.fields:
         c = F.col(field.name)
         if isinstance(field.dataType, TimestampType):
-            c = F.date_format(F.to_utc_timestamp(c, session_tz), "yyyy-MM-dd'T'HH:mm:ss'Z'")
-        elif isinstance(field.dataType, TimestampNTZType):
-            c = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+            c = epoch + F.make_dt_interval(secs=F.unix_seconds(c).cast("decimal(18,6)"))
+        if isinstance(field.dataType, (TimestampType, TimestampNTZType)):
+            c = F.regexp_replace(c.cast("string"), r"^(\S+) (\d\d:\d\d:\d\d).*$", "$1T$2Z")
         cols.append(c.cast("string").alias(field.name))
     return df.select(cols)
 
@@ -54,6 +60,5 @@ def export(spark: SparkSession, df: DataFrame, path: str, export_type: str = "CS
         from quarterbook.sinks.workbook import write_workbooks
 
         return write_workbooks(df.withColumn("_group", F.lit("export")), "_group", path)
-    session_tz = spark.conf.get("spark.sql.session.timeZone", "UTC")
-    write_csv(as_text(df, session_tz), path)
+    write_csv(as_text(df), path)
     return read_csv_text(spark, path, df.columns)

@@ -1,67 +1,66 @@
-"""Publishing reports as period-partitioned Parquet tables.
+"""Publishing reports period by period, each run in a folder of its own.
 
-A report is written under ``<root>/dt_ref=<label>/``. A rerun replaces only its
-own period: with dynamic partition overwrite Spark writes every task's files to
-a staging folder and swaps the period's folder in at job commit, so a task or
-executor lost mid-write never touches what is published. Each run is also
-appended to a history table partitioned by period and run time.
+A run of a period's report is written to ``<root>/dt_ref=<label>/run_ts=<run>/``. Spark
+puts a ``_SUCCESS`` file there in the last step of a write, and only folders with it
+count. Readers take a period's latest complete run. So a stop at any point leaves what
+was published before, an empty report replaces an older one, two runs at once don't
+meet, and earlier runs stay as the report's history.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 PERIOD_COLUMN = "dt_ref"
 RUN_COLUMN = "run_ts"
 
 
 def run_timestamp() -> str:
-    """Sortable UTC label of a run, used as the history partition value."""
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    """Sortable UTC label of a run; no two runs share one."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ-") + uuid.uuid4().hex[:8]
 
 
-def publish_partition(df: DataFrame, root: str, partition: str = PERIOD_COLUMN,
-                      order_by: tuple[str, ...] = ()) -> None:
-    """Writes ``df`` under its ``partition`` value(s), replacing only those.
+def publish_period(df: DataFrame, root: str, dt_ref: str, order_by: tuple[str, ...] = (), run: str | None = None) -> None:
+    """Publishes ``df`` as all rows of period ``dt_ref``, in place of earlier ones.
 
     ``order_by`` sorts rows within each written file (no global sort, so no
     extra shuffle), which keeps files in key order for readers and exports.
     """
     if order_by:
         df = df.sortWithinPartitions(*order_by)
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition)
-       .parquet(root))
+    df.write.parquet(f"{root}/{PERIOD_COLUMN}={dt_ref}/{RUN_COLUMN}={run or run_timestamp()}")
 
 
-def append_history(df: DataFrame, root: str, run_ts: str) -> None:
-    """Appends one run of a report to its history, keyed by period and run time."""
-    (df.withColumn(RUN_COLUMN, F.lit(run_ts))
-       .write.mode("append")
-       .partitionBy(PERIOD_COLUMN, RUN_COLUMN)
-       .parquet(root))
-
-
-def with_text_partitions(schema: StructType, *partitions: str) -> StructType:
-    """``schema`` with the partition columns typed as text, so a period label
-    such as ``202409`` is read back as a string, never as a number."""
-    fields = [f for f in schema.fields if f.name not in partitions]
-    return StructType(fields + [StructField(p, StringType(), True) for p in partitions])
+def complete_runs(spark: SparkSession, root: str) -> list[tuple[str, str, str]]:
+    """``(period, run, folder)`` of every run that was written to its end, in order."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{PERIOD_COLUMN}=*/{RUN_COLUMN}=*/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    folders = [status.getPath().getParent() for status in found]
+    value = lambda part: part.getName().split("=", 1)[1]
+    return sorted((value(folder.getParent()), value(folder), folder.toString()) for folder in folders)
 
 
 def read_published(spark: SparkSession, root: str, schema: StructType,
                    dt_ref: str | None = None) -> DataFrame:
-    """Reads a published table (or one period of it) in ``schema``'s column order."""
-    df = spark.read.schema(with_text_partitions(schema, PERIOD_COLUMN)).parquet(root)
-    if dt_ref is not None:
-        df = df.where(F.col(PERIOD_COLUMN) == dt_ref)
-    return df.select(*schema.fieldNames())
+    """The latest complete run of each period (or of one), in ``schema``'s column order."""
+    latest = {period: folder for period, _, folder in complete_runs(spark, root) if dt_ref in (None, period)}
+    if not latest:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*latest.values())
+
+
+def list_runs(spark: SparkSession, root: str) -> DataFrame:
+    """``dt_ref, run_ts`` of every complete run: the report's history."""
+    return spark.createDataFrame([run[:2] for run in complete_runs(spark, root)],
+                                 f"{PERIOD_COLUMN} string, {RUN_COLUMN} string")
 
 
-def read_history(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(with_text_partitions(schema, PERIOD_COLUMN, RUN_COLUMN)).parquet(root)
+def read_run(spark: SparkSession, root: str, schema: StructType, dt_ref: str, run: str) -> DataFrame:
+    """One earlier run of a period as it was published."""
+    return spark.read.schema(schema).parquet(f"{root}/{PERIOD_COLUMN}={dt_ref}/{RUN_COLUMN}={run}").withColumn(
+        RUN_COLUMN, F.lit(run))

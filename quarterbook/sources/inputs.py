@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    DateType,
     DecimalType,
     IntegerType,
     LongType,
@@ -110,43 +111,37 @@ class MissingColumnError(ValueError):
 
 
 def conform_to_schema(df: DataFrame, schema: StructType, table: str = "input") -> DataFrame:
-    """Selects the declared columns of ``df`` cast to their declared types."""
+    """Selects the declared columns of ``df`` cast to their declared types.
+
+    Typed dates become day/month/year text where text is declared, as the extracts write dates.
+    """
     present = set(df.columns)
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise MissingColumnError(f"{table}: declared column(s) missing: {', '.join(missing)}")
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    dated = {f.name for f in df.schema.fields if isinstance(f.dataType, (DateType, TimestampType, TimestampNTZType))}
+    return df.select([
+        (F.date_format(f.name, "dd/MM/yyyy") if f.name in dated and isinstance(f.dataType, StringType)
+         else F.col(f.name).cast(f.dataType)).alias(f.name) for f in schema.fields])
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, check: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Reads extract ``name`` from ``folder`` under its declared schema.
 
-    The declared schema is handed to the reader, so no schema-inference job runs
-    and only declared columns are scanned. With ``check`` the file's own schema
-    is read first and a missing declared column raises
-    :class:`MissingColumnError` (without it, a missing column would read as null).
+    The files' own columns are looked at first: a declared one that they lack raises
+    :class:`MissingColumnError` instead of reading as null. Only declared columns are scanned.
     """
-    path = table_path(folder, name)
-    if check:
-        return conform_to_schema(spark.read.parquet(path), SCHEMAS[name], name)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
-
+    return conform_to_schema(spark.read.parquet(table_path(folder, name)), SCHEMAS[name], name)
 
-# Reference tables of fixed size that lookups may broadcast once their size is checked.
-REFERENCE_TABLES = ("units", "municipalities", "industries")
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """The seven extracts the quarterly reports are built from.
-
-    ``bounded`` names the reference tables whose size was checked to be small
-    enough to broadcast (see :meth:`check_references`).
-    """
+    """The seven extracts the quarterly reports are built from."""
 
     portfolio: DataFrame
     bridge: DataFrame
@@ -155,45 +150,14 @@ class Inputs:
     municipalities: DataFrame
     industries: DataFrame
     filings: DataFrame
-    bounded: frozenset = frozenset()
-
-    def check_references(self) -> "Inputs":
-        """The same inputs with the reference tables' size bounds checked.
-
-        The check is one job; its answer is remembered for the session and the
-        same input files, so repeated queries over one set of extracts pay it once.
-        """
-        import hashlib
-
-        from quarterbook.operators.lookup import bounded_tables
-
-        tables = {name: getattr(self, name) for name in REFERENCE_TABLES}
-        spark = self.portfolio.sparkSession
-        files = "|".join(f"{n}={','.join(sorted(df.inputFiles()))}" for n, df in tables.items())
-        key = "quarterbook.bounded." + hashlib.sha1(files.encode("utf-8")).hexdigest()
-        remembered = spark.conf.get(key, None)
-        if remembered is None:
-            bounded = bounded_tables(tables)
-            spark.conf.set(key, ",".join(sorted(bounded)) or "-")
-        else:
-            bounded = frozenset(n for n in remembered.split(",") if n in tables)
-        return self.replace(bounded=bounded)
-
-    def lookup(self, name: str) -> DataFrame:
-        """A reference table, with a broadcast hint if its size bound was checked."""
-        from pyspark.sql import functions as F
-
-        df = getattr(self, name)
-        return F.broadcast(df) if name in self.bounded else df
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, check: bool = False) -> "Inputs":
-        """The seven extracts of ``folder``; with ``check`` their file schemas
-        are read (concurrently) and a missing declared column raises."""
+    def read(cls, spark: SparkSession, folder: str) -> "Inputs":
+        """The seven extracts of ``folder``; a missing declared column raises."""
         from quarterbook.session import run_concurrently
 
         frames = dict(zip(REPORT_INPUTS, run_concurrently(
-            lambda name: read_table(spark, folder, name, check), list(REPORT_INPUTS))))
+            lambda name: read_table(spark, folder, name), list(REPORT_INPUTS))))
         return cls(
             portfolio=frames["portfolio"],
             bridge=frames["projetos_empresas"],

@@ -126,13 +126,20 @@ def iter_rows(content: bytes) -> Iterator[tuple[int, dict[int, object]]]:
                     elif kind == "b":
                         value = v.text == "1"
                     else:
-                        value = float(v.text)
+                        value = Number(v.text)
+                        value.text = v.text.strip()
                     if value is not None:
                         cells[idx] = value
                 yield int(elem.get("r") or 0), cells
                 elem.clear()
 
 
+class Number(float):
+    """A numeric cell; ``text`` keeps the digits that a float may not hold."""
+
+    text: str
+
+
 def workbook_date1904(content: bytes) -> bool:
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         return _first_sheet(zf)[1]
@@ -161,7 +168,8 @@ def _convert(value, dtype, date1904: bool):
             if not value:
                 return None
         q = decimal.Decimal(1).scaleb(-dtype.scale)
-        return decimal.Decimal(str(value)).quantize(q, rounding=decimal.ROUND_HALF_EVEN)
+        text = value.text if isinstance(value, Number) else str(value)
+        return decimal.Decimal(text).quantize(q, rounding=decimal.ROUND_HALF_EVEN)
     if isinstance(dtype, (LongType, IntegerType)):
         return int(float(value))
     if isinstance(dtype, DoubleType):

@@ -84,7 +84,7 @@ def recompute_touched(static: Inputs, bridge: DataFrame, filings: DataFrame, tou
     )
     series = unit_series(restricted, first, last).withColumn("_q", quarter_index(
         F.to_date(F.concat(F.col("dt_ref"), F.lit("01")), "yyyyMMdd"), first))
-    cells = touched.select("unit", F.explode(F.sequence(F.col("from_q"), F.lit(n - 1))).alias("_q"))
+    cells = touched.where(F.col("from_q") < n).select("unit", F.explode(F.sequence(F.col("from_q"), F.lit(n - 1))).alias("_q"))
     return (cells.join(series, ["unit", "_q"], "left")
             .select(F.coalesce(F.col("dt_ref"), _label(F.col("_q"), first)).alias("dt_ref"), "unit",
                     *[c for c in SERIES_COLUMNS[2:]], F.col("projects").isNull().alias("deleted")))

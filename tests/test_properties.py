@@ -84,6 +84,7 @@ def test_scale_conf_sizes_partitions_from_input():
     from quarterbook.session import scale_conf
 
     conf = scale_conf(100 * 1024 ** 4, 8000)
-    assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (128 * 1024 ** 2)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 80_000
+    assert int(conf["spark.sql.files.maxPartitionBytes"]) > 1024 ** 3
     assert scale_conf(10, 8)["spark.sql.shuffle.partitions"] == "16"
     assert conf["spark.sql.adaptive.enabled"] == "true"

@@ -7,6 +7,8 @@ import pytest
 from quarterbook.period import Period
 from quarterbook.plans import publishing, series
 from quarterbook.plans.reports import PeriodFrames
+from quarterbook.sinks import tables
+from quarterbook.sinks.tables import list_runs, read_published
 from tests.oracle import normalised
 
 
@@ -41,9 +43,34 @@ def test_period_run_is_repeatable(spark, sf001, tmp_path):
     assert [(t, c) for t, _, _, c in first] == sorted([("202409_embrapii_dados", 22),
                                                       ("202409_ind_embrapii_dados", 17),
                                                       ("202409_embrapii_emp_dados", 27)])
-    history = spark.read.parquet(f"{root}/history/embrapii_dados")
-    assert history.select("run_ts").distinct().count() == 2
-    assert dict(history.dtypes)["dt_ref"] in ("int", "string")
+    history = list_runs(spark, f"{root}/published/embrapii_dados").collect()
+    assert [r.dt_ref for r in history] == ["202409"] * 2 and len({r.run_ts for r in history}) == 2
+
+
+def test_only_complete_runs_count_and_an_empty_one_replaces_the_last(spark, tmp_path):
+    root, rows = str(tmp_path / "table"), spark.createDataFrame([("202409", 1), ("202409", 2)], "dt_ref string, n int")
+    assert read_published(spark, root, rows.schema).count() == 0
+    tables.publish_period(rows, root, "202409")
+    tables.publish_period(rows, root, "202406")
+    # A run that was stopped: its files are there, but not the mark of completion.
+    tables.publish_period(rows.limit(1), root, "202409", run="9999")
+    (tmp_path / "table/dt_ref=202409/run_ts=9999/_SUCCESS").unlink()
+    assert read_published(spark, root, rows.schema, "202409").count() == 2
+    tables.publish_period(rows.limit(0), root, "202409")
+    assert read_published(spark, root, rows.schema, "202409").count() == 0
+    assert read_published(spark, root, rows.schema).count() == 2
+
+
+def test_export_keeps_blanks_and_skipped_hours(spark, tmp_path):
+    from quarterbook.sinks.csv import export
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        df = spark.sql("select ' lead ' a, timestamp'2018-11-04T00:30:00Z' b, timestamp_ntz'2018-11-04 00:30:00' c")
+        assert tuple(export(spark, df, str(tmp_path / "csv")).first()) == (" lead ", "2018-11-04T00:30:00Z", "2018-11-04T00:30:00Z")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
 
 
 @pytest.mark.parametrize("label", ["2024-09", "202413", "202408", "", "abcdef"])

@@ -61,3 +61,24 @@ def test_missing_declared_column_fails_validation(spark, tmp_path, sf001):
         df.write.parquet(str(folder / f"{name}.parquet"))
     with pytest.raises(MissingColumnError):
         q.validate(spark, str(folder), str(tmp_path / "quarantine"))
+
+
+def test_validation_of_clean_inputs_after_bad_ones(spark, tmp_path):
+    """Made-up extracts: rules that nothing breaks count 0, also where an earlier check found rows."""
+    import pytest
+
+    from quarterbook.plans.quality import validate
+    from quarterbook.sources.inputs import REPORT_INPUTS, SCHEMAS, MissingColumnError, table_path
+
+    folder = str(tmp_path / "in")
+    for name in REPORT_INPUTS:
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(table_path(folder, name))
+    bridge = table_path(folder, "projetos_empresas")
+    spark.createDataFrame([("P1", None, 1)], SCHEMAS["projetos_empresas"]).write.mode("overwrite").parquet(bridge)
+    counts = lambda: {r.rule: r.failing for r in validate(spark, folder, str(tmp_path / "out")).where("failing > 0").collect()}
+    assert counts() == {"cnpj_null": 1, "project_unknown": 1}
+    spark.createDataFrame([], SCHEMAS["projetos_empresas"]).write.mode("overwrite").parquet(bridge)
+    assert counts() == {}
+    spark.createDataFrame([], SCHEMAS["projetos_empresas"]).drop("cnpj").write.mode("overwrite").parquet(bridge)
+    with pytest.raises(MissingColumnError):
+        counts()

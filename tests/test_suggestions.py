@@ -19,7 +19,7 @@ def _brute_force(train_rows, target_names, alpha=1.0):
         folded = "".join(c for c in unicodedata.normalize("NFD", name or "")
                          if not unicodedata.category(c).startswith("M")).replace("’", "'").upper()
         return {t for t in re.split(r"[^A-Z0-9]+", folded)
-                if len(t) >= 3 and t not in suggestions.LEGAL_FORM_WORDS}
+                if t and t not in suggestions.LEGAL_FORM_WORDS}
 
     docs = set(train_rows)
     n_k = Counter(); docs_k = Counter(); n_tk = Counter(); vocab = set()
