@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from quarterbook.session import ship_package
 from quarterbook.sources.inputs import table_path
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 # A random odd multiplier for polynomial codes, and its inverse modulo 2^64.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
