@@ -27,7 +27,7 @@ from quarterbook.llm.text import Block, add_text_columns, read_corpus
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Unsplit pieces beyond this many characters are encoded as trees of such leaves.
 LEAF = 2048
-REMEMBERED = 700_000
+REMEMBERED = 250_000
 ROWS_AT_ONCE = 500
 # Lower-case words as most are: letters, then maybe punctuation (no apostrophe). The two
 # parts are encoded apart.
