@@ -25,7 +25,7 @@ from quarterbook.plans.reports import (
 )
 from quarterbook.plans.series import SERIES_COLUMNS, indicators_as_series
 from quarterbook.session import run_concurrently, run_dir, shared_dir
-from quarterbook.sinks.catalog import ensure_database, load_table, table_rows
+from quarterbook.sinks.catalog import clear_table, ensure_database, load_table, table_rows
 from quarterbook.sinks import tables
 from quarterbook.sinks.tables import (
     PERIOD_COLUMN,
@@ -138,6 +138,31 @@ def load_tables(spark: SparkSession, folder: str, period: Period | str | None =
     return reduce(DataFrame.unionByName, out)
 
 
+def reload_emptied_tables(spark: SparkSession, folder: str, period: Period | str | None = None) -> DataFrame:
+    """Query: repairs catalog tables that hold the period's reports twice by emptying
+    them and loading the reports again; returns each table's rows at every step."""
+    p = resolve_period(period)
+    root = run_dir(spark, "reload")
+    reports = build_period(spark, PeriodFrames.read(spark, folder, p), f"{root}/work")
+    names = period_tables(p)
+    database = f"reports_reload_{root.rsplit('/', 1)[1][:12]}"
+    location = f"{root}/tables"
+    ensure_database(spark, database, location)
+
+    def reload(key: str) -> tuple[str, int, int, int]:
+        table = names[key]
+        for _ in range(2):
+            load_table(reports[key], database, table, "append", location)
+        before = table_rows(spark, database, table).count()
+        clear_table(spark, database, table)
+        emptied = table_rows(spark, database, table).count()
+        load_table(reports[key], database, table, "append", location)
+        return table, before, emptied, table_rows(spark, database, table).count()
+
+    return spark.createDataFrame(run_concurrently(reload, list(reports)),
+                                 "table_name string, rows_before long, rows_emptied long, rows_after long")
+
+
 def merge_period(batch: DataFrame, history_root: str, dt_ref: str) -> None:
     """Upserts one period's rows keyed by (dt_ref, unit): rows of the batch replace
     those of its period, and that period's keys missing from the batch go. The batch

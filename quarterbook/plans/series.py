@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from quarterbook.operators.reshape import first_non_null
 from quarterbook.period import Period
-from quarterbook.plans.reports import PeriodFrames, build_facts
+from quarterbook.plans.reports import PeriodFrames, build_facts, parsed_projects
+from quarterbook.session import shared_dir
 from quarterbook.sources.inputs import Inputs
 
 SERIES_FIRST = "201203"
@@ -81,6 +82,7 @@ def project_versions(facts: DataFrame, projects: DataFrame, first: Period, n_qua
     expanded = rows.join(starts, (F.col("codigo_projeto") == F.col("_code")) & (F.col("_qi") <= F.col("_v")))
     versions = expanded.groupBy("codigo_projeto", "_v").agg(
         first_non_null("unidade_embrapii", "_row").alias("unit"),
+        first_non_null("ict_cod_uf", "_row").alias("uf"),
         first_non_null("data_contrato", "_row").alias("report_date"),
         first_non_null("valor_total", "_row").alias("value"),
         first_non_null("valor_embrapii", "_row").alias("funder"),
@@ -88,32 +90,39 @@ def project_versions(facts: DataFrame, projects: DataFrame, first: Period, n_qua
     )
     nxt = F.lead("_v").over(Window.partitionBy("codigo_projeto").orderBy("_v"))
     return versions.select(
-        "codigo_projeto", "unit", "report_date", "value", "funder", "companies",
+        "codigo_projeto", "unit", "uf", "report_date", "value", "funder", "companies",
         F.col("_v").alias("start"), F.coalesce(nxt, F.lit(n_quarters)).alias("end"),
         quarter_index(F.col("report_date"), first).alias("report_q"),
     )
 
 
-def unit_series(inputs: Inputs, first: Period, last: Period) -> DataFrame:
-    """Unit indicators for every quarter from ``first`` to ``last``."""
-    from quarterbook.plans.reports import parsed_projects
-    from quarterbook.session import shared_dir
+def stored_versions(inputs: Inputs, first: Period, last: Period) -> DataFrame:
+    """All project versions from ``first`` to ``last``, checkpointed.
 
-    n = len(Period.quarters(first.dt_ref, last.dt_ref))
-    facts = build_facts(inputs, None)
-    # Every measure below reads the versions; checkpointing them once (into the
-    # cluster's checkpoint folder) runs the fact joins once and cuts the lineage.
+    Every measure of a series reads the versions; storing them once (in the
+    cluster's checkpoint folder) runs the fact joins once and cuts the lineage.
+    """
     shared_dir(inputs.portfolio.sparkSession)
-    versions = (project_versions(facts, parsed_projects(inputs), first, n)
-                .where(F.col("unit").isNotNull()).checkpoint())
+    n = len(Period.quarters(first.dt_ref, last.dt_ref))
+    return project_versions(build_facts(inputs, None), parsed_projects(inputs), first, n).checkpoint()
+
+
+def first_cutoff(filed: Column, first: Period) -> Column:
+    """Number of the first quarter whose last day, at midnight, isn't before ``filed``."""
+    return quarter_index(filed, first) + F.when(filed <= _quarter_last_midnight(filed), 0).otherwise(1)
 
-    # Every figure becomes rows of one frame keyed by (unit, quarter): deltas
-    # of the cumulative measures and contributions to the quarter measures.
-    # One aggregation, one join with the quarter grid and one window (per unit,
-    # bounded by the number of quarters) then give all ten measures.
+
+def event_rows(df: DataFrame, key: str, q: Column, **measures: Column) -> DataFrame:
+    """Rows that add ``measures`` to quarter ``q`` of each ``key``, and 0 to the others."""
+    return df.select(key, q.alias("q"), *[
+        (measures[m] if m in measures else F.lit(0)).cast(MEASURE_TYPES[m]).alias(m) for m in MEASURE_TYPES])
+
+
+def version_events(versions: DataFrame, key: str, n: int) -> DataFrame:
+    """Changes of the project, value and company measures per ``key`` (a column of the
+    versions) and quarter; null is a key of its own."""
     def rows(df: DataFrame, q: Column, **measures: Column) -> DataFrame:
-        return df.select("unit", q.alias("q"), *[
-            (measures[m] if m in measures else F.lit(0)).cast(MEASURE_TYPES[m]).alias(m) for m in MEASURE_TYPES])
+        return event_rows(df, key, q, **measures)
 
     value = F.coalesce("value", F.lit(0))
     funder = F.coalesce("funder", F.lit(0))
@@ -125,47 +134,94 @@ def unit_series(inputs: Inputs, first: Period, last: Period) -> DataFrame:
     in_q = versions.where(F.col("report_q") == F.col("start"))
     quarter = rows(in_q, F.col("start"), projects_quarter=F.lit(1), value_quarter=value, funder_quarter=funder)
     companies_quarter = rows(
-        in_q.select("unit", "start", F.explode("companies").alias("cnpj")).distinct(),
+        in_q.select(key, "start", F.explode("companies").alias("cnpj")).distinct(),
         F.col("start"), companies_quarter=F.lit(1))
 
-    # Distinct companies: merge each (unit, company)'s validity intervals.
-    spans = (versions.select("unit", F.explode("companies").alias("cnpj"), "start", "end")
+    # Distinct companies: merge each (key, company)'s validity intervals.
+    spans = (versions.select(key, F.explode("companies").alias("cnpj"), "start", "end")
              .distinct())
-    w = Window.partitionBy("unit", "cnpj").orderBy("start", "end")
+    w = Window.partitionBy(key, "cnpj").orderBy("start", "end")
     prev_end = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1))
     spans = spans.withColumn("_new", (prev_end.isNull() | (F.col("start") > prev_end)).cast("int"))
     spans = spans.withColumn("_grp", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = spans.groupBy("unit", "cnpj", "_grp").agg(F.min("start").alias("s"), F.max("end").alias("e"))
+    merged = spans.groupBy(key, "cnpj", "_grp").agg(F.min("start").alias("s"), F.max("end").alias("e"))
     company_plus = rows(merged, F.col("s"), companies=F.lit(1))
     company_minus = rows(merged.where(F.col("e") < n), F.col("e"), companies=F.lit(-1))
 
-    # Filings by crediting unit: counted from the first cut-off at or after
-    # them (an earlier one counts from the unit's first quarter on).
-    first_q = versions.groupBy("unit").agg(F.min("start").alias("q0"))
-    filings = inputs.filings.where(F.col("unidade_embrapii").isNotNull() & F.col("data_pedido").isNotNull())
-    fq = quarter_index(F.col("data_pedido"), first)
-    on_time = F.col("data_pedido") <= _quarter_last_midnight(F.col("data_pedido"))
-    f = (filings.select(F.col("unidade_embrapii").alias("unit"), fq.alias("fq"), on_time.alias("ok"))
-         .withColumn("cq", F.when(F.col("ok"), F.col("fq")).otherwise(F.col("fq") + 1)))
-    filing_plus = rows(f.where(F.col("cq") < n).join(first_q, "unit"), F.greatest("cq", "q0"), filings=F.lit(1))
-    filing_quarter = rows(f.where(F.col("ok")), F.col("fq"), filings_quarter=F.lit(1))
-
-    events = reduce(DataFrame.unionByName, [plus, minus, quarter, companies_quarter, company_plus,
-                                            company_minus, filing_plus, filing_quarter])
-    per_q = events.groupBy("unit", "q").agg(*[F.sum(m).alias(m) for m in MEASURE_TYPES])
-    grid = first_q.select("unit", F.explode(F.sequence(F.col("q0"), F.lit(n - 1))).alias("q"))
-    running = Window.partitionBy("unit").orderBy("q").rowsBetween(Window.unboundedPreceding, 0)
-    out = grid.join(per_q, ["unit", "q"], "left").select(
-        "unit", "q",
-        *[F.sum(F.coalesce(F.col(m), F.lit(0))).over(running).alias(m) for m in CUMULATIVE],
-        *[F.coalesce(F.col(m), F.lit(0)).alias(m) for m in MEASURE_TYPES if m not in CUMULATIVE],
+    return reduce(DataFrame.unionByName, [plus, minus, quarter, companies_quarter, company_plus, company_minus])
+
+
+def running_series(events: DataFrame, versions: DataFrame, key: str, first: Period, n: int) -> DataFrame:
+    """The measures per quarter and ``key``, from the key's first project on.
+
+    One aggregation and one window (per key, bounded by the number of quarters) turn
+    the events into all ten measures. Quarters without events get a row of zeros.
+    """
+    quarters = versions.groupBy(key).agg(F.min("start").alias("_q0")).select(
+        key, F.explode(F.sequence(F.col("_q0"), F.lit(n - 1))).alias("_q"))
+    per_q = (events.unionByName(event_rows(quarters, key, F.col("_q")))
+             .groupBy(key, "q").agg(*[F.sum(m).alias(m) for m in MEASURE_TYPES]))
+    running = Window.partitionBy(key).orderBy("q").rowsBetween(Window.unboundedPreceding, 0)
+    out = per_q.select(
+        key, "q", *[(F.sum(m).over(running) if m in CUMULATIVE else F.col(m)).alias(m) for m in MEASURE_TYPES],
     ).where(F.col("projects") > 0)
     return out.select(
-        quarter_dt_ref(F.col("q"), first).alias("dt_ref"), "unit",
+        quarter_dt_ref(F.col("q"), first).alias("dt_ref"), key,
         *[F.col(m).cast(OUTPUT_TYPES[m]).alias(m) for m in SERIES_COLUMNS[2:]],
     )
 
 
+def series_by_unit(all_versions: DataFrame, filings: DataFrame, first: Period, last: Period) -> DataFrame:
+    """The series per research unit, with the filings credited to it."""
+    n = len(Period.quarters(first.dt_ref, last.dt_ref))
+    versions = all_versions.where(F.col("unit").isNotNull())
+    # A filing counts from the first cut-off at or after it (an earlier one from
+    # the unit's first quarter on).
+    first_q = versions.groupBy("unit").agg(F.min("start").alias("q0"))
+    filed = filings.where(F.col("unidade_embrapii").isNotNull() & F.col("data_pedido").isNotNull()).select(
+        F.col("unidade_embrapii").alias("unit"), quarter_index(F.col("data_pedido"), first).alias("fq"),
+        first_cutoff(F.col("data_pedido"), first).alias("cq")).where(F.col("cq") < n)
+    filed = filed.groupBy("unit", "fq", "cq").agg(F.count(F.lit(1)).alias("filed")).join(first_q, "unit")
+    to_date = event_rows(filed, "unit", F.greatest("cq", "q0"), filings=F.col("filed"))
+    in_quarter = event_rows(filed.where((F.col("fq") == F.col("cq")) & (F.col("fq") >= F.col("q0"))), "unit",
+                            F.col("fq"), filings_quarter=F.col("filed"))
+    events = version_events(versions, "unit", n).unionByName(to_date).unionByName(in_quarter)
+    return running_series(events, versions, "unit", first, n)
+
+
+def unit_series(inputs: Inputs, first: Period, last: Period) -> DataFrame:
+    """Unit indicators for every quarter from ``first`` to ``last``."""
+    return series_by_unit(stored_versions(inputs, first, last), inputs.filings, first, last)
+
+
+def state_series(inputs: Inputs, first: Period, last: Period) -> DataFrame:
+    """The series per state of the research unit (null is a state of its own).
+
+    A company counts once per state. Filings are those of the units whose indicators
+    name the state in that quarter: the state of the unit's least project code that has one.
+    """
+    n = len(Period.quarters(first.dt_ref, last.dt_ref))
+    versions = stored_versions(inputs, first, last)
+    projects = running_series(version_events(versions, "uf", n), versions, "uf", first, n)
+    spans = versions.where(F.col("unit").isNotNull()).groupBy("unit", "uf", "start", "end").agg(
+        F.min("codigo_projeto").alias("code"))
+    states = (spans.select("unit", "uf", "code", F.explode(F.sequence("start", F.col("end") - 1)).alias("q"))
+              .groupBy("unit", quarter_dt_ref(F.col("q"), first).alias("dt_ref"))
+              .agg(F.min(F.when(F.col("uf").isNotNull(), F.struct("code", "uf")))["uf"].alias("uf")))
+    filings = series_by_unit(versions, inputs.filings, first, last).join(states, ["unit", "dt_ref"]).select(
+        "dt_ref", "uf", *[(F.col(m) if m.startswith("filings") else F.lit(0)).cast(OUTPUT_TYPES[m]).alias(m)
+                          for m in SERIES_COLUMNS[2:]])
+    summed = projects.unionByName(filings).groupBy("dt_ref", "uf").agg(
+        *[F.sum(m).cast(OUTPUT_TYPES[m]).alias(m) for m in SERIES_COLUMNS[2:]])
+    return summed.where(F.col("projects") > 0)
+
+
+def unit_quarter_series_by_state(spark: SparkSession, folder: str, first: str = SERIES_FIRST,
+                                 last: str = SERIES_LAST) -> DataFrame:
+    """Query: the quarterly series per state code of the research unit."""
+    return state_series(Inputs.read(spark, folder), Period.of(first), Period.of(last))
+
+
 def unit_quarter_series(spark: SparkSession, folder: str, first: str = SERIES_FIRST,
                         last: str = SERIES_LAST) -> DataFrame:
     """Unit indicators recomputed for every quarter from ``first`` to ``last``

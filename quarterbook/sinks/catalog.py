@@ -36,5 +36,11 @@ def table_rows(spark: SparkSession, database: str, table: str) -> DataFrame:
 
 
 def clear_table(spark: SparkSession, database: str, table: str) -> None:
-    """Empties a loaded table, keeping its definition, before a fresh load."""
-    spark.sql(f"TRUNCATE TABLE `{database}`.`{table}`")
+    """Removes all rows of a table; the table, its columns and their order stay.
+
+    The tables' folders are named by the caller, and Spark doesn't truncate such
+    tables, so their content is overwritten with no rows.
+    """
+    name = f"`{database}`.`{table}`"
+    spark.createDataFrame([], spark.table(name).schema).write.insertInto(name, overwrite=True)
+    spark.catalog.refreshTable(name)

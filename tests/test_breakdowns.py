@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from quarterbook.plans import breakdowns as b
+from quarterbook.plans import company_value, repair
 from tests.oracle import assert_matches_sql
 
 QUERIES = [
@@ -25,6 +26,9 @@ QUERIES = [
     ("multi_company_projects", b.multi_company_projects),
     ("companies_per_project", b.companies_per_project),
     ("filing_reconciliation", b.filing_reconciliation),
+    ("company_value_apportionment", company_value.company_value_apportionment),
+    ("company_retention", company_value.company_retention),
+    ("repaired_bridge", repair.repaired_bridge),
 ]
 
 

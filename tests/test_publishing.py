@@ -35,6 +35,15 @@ def test_load_tables_append_doubles_and_overwrite_replaces(spark, sf001):
     assert got == {**{(t, "append"): 2 * v for t, v in n.items()}, **{(t, "overwrite"): v for t, v in n.items()}}
 
 
+def test_emptied_tables_are_loaded_again(spark, sf001):
+    frames = PeriodFrames.read(spark, sf001, "202409")
+    n = {"202409_embrapii_dados": frames.report.count(),
+         "202409_ind_embrapii_dados": frames.unit_report.count(),
+         "202409_embrapii_emp_dados": frames.company_report.count()}
+    got = {r.table_name: tuple(r)[1:] for r in publishing.reload_emptied_tables(spark, sf001).collect()}
+    assert got == {table: (2 * rows, 0, rows) for table, rows in n.items()}
+
+
 def test_period_run_is_repeatable(spark, sf001, tmp_path):
     root = str(tmp_path / "run")
     first = sorted(tuple(r) for r in publishing.run_period(spark, sf001, "202409", root).collect())
