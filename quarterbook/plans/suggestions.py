@@ -12,21 +12,25 @@ covers every other code.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.text import fold
-from quarterbook.sources.inputs import Inputs
+from quarterbook.sources.inputs import Inputs, read_table
 
 # Legal-form words that say nothing about a company's activity.
 LEGAL_FORM_WORDS = ("LTDA", "EIRELI", "EPP", "CIA", "SA", "ME", "MEI", "S", "A")
 
 
+def name_words(name: Column) -> Column:
+    """The distinct folded words of a name in order, legal forms left out."""
+    words = F.split(fold(F.coalesce(name, F.lit(""))), r"[^A-Z0-9]+")
+    return F.array_sort(F.array_except(words, F.array(*[F.lit(w) for w in ("", *LEGAL_FORM_WORDS)])))
+
+
 def name_tokens(df: DataFrame, name_col: str = "empresa") -> DataFrame:
-    """Distinct folded tokens of each row's name (``_tok``), legal forms dropped."""
-    words = F.split(fold(F.coalesce(F.col(name_col), F.lit(""))), r"[^A-Z0-9]+")
-    return (df.withColumn("_tok", F.explode(F.array_distinct(words)))
-            .where((F.col("_tok") != "") & ~F.col("_tok").isin(*LEGAL_FORM_WORDS)))
+    """One row per word (``_tok``) of each row's name."""
+    return df.withColumn("_tok", F.explode(name_words(F.col(name_col))))
 
 
 def train(labelled: DataFrame, alpha: float = 1.0) -> dict[str, DataFrame]:
@@ -49,36 +53,33 @@ def train(labelled: DataFrame, alpha: float = 1.0) -> dict[str, DataFrame]:
 
 
 def predict(model: dict[str, DataFrame], targets: DataFrame) -> DataFrame:
-    """Best code per target (``cnpj``, ``empresa``) and its log score.
+    """The rows of ``targets`` (with an ``empresa``) and the best ``code`` and log ``score``.
 
-    The boost table holds at most one row per (token, code), so a target meets
-    at most its token count times the size of the classification, however
-    common its tokens are.
+    Each distinct set of name words is scored once, so equal names always get the
+    same code. The boost table holds at most one row per (token, code), so a set meets
+    at most its size times the size of the classification, however common its words are.
     """
-    names = targets.select("cnpj", "empresa").distinct()
-    toks = name_tokens(names)
-    counted = (names.join(toks.groupBy("cnpj", "empresa").agg(F.count(F.lit(1)).alias("m")),
-                          ["cnpj", "empresa"], "left").fillna(0, ["m"]))
+    named = targets.withColumn("_words", name_words(F.col("empresa")))
+    names = named.select("_words").distinct().withColumn("m", F.size("_words"))
     codes = model["codes"]
-    # Best score of a code sharing no token with a target of m tokens, for every
-    # m up to the longest name: it stands for all codes a target does not meet.
-    longest = counted.agg(F.max("m")).scalar()
+
+    def score(boost: Column) -> Column:
+        # Rounded, so that the order of summing can't decide between equal codes.
+        return F.round(F.col("log_prior") + F.col("m") * F.col("log_unseen") + boost, 10).alias("score")
+
+    # Best score of a code sharing no word with a name of m words, for every
+    # m up to the longest name: it stands for all codes a name does not meet.
+    longest = names.agg(F.max("m")).scalar()
     base_by_m = (codes.withColumn("m", F.explode(F.sequence(F.lit(0), F.coalesce(longest, F.lit(0)))))
-                 .withColumn("base", F.col("log_prior") + F.col("m") * F.col("log_unseen"))
-                 .groupBy("m").agg(F.max(F.struct("base", "code")).alias("b")))
-    # Names compare null-safely: a company without a name still gets the prior's code.
-    shared = (toks.join(model["boost"], "_tok")
-              .groupBy("cnpj", "empresa", "code").agg(F.sum("boost").alias("boost"))
+                 .groupBy("m").agg(F.max(F.struct(score(F.lit(0.0)), "code")).alias("b")))
+    shared = (names.withColumn("_tok", F.explode("_words")).join(model["boost"], "_tok")
+              .groupBy("_words", "m", "code").agg(F.sum("boost").alias("boost"))
               .join(codes, "code")
-              .join(counted, ["cnpj", "empresa"])
-              .withColumn("score", F.col("log_prior") + F.col("m") * F.col("log_unseen") + F.col("boost"))
-              .groupBy("cnpj", "empresa").agg(F.max(F.struct("score", "code")).alias("s")))
-    s_keys = shared.withColumnRenamed("cnpj", "_s_cnpj").withColumnRenamed("empresa", "_s_empresa")
-    out = counted.join(base_by_m, "m", "left").join(
-        s_keys, (F.col("cnpj") == F.col("_s_cnpj")) & F.col("empresa").eqNullSafe(F.col("_s_empresa")), "left")
-    best = F.when(F.col("s").isNotNull() & (F.col("s.score") >= F.col("b.base")), F.col("s")).otherwise(
-        F.struct(F.col("b.base").alias("score"), F.col("b.code").alias("code")))
-    return out.select("cnpj", "empresa", best["code"].alias("code"), best["score"].alias("score"))
+              .groupBy(F.col("_words").alias("_shared")).agg(F.max(F.struct(score(F.col("boost")), "code")).alias("s")))
+    best = F.greatest("s", "b")
+    scored = (names.join(base_by_m, "m", "left").join(shared, F.col("_words") == F.col("_shared"), "left")
+              .select(F.col("_words").alias("_scored"), best["code"].alias("code"), best["score"].alias("score")))
+    return named.join(scored, F.col("_words") == F.col("_scored"), "left").drop("_words", "_scored")
 
 
 def suggest_industry_codes(inputs: Inputs) -> DataFrame:
@@ -91,10 +92,7 @@ def suggest_industry_codes(inputs: Inputs) -> DataFrame:
                .select("cnpj", "empresa", "cnae_subclasse",
                        F.when(F.col("cnae_subclasse").isNull(), F.lit("missing")).otherwise(F.lit("unknown"))
                        .alias("reason")))
-    best = predict(train(labelled), targets).withColumnRenamed("cnpj", "_p_cnpj").withColumnRenamed(
-        "empresa", "_p_empresa")
-    same = (F.col("cnpj") == F.col("_p_cnpj")) & F.col("empresa").eqNullSafe(F.col("_p_empresa"))
-    return (targets.join(best, same, "left")
+    return (predict(train(labelled), targets)
             .join(known_codes, F.col("code") == F.col("_k"), "left")
             .select("cnpj", "empresa", "cnae_subclasse", "reason", F.col("code").alias("suggested_cnae"),
                     F.col("nome_subclasse").alias("suggested_nome"), "score"))
@@ -104,3 +102,23 @@ def industry_code_suggestion(spark: SparkSession, folder: str) -> DataFrame:
     """Query: a suggested industry code for every company whose code is missing
     or absent from the classification."""
     return suggest_industry_codes(Inputs.read(spark, folder))
+
+
+def held_out_suggestions(checked: DataFrame, industries: DataFrame) -> DataFrame:
+    """Suggestions for companies with checked codes that the model hasn't seen.
+
+    Rows whose code is in the classification count. Those with a ``registro`` divisible
+    by five are suggested a code from their name alone; the others teach.
+    """
+    known = industries.select(F.col("subclasse2").alias("cnae_subclasse"))
+    valid = checked.join(known, "cnae_subclasse", "left_semi")
+    held_out = F.col("registro") % 5 == 0
+    model = train(valid.where(~held_out).select(
+        F.col("registro").cast("string").alias("cnpj"), "empresa", F.col("cnae_subclasse").alias("code")))
+    return predict(model, valid.where(held_out)).select("registro", "cnae_subclasse", F.col("code").alias("suggested"))
+
+
+def industry_code_suggestion_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Query: checked and suggested industry code of each held-out company."""
+    return held_out_suggestions(read_table(spark, folder, "empresas_classificadas"),
+                                read_table(spark, folder, "cnae_ibge"))

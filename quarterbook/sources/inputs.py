@@ -76,6 +76,8 @@ FILINGS = _schema(
     ("data_pedido", TimestampNTZType()),
     ("data_registro", TimestampNTZType()),
 )
+# Companies whose industry code was checked by hand.
+CHECKED_COMPANIES = _schema(("registro", LongType()), ("empresa", StringType()), ("cnae_subclasse", StringType()))
 # Listings of the document library the extracts are fetched from.
 LISTINGS = _schema(
     ("file_id", StringType()),
@@ -98,6 +100,7 @@ SCHEMAS: dict[str, StructType] = {
     "cnae_ibge": INDUSTRIES,
     "pedidos_pi": FILINGS,
     "arquivos": LISTINGS,
+    "empresas_classificadas": CHECKED_COMPANIES,
 }
 
 REPORT_INPUTS = (

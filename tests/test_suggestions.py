@@ -91,7 +91,9 @@ def test_every_registry_company_gets_a_prediction(spark, sf01):
         codes, F.col("cnae_subclasse") == F.col("code")).select("cnpj", "empresa", "code")
     pred = suggestions.predict(suggestions.train(known), companies)
     assert pred.where(F.col("code").isNull()).count() == 0
-    assert pred.count() == companies.distinct().count()
+    # One row for each registry row, repeated ones included.
+    assert pred.select("cnpj", "empresa").exceptAll(companies).count() == 0
+    assert pred.count() == companies.count()
 
 
 def test_suggestion_query_covers_missing_and_unknown_codes(spark, odd):
@@ -99,3 +101,19 @@ def test_suggestion_query_covers_missing_and_unknown_codes(spark, odd):
     rows = out.collect()
     assert rows and all(r.suggested_cnae is not None for r in rows)
     assert {r.reason for r in rows} <= {"missing", "unknown"}
+
+
+def test_suggestions_for_unseen_companies_are_mostly_right(spark, sf01):
+    rows = suggestions.industry_code_suggestion_accuracy(spark, sf01).collect()
+    assert len(rows) > 500 and all(r.registro % 5 == 0 and r.suggested for r in rows)
+    assert sum(r.suggested == r.cnae_subclasse for r in rows) >= 0.7 * len(rows)
+
+
+def test_writing_of_a_name_changes_no_suggestion(spark):
+    """Made-up names."""
+    known = spark.createDataFrame([("A",), ("B",)], "subclasse2 string")
+    rows = [(1, "Café Açaí", "A"), (2, "Motor Forte", "B"), (3, "Motor", "B"), (5, "CAFE ACAI", "A"),
+            (10, "  cafe\u0301 ac\u0327ai\u0301 ", "B"), (15, None, "A"), (20, "Café", "not a code")]
+    checked = spark.createDataFrame(rows, "registro long, empresa string, cnae_subclasse string")
+    got = {r.registro: r.suggested for r in suggestions.held_out_suggestions(checked, known).collect()}
+    assert got == {5: "A", 10: "A", 15: "B"}
