@@ -152,7 +152,8 @@ def join_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: floa
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("copies", F.lit(1)).alias("copies"),
         F.when(F.col("doc_id") == F.col("class_id"), F.col("bands")).alias("bands")).checkpoint()
 
-    coded = members.where("bands is not null").select("class_id", "copies", F.posexplode("bands").alias("band", "code"))
+    # Rows that repeat an id stand for one member; ``copies`` has counted them.
+    coded = members.where("bands is not null").dropDuplicates(["class_id"]).select("class_id", "copies", F.posexplode("bands").alias("band", "code"))
     # Near copies often meet in many bands; groups with the same members are compared once, in the first band.
     met = coded.groupBy("code").agg(F.count("*").alias("n"), F.min("band").alias("band"), F.min("class_id").alias("least"),
                                     F.bit_xor(F.xxhash64("class_id")).alias("all_ids")).where("n > 1")

@@ -38,6 +38,24 @@ def test_near_copies_equal_all_pairs(odd_docs, odd_rows, monkeypatch):
     assert {i: (r.n_links, r.group_id, r.kept) for i, r in found.items()} == {i: (links[i], group[i], group[i] == i) for i in ids}
 
 
+def test_rows_given_twice_keep_all_links(spark):
+    # Made-up texts: the first of each family is near all others, which aren't near each other.
+    texts = []
+    for family in range(8):
+        words = [f"w{family}x{k}" for k in range(120)]
+        texts.append(" ".join(words))
+        for copy in range(5):
+            changed = {10 + copy * 20, 20 + copy * 20}
+            texts.append(" ".join("new" + w if k in changed else w for k, w in enumerate(words)))
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(116)} for t in texts]
+    pairs = [(a, b) for a in range(len(sets)) for b in range(a + 1, len(sets)) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    links, group = collections.Counter(i for p in pairs for i in p), components(pairs, range(len(sets)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = ngram_join.join_documents(docs.union(docs)).collect()
+    assert sorted((r.doc_id, r.n_links, r.group_id, r.kept) for r in found) == sorted(
+        2 * [(i, 2 * links[i] + 1, group[i], group[i] == i) for i in range(len(sets))])
+
+
 def test_one_of_each_group_stays_with_its_columns(odd_docs, no_docs):
     kept = ngram_join.keep_one_of_each(odd_docs)
     rows = kept.collect()
