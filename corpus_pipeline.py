@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.llm.bpe import encode_documents, tokenizer_spec
-from quarterbook.llm.language import keep_known_languages, learn_filters
+from quarterbook.llm.language import keep_known_languages, learn_filters, learn_levels
 from quarterbook.llm.line_quality import keep_good_documents, learn_line_model
 from quarterbook.llm.mixing import mix_documents
 from quarterbook.llm.ngram_join import keep_one_of_each
@@ -25,7 +25,8 @@ def drop_bad_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that aren't mainly in one of the corpus's own languages."""
-    return keep_known_languages(docs, learn_filters(docs))
+    filters = learn_filters(docs)
+    return keep_known_languages(docs, filters, learn_levels(docs, filters))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -31,6 +31,11 @@ HASHES = 2
 MIN_RATE = 1e-6
 MIN_SHARE = 0.3
 MIN_SCORE = 0.3
+# A text is in a language if the language's typical trigrams make up nearly as much of it
+# as of the texts learned from: the level that all but this share of their bytes reach,
+# less a margin for trigrams that weren't met in learning.
+BELOW_LEVEL = 0.001
+MARGIN = 0.8
 
 
 class LanguageFilters(NamedTuple):
@@ -123,16 +128,10 @@ def learn_filters(docs: DataFrame, positions: int = POSITIONS) -> LanguageFilter
     return LanguageFilters(languages, masks)
 
 
-def identify(block: Block, filters: LanguageFilters) -> tuple[np.ndarray, np.ndarray]:
-    """Per text the number of its language, -1 without a letter, and a score.
-
-    The score is the winner's part of all languages' corrected hits. Without any
-    hit the first language is named, with score 0.
-    """
+def corrected_hits(block: Block, filters: LanguageFilters) -> tuple[np.ndarray, np.ndarray]:
+    """Per language and text the trigrams typical of the language, less chance hits, and all trigrams of each text."""
     codes, bounds = trigrams(block)
     total = np.diff(bounds)
-    if not filters.languages:
-        return np.full(len(block), -1), np.zeros(len(block))
     places = _positions(codes, filters.masks.shape[1])
     hits = np.zeros((len(filters.languages), len(block)))
     for part, row in enumerate(filters.masks):
@@ -147,9 +146,22 @@ def identify(block: Block, filters: LanguageFilters) -> tuple[np.ndarray, np.nda
             np.cumsum((found >> bit) & one, out=counted[1:])
             raw = counted[bounds[1:]] - counted[bounds[:-1]]
             hits[number] = np.maximum(raw - chance * total, 0) / max(1 - chance, 1e-9)
-    best = hits.argmax(axis=0)
-    score = hits.max(axis=0) / np.maximum(hits.sum(axis=0), 1e-9)
-    return np.where(total > 0, best, -1), np.where(total > 0, np.minimum(score, 1.0), 0.0)
+    return hits, total
+
+
+def identify(block: Block, filters: LanguageFilters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per text the number of its language, -1 without a letter, a score, and the language's share.
+
+    The score is the winner's part of all languages' corrected hits; the share is the
+    part of all the text's trigrams that are typical of the winner. Without any hit
+    the first language is named, with score 0.
+    """
+    if not filters.languages:
+        return np.full(len(block), -1), np.zeros(len(block)), np.zeros(len(block))
+    hits, total = corrected_hits(block, filters)
+    best, most = hits.argmax(axis=0), hits.max(axis=0)
+    score = np.minimum(most / np.maximum(hits.sum(axis=0), 1e-9), 1.0)
+    return np.where(total > 0, best, -1), np.where(total > 0, score, 0.0), most / np.maximum(total, 1)
 
 
 def identify_documents(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -161,20 +173,47 @@ def identify_documents(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def score(block):
-        number, score = identify(block, shared.value)
+        number, score, _ = identify(block, shared.value)
         names = np.array([*shared.value.languages, UNKNOWN], object)
         return [pa.array(names[number], pa.string()), score]
 
     return add_text_columns(docs, score, "lang_pred string, score double")
 
 
-def keep_known_languages(docs: DataFrame, filters: LanguageFilters, min_score: float = MIN_SCORE) -> DataFrame:
-    """The documents written mainly in one of the learned languages, with all their columns."""
+def learn_levels(docs: DataFrame, filters: LanguageFilters) -> np.ndarray:
+    """For each language, the least share of typical trigrams that a text in it has.
+
+    Taken from the documents labelled with the language that are also recognised as
+    such; at most 101 sums for each language come to the driver.
+    """
+    levels = np.ones(len(filters.languages))
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
+    def measure(block):
+        number, _, share = identify(block, shared.value)
+        names = np.array([*shared.value.languages, UNKNOWN], object)
+        return [pa.array(names[number], pa.string()), (share * 100).astype(int), np.diff(block.offsets)]
+
+    found = add_text_columns(docs, measure, "found string, percent int, size long", keep=("lang",)).where("lang = found")
+    sums = found.groupBy("lang", "percent").agg(F.sum("size").alias("size")).toArrow().to_pandas().sort_values("percent")
+    for lang, part in sums.groupby("lang"):
+        reached = part["size"].cumsum() > BELOW_LEVEL * part["size"].sum()
+        levels[filters.languages.index(lang)] = MARGIN * part["percent"][reached].min() / 100
+    return levels
+
+
+def keep_known_languages(docs: DataFrame, filters: LanguageFilters, levels: np.ndarray, min_score: float = MIN_SCORE) -> DataFrame:
+    """The documents written mainly in one of the learned languages, with all their columns.
+
+    The language has to stand out among the learned ones, and its typical trigrams have
+    to reach its level: a text in another language is closest to one of them, too.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((filters, np.append(levels, np.inf)))
+
     def wanted(block):
-        number, score = identify(block, shared.value)
-        return (number >= 0) & (score >= min_score)
+        filters, levels = shared.value
+        number, score, share = identify(block, filters)
+        return (score >= min_score) & (share >= levels[number])
 
     return keep_texts(docs, wanted)
 

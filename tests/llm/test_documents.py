@@ -9,6 +9,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from quarterbook.llm import bpe, language, licenses, line_quality, neural_lm, toxicity
 from quarterbook.llm.text import read_corpus
 
@@ -76,6 +77,19 @@ def test_language_masks_hold_more_than_64_languages(spark):
     assert all(found[k].lang_pred == f"l{k:02}" for k in range(70))
 
 
+def test_texts_in_other_languages_are_dropped(spark, odd_docs):
+    others = [
+        "Sabahın erken saatlerinde köyün meydanında toplanan insanlar, uzaktan gelen yolcuları karşılamak için hazırlık yapıyordu.",
+        "Wczesnym rankiem na rynku zebrali się mieszkańcy wsi, żeby przywitać podróżnych przybywających z daleka.",
+        "Varhain aamulla kylän asukkaat kokoontuivat torille ottamaan vastaan kaukaa saapuvia matkalaisia.",
+        "La mattina presto gli abitanti del villaggio si riunirono nella piazza per accogliere i viaggiatori.",
+    ]
+    known = odd_docs.where("doc_id < 60").dropDuplicates(["doc_id"]).selectExpr("doc_id", "text", "if(doc_id < 50, lang, null) as lang")
+    docs = known.union(spark.createDataFrame([(900 + k, text, None) for k, text in enumerate(others)], known.schema))
+    kept = corpus_pipeline.drop_unknown_languages(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(60))
+
+
 def test_license_phrases_equal_a_plain_search(spark):
     texts = ["Released under the MIT License.", "mit\nlicense mit license, General Public License apache license x", None, "",
              "GNU Lesser General Public License v3", "permit license", "MIT é license", "Licensed under CC BY-NC 4.0.", "mit", "license"]
