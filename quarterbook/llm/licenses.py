@@ -2,6 +2,7 @@
 
 Every license has names and short forms written out below; sentence patterns such
 as "licensed under the ..." turn them into several hundred regular expressions.
+Passages of license texts have rules of their own, and identifiers are looked up.
 A keyword of each rule gates it: one pass of an Aho-Corasick automaton finds the
 keywords that a text holds, and only their rules run. Where findings overlap, the
 rule with higher priority wins and findings that lie inside it are dropped, so
@@ -80,6 +81,54 @@ SENTENCES = [
     (r"(?:under|see|per) (?:the )?(?:terms of )?(?:the )?(?:gnu )?(?:{name})", 2, 0.8),
     (r"(?:gnu )?(?:{name})", 1, 0.6),
 ]
+# Passages of the licenses' own texts and notices: label, keyword, priority, confidence and
+# pattern. A blank stands for white space and comment marks. A text that begins like
+# another license's has the higher priority, and its passage is the longer one.
+PASSAGES = [
+    ("mit", "hereby", 5, 0.9, r"permission is hereby granted, free of charge(?:, to any person obtaining a copy)?"),
+    ("mit", "restriction", 5, 0.9, r"to deal in the software without restriction"),
+    ("bsl", "hereby", 6, 0.95, r"permission is hereby granted, free of charge, to any person or organization obtaining a copy"),
+    ("ofl", "hereby", 6, 0.95, r"permission is hereby granted, free of charge, to any person obtaining a copy of the font software"),
+    ("ncsa", "hereby", 6, 0.95, r"permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files \(the .software.\), to deal with the software"),
+    ("isc", "hereby", 5, 0.9, r"permission to use, copy, modify, and(?:/or)? distribute this software for any purpose with or without fee is hereby granted(?!, provided)"),
+    ("isc", "hereby", 6, 0.95, r"permission to use, copy, modify, and(?:/or)? distribute this software for any purpose with or without fee is hereby granted, provided"),
+    ("0bsd", "hereby", 6, 0.95, r"permission to use, copy, modify, and(?:/or)? distribute this software for any purpose with or without fee is hereby granted\. the software is provided"),
+    ("postgresql", "agreement", 5, 0.9, r"permission to use, copy, modify, and distribute this software and its documentation for any purpose, without fee, and without a written agreement"),
+    ("bsd", "redistribution", 5, 0.9, r"redistribution and use in source and binary forms"),
+    ("bsd", "redistributions", 5, 0.8, r"redistributions (?:of source code|in binary form) must (?:retain|reproduce) the above copyright notice"),
+    ("apache", "compliance", 5, 0.9, r"you may not use this file except in compliance with the license"),
+    ("gpl", "redistribute", 5, 0.9, r"you can redistribute it and/or modify it under the terms of (?:version \d of )?the gnu general public license"),
+    ("lgpl", "redistribute", 5, 0.9, r"you can redistribute it and/or modify it under the terms of (?:version [\d.]+ of )?the gnu (?:lesser|library) general public license"),
+    ("agpl", "redistribute", 5, 0.9, r"you can redistribute it and/or modify it under the terms of (?:version \d of )?the gnu affero general public license"),
+    ("mpl", "mozilla", 5, 0.9, r"this source code form is subject to the terms of the mozilla public license"),
+    ("fdl", "documentation", 5, 0.9, r"permission is granted to copy, distribute and/or modify this document under the terms of the gnu free documentation license"),
+    ("zlib", "as-is", 5, 0.9, r"this software is provided 'as-is', without any express or implied warranty"),
+    ("unlicense", "unencumbered", 5, 0.95, r"this is free and unencumbered software released into the public domain"),
+    ("epl", "accompanying", 5, 0.9, r"the accompanying program is provided under the terms of this eclipse public license"),
+    ("cddl", "distribution", 5, 0.9, r"the contents of this file are subject to the terms of the common development and distribution license"),
+]
+# SPDX identifiers, and short names in use beside them. "-only", "-or-later" and "+" may follow.
+IDENTIFIERS = {
+    "0bsd": "0bsd", "afl": "afl-1.1 afl-1.2 afl-2.0 afl-2.1 afl-3.0", "agpl": "agpl-1.0 agpl-3.0 agpl agplv3",
+    "apache": "apache-1.0 apache-1.1 apache-2.0 apache", "artistic": "artistic-1.0 artistic-1.0-perl artistic-1.0-cl8 artistic-2.0",
+    "bsd": "bsd-1-clause bsd-2-clause bsd-2-clause-patent bsd-2-clause-views bsd-3-clause bsd-3-clause-clear bsd-3-clause-lbnl bsd-4-clause bsd-4-clause-uc bsd",
+    "bsl": "bsl-1.0", "busl": "busl-1.1", "cc-by": "cc-by-1.0 cc-by-2.0 cc-by-2.5 cc-by-3.0 cc-by-4.0",
+    "cc-by-nc": "cc-by-nc-1.0 cc-by-nc-2.0 cc-by-nc-2.5 cc-by-nc-3.0 cc-by-nc-4.0",
+    "cc-by-nc-nd": "cc-by-nc-nd-1.0 cc-by-nc-nd-2.0 cc-by-nc-nd-2.5 cc-by-nc-nd-3.0 cc-by-nc-nd-4.0",
+    "cc-by-nc-sa": "cc-by-nc-sa-1.0 cc-by-nc-sa-2.0 cc-by-nc-sa-2.5 cc-by-nc-sa-3.0 cc-by-nc-sa-4.0",
+    "cc-by-nd": "cc-by-nd-1.0 cc-by-nd-2.0 cc-by-nd-2.5 cc-by-nd-3.0 cc-by-nd-4.0",
+    "cc-by-sa": "cc-by-sa-1.0 cc-by-sa-2.0 cc-by-sa-2.5 cc-by-sa-3.0 cc-by-sa-4.0", "cc0": "cc0-1.0 cc0",
+    "cddl": "cddl-1.0 cddl-1.1 cddl", "cecill": "cecill-1.0 cecill-1.1 cecill-2.0 cecill-2.1 cecill-b cecill-c", "cpl": "cpl-1.0",
+    "ecl": "ecl-1.0 ecl-2.0", "epl": "epl-1.0 epl-2.0 epl", "eupl": "eupl-1.0 eupl-1.1 eupl-1.2 eupl", "fdl": "gfdl-1.1 gfdl-1.2 gfdl-1.3 gfdl",
+    "gpl": "gpl-1.0 gpl-2.0 gpl-3.0 gpl gplv2 gplv3", "isc": "isc", "lgpl": "lgpl-2.0 lgpl-2.1 lgpl-3.0 lgpl lgplv2 lgplv2.1 lgplv3",
+    "mit": "mit mit-0 x11", "mpl": "mpl-1.0 mpl-1.1 mpl-2.0 mpl", "ms-pl": "ms-pl", "ms-rl": "ms-rl", "mulan": "mulanpsl-1.0 mulanpsl-2.0",
+    "ncsa": "ncsa", "odbl": "odbl-1.0", "odc-by": "odc-by-1.0", "ofl": "ofl-1.0 ofl-1.1", "osl": "osl-1.0 osl-2.0 osl-2.1 osl-3.0",
+    "php": "php-3.0 php-3.01", "postgresql": "postgresql", "python": "psf-2.0 python-2.0", "sspl": "sspl-1.0", "unlicense": "unlicense",
+    "upl": "upl-1.0", "wtfpl": "wtfpl", "zlib": "zlib zlib-acknowledgement", "zpl": "zpl-1.1 zpl-2.0 zpl-2.1",
+}
+# What stands before identifiers, and what may join several of them.
+DECLARES = r"spdx-license-identifier:|\blicen[cs]e[\"']?\s*[:=]|\b(?:licen[cs]ed|released|distributed)\s+under\b(?:\s+the\b)?(?:\s+terms\s+of\b(?:\s+the\b)?)?"
+JOINS = r"[\s\"'()\[\],/]*(?:\b(?:and|or|with)\b[\s\"'()\[\]]*)*"
 # Phrases whose plain occurrence always counts.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
@@ -96,7 +145,7 @@ class Rule(NamedTuple):
 
 @lru_cache(maxsize=1)
 def signature_rules() -> tuple[tuple[Rule, ...], ahocorasick.Automaton, str]:
-    """All rules, the automaton from keyword to the rules it opens, and one pattern of all keywords.
+    """All rules, the automaton from keyword to the rules it opens, and one pattern of all that opens a search.
 
     A rule's keyword is the longest run of plain characters in its license name.
     """
@@ -109,11 +158,14 @@ def signature_rules() -> tuple[tuple[Rule, ...], ahocorasick.Automaton, str]:
                 pattern = sentence.replace("{name}", name).replace(" ?", r"\s*").replace("[- ]", r"[-\s]+").replace(" ", r"\s+")
                 by_keyword.setdefault(keyword, []).append(len(rules))
                 rules.append(Rule(label, re.compile(r"(?<!\w)" + pattern + r"(?!\w)"), priority, confidence))
+    for label, keyword, priority, confidence, passage in PASSAGES:
+        by_keyword.setdefault(keyword, []).append(len(rules))
+        rules.append(Rule(label, re.compile(r"(?<!\w)" + passage.replace(" ", r"[\s*#/;%!>|]+")), priority, confidence))
     automaton = ahocorasick.Automaton()
     for keyword, opened in by_keyword.items():
         automaton.add_word(keyword, opened)
     automaton.make_automaton()
-    return tuple(rules), automaton, "|".join(re.escape(k) for k in sorted(by_keyword))
+    return tuple(rules), automaton, "|".join([*(re.escape(k) for k in sorted(by_keyword)), DECLARES])
 
 
 class Finding(NamedTuple):
@@ -124,13 +176,35 @@ class Finding(NamedTuple):
     confidence: float
 
 
+@lru_cache(maxsize=1)
+def _declarations() -> tuple[re.Pattern, re.Pattern, re.Pattern, dict[str, str]]:
+    labels = {name: label for label, names in IDENTIFIERS.items() for name in names.split()}
+    return re.compile(DECLARES), re.compile(JOINS), re.compile(r"[a-z0-9](?:[a-z0-9.+-]*[a-z0-9+])?"), labels
+
+
+def declared_licenses(text: str) -> list[Finding]:
+    """Licenses given by identifier, as in "SPDX-License-Identifier: MIT OR Apache-2.0", in lower-case text."""
+    declares, joins, word, labels = _declarations()
+    found = []
+    for start in declares.finditer(text):
+        at = start.end()
+        while name := word.match(text, joins.match(text, at).end()):
+            at = name.end()
+            label = labels.get(re.sub(r"(?:-only|-or-later|\+)$", "", name[0]))
+            if label:
+                found.append(Finding(name.start(), at, label, 4, 1.0 if start[0].startswith("spdx") else 0.9))
+            elif "exception" not in name[0]:
+                break
+    return found
+
+
 def find_licenses(text: str) -> list[Finding]:
     """The findings in ``text`` that no better one contains, in text order."""
     rules, automaton, _ = signature_rules()
     text = text.lower()
     opened = {k for _, found in automaton.iter(text) for k in found}
     found = [Finding(m.start(), m.end(), rules[k].label, rules[k].priority, rules[k].confidence)
-             for k in sorted(opened) for m in rules[k].pattern.finditer(text)]
+             for k in sorted(opened) for m in rules[k].pattern.finditer(text)] + declared_licenses(text)
     # Longer and more important first; ties go to the first label.
     found.sort(key=lambda f: (-f.priority, f.start - f.end, f.start, f.label))
     kept: list[Finding] = []

@@ -110,6 +110,20 @@ def test_license_phrases_equal_a_plain_search(spark):
     assert found[4].labels == "gpl,lgpl" and found[7].labels == "cc-by-nc"
 
 
+def test_license_texts_and_identifiers_are_found(spark):
+    texts = {
+        "Permission is hereby granted, free of charge, to any person\n * obtaining a copy of this software": "mit",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy": "bsl",
+        "Redistribution and use in source and binary forms, with or without modification": "bsd",
+        "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: ISC": "isc", "SPDX-License-Identifier: GPL-2.0-only": "gpl",
+        "SPDX-License-Identifier: LGPL-2.1": "lgpl", "SPDX-License-Identifier: (MIT OR Apache-2.0)": "apache,mit",
+        "Licensed under MIT.": "mit", '"license": "BSD-3-Clause"': "bsd", "License: free for all, permit needed": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(licenses.scan_licenses(docs))
+    assert {text: found[k].labels for k, text in enumerate(texts)} == texts
+
+
 def test_contained_findings_are_dropped():
     labels = [f.label for f in licenses.find_licenses("under the GNU Lesser General Public License, or the GNU General Public License")]
     assert labels == ["lgpl", "gpl"]
