@@ -156,10 +156,13 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def of_kinds(spans: Column, *kinds: str) -> Column:
+    return F.filter(spans, lambda s: s["kind"].isin(*kinds))
+
+
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Query: the personal data in every document, as counts, places and a digest."""
-    found = find_personal_data(read_corpus(spark, folder))
-    main = [rule.kind for rule in RULES]
+    found, main, spans = find_personal_data(read_corpus(spark, folder)), [rule.kind for rule in RULES], F.col("spans")
     return found.select(
-        "doc_id", *[F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in main],
-        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(main))), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+        "doc_id", *[F.size(of_kinds(spans, kind)).cast("long").alias(f"n_{kind}") for kind in main],
+        F.sha2(listed(of_kinds(spans, *main)), 256).alias("base_sha256"), listed(spans).alias("spans"))
