@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.llm.text import (
-    Block, add_text_columns, byte_table, read_corpus, span_codes, spans_sum, text_of_rows, word_spans,
+    FOLDED_WORDS, Block, add_text_columns, read_corpus, span_codes, spans_sum, text_of_rows, word_spans,
 )
 
 # Label: names by which texts call the license. Names are regular expressions
@@ -132,10 +132,6 @@ JOINS = r"[\s\"'()\[\],/]*(?:\b(?:and|or|with)\b[\s\"'()\[\]]*)*"
 # Phrases whose plain occurrence always counts.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-WORDS = byte_table(words=bytes(range(48, 58)) + bytes(range(65, 91)) + bytes(range(97, 123)) + bytes(range(128, 256)),
-                   fold_case=True)
-
-
 class Rule(NamedTuple):
     label: str
     pattern: re.Pattern
@@ -216,15 +212,15 @@ def find_licenses(text: str) -> list[Finding]:
 
 def scan(block: Block) -> list:
     """Per text: words, phrase places with first and last word, labels and the best confidence."""
-    starts, ends, bounds = word_spans(block, WORDS)
-    codes = span_codes(block.data, WORDS, starts, ends)
+    starts, ends, bounds = word_spans(block, FOLDED_WORDS)
+    codes = span_codes(block.data, FOLDED_WORDS, starts, ends)
     texts = text_of_rows(bounds)
     hit = np.zeros(len(codes), bool)
     labels = [set() for _ in range(len(block))]
     for phrase, label in PHRASES.items():
         spelled = np.frombuffer(phrase.encode(), np.uint8)
-        words = word_spans(Block(spelled, np.array([0, len(spelled)]), np.zeros(1, bool)), WORDS)[:2]
-        wanted = span_codes(spelled, WORDS, *words)
+        words = word_spans(Block(spelled, np.array([0, len(spelled)]), np.zeros(1, bool)), FOLDED_WORDS)[:2]
+        wanted = span_codes(spelled, FOLDED_WORDS, *words)
         at = np.flatnonzero(codes[: max(0, len(codes) - len(wanted) + 1)] == wanted[0])
         for k in range(1, len(wanted)):
             at = at[codes[at + k] == wanted[k]]

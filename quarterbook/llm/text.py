@@ -88,6 +88,8 @@ def byte_table(words: bytes | None = None, separators: bytes = b"", fold_case: b
 
 # Words separated by blanks and ASCII control white space, as written.
 PLAIN_WORDS = byte_table(separators=b" \t\n\x0b\x0c\r")
+# Runs of letters and digits, and of all characters beyond ASCII; A-Z count as a-z.
+FOLDED_WORDS = byte_table(words=bytes([*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]), fold_case=True)
 
 
 def word_spans(block: Block, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
