@@ -27,7 +27,9 @@ from quarterbook.llm.text import Block, add_text_columns, read_corpus
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Unsplit pieces beyond this many characters are encoded as trees of such leaves.
 LEAF = 2048
+# Pieces that are remembered, and the characters that they and their tokens may have together.
 REMEMBERED = 250_000
+REMEMBERED_CHARACTERS = 10_000_000
 ROWS_AT_ONCE = 500
 # Lower-case words as most are: letters, then maybe punctuation (no apostrophe). The two
 # parts are encoded apart.
@@ -64,6 +66,7 @@ class PieceEncoder:
         self.tokens: dict[str, str] = {}
         self.part_ids: dict[str, str] = {}
         self.part_tokens: dict[str, str] = {}
+        self.characters = 0
         self.plain = bool(self.suffix) and all(encode(a + b) == encode(a.lower()) + encode(b) for a, b in (("The", ",.."), ("É", "#")))
 
     def _join(self, left: list[str], right: list[str], ends: bool) -> list[str]:
@@ -113,8 +116,8 @@ class PieceEncoder:
                 self.part_ids[part], self.part_tokens[part] = " ".join(ids[at:end]), " ".join(tokens[at:end])
                 at = end
 
-    def _learn(self, words: set[str]) -> None:
-        """Encodes pieces not met before."""
+    def _learn(self, words: set[str]) -> list[str]:
+        """Encodes pieces not met before; returns those too long to be remembered."""
         plain, letters, marks, short, long = [], [], [], [], []
         for word in words:
             if word not in self.ids:
@@ -135,14 +138,19 @@ class PieceEncoder:
             tokens = self._long(word)
             self.ids[word] = " ".join(str(self.whole.token_to_id(t)) for t in tokens)
             self.tokens[word] = " ".join(tokens)
+        self.characters += sum(len(word) + len(self.ids[word]) + len(self.tokens[word]) for word in plain + short)
+        return long
 
     def encode(self, texts: list[str]) -> list[tuple[str, str]]:
         """For each text its ids and the decoded text, the ids joined by blanks."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        self._learn(set().union(*split))
+        long = self._learn(set().union(*split))
         out = [(" ".join(filter(None, map(self.ids.__getitem__, words))),
                 " ".join(filter(None, map(self.tokens.__getitem__, words)))) for words in split]
-        if len(self.ids) > REMEMBERED:
+        for word in long:
+            del self.ids[word], self.tokens[word]
+        if len(self.ids) > REMEMBERED or self.characters > REMEMBERED_CHARACTERS:
+            self.characters = 0
             for known in (self.ids, self.tokens, self.part_ids, self.part_tokens):
                 known.clear()
         return out

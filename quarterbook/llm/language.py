@@ -30,7 +30,6 @@ HASHES = 2
 # at least this share as often as in the language that uses it most.
 MIN_RATE = 1e-6
 MIN_SHARE = 0.3
-MIN_SCORE = 0.3
 # A text is in a language if the language's typical trigrams make up nearly as much of it
 # as of the texts learned from: the level that all but this share of their bytes reach,
 # less a margin for trigrams that weren't met in learning.
@@ -202,18 +201,20 @@ def learn_levels(docs: DataFrame, filters: LanguageFilters) -> np.ndarray:
     return levels
 
 
-def keep_known_languages(docs: DataFrame, filters: LanguageFilters, levels: np.ndarray, min_score: float = MIN_SCORE) -> DataFrame:
+def keep_known_languages(docs: DataFrame, filters: LanguageFilters, levels: np.ndarray) -> DataFrame:
     """The documents written mainly in one of the learned languages, with all their columns.
 
-    The language has to stand out among the learned ones, and its typical trigrams have
-    to reach its level: a text in another language is closest to one of them, too.
+    The typical trigrams of the closest language have to reach that language's level: a text
+    in a language that wasn't learned is closest to one of them, too. How far the language
+    stands out among the others doesn't count, since related languages share many words.
+    Null texts and texts without a letter go; rows that repeat stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast((filters, np.append(levels, np.inf)))
 
     def wanted(block):
         filters, levels = shared.value
-        number, score, share = identify(block, filters)
-        return (score >= min_score) & (share >= levels[number])
+        number, _, share = identify(block, filters)
+        return share >= levels[number]
 
     return keep_texts(docs, wanted)
 

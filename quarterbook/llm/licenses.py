@@ -12,6 +12,7 @@ rule with higher priority wins and findings that lie inside it are dropped, so
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -201,12 +202,25 @@ def find_licenses(text: str) -> list[Finding]:
     opened = {k for _, found in automaton.iter(text) for k in found}
     found = [Finding(m.start(), m.end(), rules[k].label, rules[k].priority, rules[k].confidence)
              for k in sorted(opened) for m in rules[k].pattern.finditer(text)] + declared_licenses(text)
+    return not_contained(found)
+
+
+def not_contained(found: list[Finding]) -> list[Finding]:
+    """The findings that none of a higher priority, or longer of the same, contains; in text order.
+
+    Of the spans kept so far, only those that no other contains are looked at. Sorted by
+    start they are also sorted by end, so one of them decides.
+    """
     # Longer and more important first; ties go to the first label.
-    found.sort(key=lambda f: (-f.priority, f.start - f.end, f.start, f.label))
-    kept: list[Finding] = []
+    found = sorted(found, key=lambda f: (-f.priority, f.start - f.end, f.start, f.label))
+    kept, starts, ends = [], [], []
     for f in found:
-        if not any(k.start <= f.start and f.end <= k.end for k in kept):
-            kept.append(f)
+        at = bisect_right(starts, f.start)
+        if at and ends[at - 1] >= f.end:
+            continue
+        kept.append(f)
+        first, last = bisect_left(starts, f.start), bisect_right(ends, f.end)
+        starts[first:max(first, last)], ends[first:max(first, last)] = [f.start], [f.end]
     return sorted(kept)
 
 

@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from quarterbook.llm.linking import FOUND, add_up_links, deal_tiles, local_links
 from quarterbook.llm.text import (
@@ -28,6 +27,7 @@ RECALL = 0.999
 MAX_HASHES = 96
 # Documents of one band hash that meet in one task: at most two tiles.
 TILE = 256
+ROW_KEY = "_key_of_id_and_text"
 
 
 def choose_bands(similarity: float = SIMILARITY, recall: float = RECALL, hashes: int = MAX_HASHES) -> tuple[int, int]:
@@ -167,13 +167,18 @@ def join_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: floa
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     """One document of each group of near copies, with all its columns.
 
-    Of rows that repeat a document's id, one stays; rows without an id all stay.
+    Rows are compared and dropped by a key made of id and text, so neither null nor
+    repeated ids lose a text. Rows that repeat both are one document. Null texts and
+    texts without words are near copies of nothing.
     """
-    dropped = join_documents(docs, **options).where("not kept").select("doc_id").distinct()
-    left = docs.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
-    number = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    numbered = left.withColumn("_number", F.when(F.col("doc_id").isNull(), 1).otherwise(number))
-    return numbered.where("_number = 1").drop("_number")
+    keyed = docs.withColumn(ROW_KEY, F.xxhash64("doc_id", "text"))
+    found = join_documents(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text"), **options)
+    # Only the keys that rows share, or that go, are joined to the texts.
+    marked = found.groupBy(F.col("doc_id").alias(ROW_KEY)).agg(F.count("*").alias("n"), F.first("kept").alias("kept"))
+    marked = marked.where("n > 1 or not kept").checkpoint()
+    single = keyed.join(marked, ROW_KEY, "left_anti")
+    shared = keyed.join(marked.where("kept").select(ROW_KEY), ROW_KEY, "left_semi").dropDuplicates([ROW_KEY])
+    return single.select(keyed.columns).union(shared.select(keyed.columns)).drop(ROW_KEY)
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,6 +90,19 @@ def test_texts_in_other_languages_are_dropped(spark, odd_docs):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(60))
 
 
+def test_related_languages_keep_their_documents(spark):
+    # Made-up languages that have most of their running words in common.
+    import random
+
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(3, 7)))
+    common, own = [word() for _ in range(300)], [[word() for _ in range(200)] for _ in range(30)]
+    rows = [(k, " ".join(draw.choice(common if draw.random() < 0.7 else own[k % 30]) for _ in range(150)), f"l{k % 30:02}") for k in range(300)]
+    foreign = [(900, "Вчера вечером мы долго гуляли по берегу реки и говорили о прошлом лете.", None)]
+    docs = spark.createDataFrame(rows + foreign, "doc_id long, text string, lang string").repartition(4)
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_unknown_languages(spark, docs, "").collect()) == list(range(300))
+
+
 def test_license_phrases_equal_a_plain_search(spark):
     texts = ["Released under the MIT License.", "mit\nlicense mit license, General Public License apache license x", None, "",
              "GNU Lesser General Public License v3", "permit license", "MIT é license", "Licensed under CC BY-NC 4.0.", "mit", "license"]
@@ -130,6 +143,28 @@ def test_contained_findings_are_dropped():
     assert len(licenses.signature_rules()[0]) > 300
 
 
+def test_containment_equals_comparing_all_pairs():
+    import random
+
+    draw = random.Random(6)
+    for _ in range(300):
+        found = [licenses.Finding(a, a + draw.randint(1, 12), draw.choice("ab"), draw.randint(1, 3), 0.5) for a in draw.choices(range(20), k=12)]
+        kept = []
+        for f in sorted(found, key=lambda f: (-f.priority, f.start - f.end, f.start, f.label)):
+            if not any(k.start <= f.start and f.end <= k.end for k in kept):
+                kept.append(f)
+        assert licenses.not_contained(found) == sorted(kept)
+
+
+def test_long_texts_full_of_licenses_take_seconds(spark):
+    import time
+
+    begin = time.time()
+    docs = spark.createDataFrame([(1, "mit license ok " * 400_000)], "doc_id long, text string")
+    assert by_id(licenses.scan_licenses(docs))[1].n_base == 400_000
+    assert time.time() - begin < 60
+
+
 def test_toxic_texts_score_high(spark):
     # Made-up labels: some prose with an invented slur or an insult is toxic.
     from tests.llm.conftest import sentence
@@ -177,6 +212,13 @@ def test_encoding_equals_the_library(odd_docs, odd_rows):
         assert found[doc_id].decoded_sha256 == sha(plain.decode(ids, skip_special_tokens=False))
 
 
+def test_long_pieces_are_not_remembered():
+    coder = bpe.PieceEncoder(bpe.tokenizer_spec())
+    for k in range(30):
+        coder.encode([f"{k}x" * 5000 + " short words", f"piece{k}" * 100])
+    assert max(map(len, coder.ids)) <= bpe.LEAF and coder.characters == sum(len(w) + len(coder.ids[w]) + len(coder.tokens[w]) for w in coder.ids)
+
+
 def test_trees_of_long_pieces_are_exact():
     import random
 

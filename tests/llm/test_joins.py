@@ -61,10 +61,19 @@ def test_one_of_each_group_stays_with_its_columns(odd_docs, no_docs):
     rows = kept.collect()
     assert kept.columns == odd_docs.columns and len(rows) == len({r.doc_id for r in rows})
     ids = {r.doc_id for r in rows}
-    assert ids & set(range(100, 106)) == set() and ids & {7, *range(200, 206)} == {7} and {300, 301, 305} <= ids
+    # One of the exact copies of 5, and one of the near copies of 7.
+    assert len(ids & {5, *range(100, 106)}) == 1 == len(ids & {7, *range(200, 206)}) and {300, 301, 305} <= ids
     assert ngram_join.keep_one_of_each(no_docs).count() == 0
 
 
+def test_shared_and_missing_ids_lose_no_text(spark):
+    # Made-up texts of 40 words; the first is there three times, twice under an id that another text has too.
+    texts = [" ".join(f"w{k}x{j}" for j in range(40)) for k in range(6)]
+    rows = [(1, texts[0]), (2, texts[0]), (2, texts[1]), (None, texts[2]), (None, texts[3]), (None, texts[0]), (3, texts[4]), (3, texts[4]), (3, texts[5])]
+    kept = ngram_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
+
+
 def test_bands_reach_the_recall():
     for similarity, recall in ((0.8, 0.999), (0.5, 0.9), (0.9, 0.99)):
         bands, rows = ngram_join.choose_bands(similarity, recall)
