@@ -14,9 +14,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.period import Period
+from quarterbook.operators.conform import ascii_columns
+from quarterbook.period import Period, resolve_period
 from quarterbook.plans.quarterly import COMPANY_TABLE, PROJECT_TABLE, UNIT_TABLE
-from quarterbook.period import resolve_period
 from quarterbook.plans.reports import (
     PeriodFrames,
     build_company_report,
@@ -25,21 +25,37 @@ from quarterbook.plans.reports import (
 )
 from quarterbook.plans.series import SERIES_COLUMNS, indicators_as_series
 from quarterbook.session import run_concurrently, run_dir, shared_dir
-from quarterbook.sinks.catalog import clear_table, ensure_database, load_table, table_rows
+from quarterbook.sinks.catalog import clear_table, ensure_database, load_table, point_table, table_rows
 from quarterbook.sinks import tables
 from quarterbook.sinks.tables import (
     PERIOD_COLUMN,
     RUN_COLUMN,
+    MissingRunError,
+    complete_runs,
+    in_key_order,
     list_runs,
     read_published,
+    restore_run,
+    run_folder,
     run_timestamp,
 )
+from quarterbook.sources.extracts import store_workbooks
+from quarterbook.sources.inputs import Inputs
+
+
+# Published table of each report, and the keys that its rows are ordered by.
+REPORT_TABLES = {"project": PROJECT_TABLE, "unit": UNIT_TABLE, "company": COMPANY_TABLE}
+ORDER_KEYS = {
+    "project": ("embrapii_01_cod_projeto",), "unit": ("ind_embrapii_01_nome_ict",),
+    "company": ("embrapii_emp_06_cod_proj", "embrapii_emp_01_cnpj_empresa"),
+}
+MIN_FILES = 8
+ROWS_PER_FILE = 2_000_000
 
 
 def period_tables(period: Period) -> dict[str, str]:
     """Published table names of a period, by report."""
-    return {name: f"{period.dt_ref}_{table}" for name, table in
-            (("project", PROJECT_TABLE), ("unit", UNIT_TABLE), ("company", COMPANY_TABLE))}
+    return {key: f"{period.dt_ref}_{table}" for key, table in REPORT_TABLES.items()}
 
 
 def build_period(spark: SparkSession, frames: PeriodFrames, work: str) -> dict[str, DataFrame]:
@@ -55,45 +71,125 @@ def build_period(spark: SparkSession, frames: PeriodFrames, work: str) -> dict[s
     }
 
 
-def run_period(spark: SparkSession, folder: str, period: Period | str | None, root: str,
-               database: str | None = None, catalog_dir: str | None = None) -> DataFrame:
-    """Builds and publishes a period's three reports under ``root``.
+def publish_reports(spark: SparkSession, frames: PeriodFrames, root: str, database: str | None = None,
+                    run: str | None = None) -> dict[str, DataFrame]:
+    """Builds a period's three reports and publishes them under ``root``, in key order.
 
-    Each report becomes its period's current run in ``root/published/<table>``
-    and, with a ``database``, is loaded into a catalog table named after the period's file
-    stem. Returns one row per published table with its row and column counts.
+    Each report becomes its period's current run in ``root/published/<table>``. With a
+    ``database``, the catalog table named after the period's file stem shows that run; its
+    data isn't copied. Returns the published reports, read back.
     """
-    p = resolve_period(period)
-    frames = PeriodFrames.read(spark, folder, p)
-    run = run_timestamp()
+    p, run = frames.period, run or run_timestamp()
     reports = build_period(spark, frames, f"{root}/work/{run}")
     names = period_tables(p)
+    # As many files as the stored report has, but enough to tell key ranges apart.
+    files = max(MIN_FILES, -(-reports["project"].count() // ROWS_PER_FILE))
 
     def publish(key: str) -> DataFrame:
-        df = reports[key]
-        stem = names[key].split("_", 1)[1]
-        table_root = f"{root}/published/{stem}"
-        tables.publish_period(df, table_root, p.dt_ref, run=run)
-        published = read_published(spark, table_root, df.schema, p.dt_ref)
+        df = ascii_columns(reports[key])
+        table_root = published_table(root, key)
+        tables.publish_period(in_key_order(df, files, *ORDER_KEYS[key]), table_root, p.dt_ref, run=run)
         if database is not None:
-            load_table(published, database, names[key], "overwrite", catalog_dir or f"{root}/catalog")
-        return published.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(names[key]).alias("table_name"), F.lit(p.dt_ref).alias("dt_ref"), "rows",
-            F.lit(len(df.columns)).alias("columns"))
+            point_table(spark, database, names[key], df.schema, run_folder(table_root, p.dt_ref, run))
+        return read_published(spark, table_root, df.schema, p.dt_ref)
 
     # The three reports are independent: their writes run as concurrent jobs.
-    results = run_concurrently(publish, list(reports))
-    return reduce(DataFrame.unionByName, results)
+    return dict(zip(reports, run_concurrently(publish, list(reports))))
+
+
+def published_table(root: str, key: str) -> str:
+    return f"{root}/published/{REPORT_TABLES[key]}"
+
+
+def run_period(spark: SparkSession, folder: str, period: Period | str | None, root: str,
+               database: str | None = None) -> DataFrame:
+    """Publishes the reports of ``folder``'s extracts as :func:`publish_reports` does.
+
+    Returns one row per published table with its row and column counts.
+    """
+    p = resolve_period(period)
+    published = publish_reports(spark, PeriodFrames.read(spark, folder, p), root, database)
+    names = period_tables(p)
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(names[key]).alias("table_name"), F.lit(p.dt_ref).alias("dt_ref"), "rows",
+            F.lit(len(df.columns)).alias("columns")) for key, df in published.items()])
+
+
+def report_database(spark: SparkSession) -> str:
+    """The database whose tables show the current reports."""
+    ensure_database(spark, "quarterly_reports", f"{shared_dir(spark)}/catalog/quarterly_reports")
+    return "quarterly_reports"
 
 
 def period_run(spark: SparkSession, folder: str, period: Period | str | None = None) -> DataFrame:
     """Query: builds and publishes the period's three reports under the shared
-    folder, loads them into catalog tables, and returns what was published."""
-    root = shared_dir(spark)
-    database = "quarterly_reports"
-    location = f"{root}/catalog/{database}"
-    ensure_database(spark, database, location)
-    return run_period(spark, folder, period, root, database, location)
+    folder, shows them as catalog tables, and returns what was published."""
+    return run_period(spark, folder, period, shared_dir(spark), report_database(spark))
+
+
+def reports_from_workbooks(spark: SparkSession, location: str, root: str, period: Period | str | None = None,
+                           database: str | None = None) -> dict[str, DataFrame]:
+    """The period's three reports, built from the inputs' workbooks in ``location`` and published under ``root``.
+
+    The workbooks are taken in first, each once. If one of them or a declared column is
+    missing, nothing is published.
+    """
+    run = run_timestamp()
+    extracts = f"{root}/work/{run}/extracts"
+    store_workbooks(spark, location, extracts)
+    return publish_reports(spark, PeriodFrames.read(spark, extracts, period), root, database, run)
+
+
+def key_ordered_report(spark: SparkSession, folder: str, period: Period | str | None = None) -> DataFrame:
+    """Query: the files of the project report as published in key order, with the range
+    of project codes and the rows of each."""
+    published = publish_reports(spark, PeriodFrames.read(spark, folder, period), run_dir(spark, "key_order"))
+    code = F.col("embrapii_01_cod_projeto")
+    return published["project"].groupBy(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name")).agg(
+        F.min(code).alias("first_project"), F.max(code).alias("last_project"), F.count(F.lit(1)).alias("rows"))
+
+
+VALUE_COLUMNS = {"project": "embrapii_15_val_total", "unit": "ind_embrapii_05_valor_proj_acum", "company": "embrapii_emp_20_val_total"}
+
+
+def restore_reports(spark: SparkSession, root: str, dt_ref: str, run: str, database: str | None = None) -> None:
+    """Brings a period's three reports back as ``run`` published them, from the history alone.
+
+    A run that the history lacks for any of the three raises, and nothing changes. Each
+    report and its catalog table switch as a whole.
+    """
+    tables_of = {key: published_table(root, key) for key in REPORT_TABLES}
+    for table_root in tables_of.values():
+        if (dt_ref, run) not in [found[:2] for found in complete_runs(spark, table_root)]:
+            raise MissingRunError(f"{table_root} holds no complete run {run} of {dt_ref}")
+
+    def restore(key: str) -> None:
+        current = run_folder(tables_of[key], dt_ref, restore_run(spark, tables_of[key], dt_ref, run))
+        if database is not None:
+            point_table(spark, database, f"{dt_ref}_{REPORT_TABLES[key]}", spark.read.parquet(current).schema, current)
+
+    run_concurrently(restore, list(tables_of))
+
+
+def restore_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Query: the reports of 202409 published with the right dates, then over them with the dates
+    of the quarter before, and brought back; returns each table's rows before and after, and its value."""
+    root = run_dir(spark, "restore")
+    right, before = Period.of("202409"), Period.of("202406")
+    database = f"restored_{root.rsplit('/', 1)[1][:12]}"
+    ensure_database(spark, database, f"{root}/catalog")
+    inputs, names, first = Inputs.read(spark, folder), period_tables(right), run_timestamp()
+    publish_reports(spark, PeriodFrames(inputs, right), root, database, first)
+    wrong = Period(right.dt_ref, before.start, before.end, right.generated)
+    publish_reports(spark, PeriodFrames(inputs, wrong), root, database)
+    rows_wrong = {key: table_rows(spark, database, name).count() for key, name in names.items()}
+    restore_reports(spark, root, right.dt_ref, first, database)
+    return reduce(DataFrame.unionByName, [
+        table_rows(spark, database, name).agg(
+            F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(VALUE_COLUMNS[key]), F.lit(0)).cast("decimal(38,2)").alias("value"))
+        .select(F.lit(name).alias("table_name"), F.lit(rows_wrong[key]).cast("long").alias("rows_wrong"), "rows", "value")
+        for key, name in names.items()])
 
 
 def publish_period(spark: SparkSession, folder: str) -> DataFrame:

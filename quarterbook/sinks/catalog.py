@@ -8,6 +8,7 @@ implementation. Column names lose their non-ASCII characters on the way in.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from quarterbook.operators.conform import ascii_columns
 
@@ -31,6 +32,22 @@ def load_table(df: DataFrame, database: str, table: str, mode: str, location: st
      .saveAsTable(f"`{database}`.`{table}`"))
 
 
+def point_table(spark: SparkSession, database: str, table: str, schema: StructType, folder: str) -> None:
+    """Makes ``database.table`` show the Parquet files in ``folder``, which stay where they are.
+
+    An existing table changes its location in one step, so readers find either the old
+    content or the new one, whole. A table with other columns is defined anew.
+    """
+    name = f"`{database}`.`{table}`"
+    if spark.catalog.tableExists(name) and spark.table(name).columns != schema.names:
+        spark.sql(f"DROP TABLE {name}")
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=folder, source="parquet", schema=schema)
+
+
 def table_rows(spark: SparkSession, database: str, table: str) -> DataFrame:
     return spark.table(f"`{database}`.`{table}`")
 

@@ -33,7 +33,21 @@ def publish_period(df: DataFrame, root: str, dt_ref: str, order_by: tuple[str, .
     """
     if order_by:
         df = df.sortWithinPartitions(*order_by)
-    df.write.parquet(f"{root}/{PERIOD_COLUMN}={dt_ref}/{RUN_COLUMN}={run or run_timestamp()}")
+    df.write.parquet(run_folder(root, dt_ref, run or run_timestamp()))
+
+
+def in_key_order(df: DataFrame, files: int, *keys: str) -> DataFrame:
+    """``df`` dealt into ``files`` parts that follow one another by the first key, each sorted by all keys.
+
+    Written like this, a table's files don't overlap in their keys, and each file's
+    statistics lead a search for one key to one file. ``df`` is read twice, since the
+    limits between the parts come from a sample; store it first if it is costly.
+    """
+    return df.repartitionByRange(files, keys[0]).sortWithinPartitions(*keys)
+
+
+def run_folder(root: str, dt_ref: str, run: str) -> str:
+    return f"{root}/{PERIOD_COLUMN}={dt_ref}/{RUN_COLUMN}={run}"
 
 
 def complete_runs(spark: SparkSession, root: str) -> list[tuple[str, str, str]]:
@@ -62,5 +76,25 @@ def list_runs(spark: SparkSession, root: str) -> DataFrame:
 
 def read_run(spark: SparkSession, root: str, schema: StructType, dt_ref: str, run: str) -> DataFrame:
     """One earlier run of a period as it was published."""
-    return spark.read.schema(schema).parquet(f"{root}/{PERIOD_COLUMN}={dt_ref}/{RUN_COLUMN}={run}").withColumn(
+    return spark.read.schema(schema).parquet(run_folder(root, dt_ref, run)).withColumn(
         RUN_COLUMN, F.lit(run))
+
+
+class MissingRunError(LookupError):
+    """The history doesn't hold the run that was asked for."""
+
+
+def restore_run(spark: SparkSession, root: str, dt_ref: str, run: str) -> str:
+    """Makes an earlier complete run the period's current one; returns the current run's label.
+
+    The run is published again under a new label that ends with its own, so a stop
+    leaves what was current before, and restoring it once more changes nothing.
+    """
+    runs = [label for period, label, _ in complete_runs(spark, root) if period == dt_ref]
+    if run not in runs:
+        raise MissingRunError(f"{root} holds no complete run {run} of {dt_ref}")
+    if runs[-1].split(".")[-1] == run.split(".")[-1]:
+        return runs[-1]
+    restored = f"{run_timestamp()}.{run.split('.')[-1]}"
+    spark.read.parquet(run_folder(root, dt_ref, run)).write.parquet(run_folder(root, dt_ref, restored))
+    return restored

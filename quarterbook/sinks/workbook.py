@@ -34,7 +34,7 @@ MONEY_FORMAT = "R$ #,##0.00"
 DATE_FORMAT = "dd/mm/yyyy"
 COLUMN_WIDTH = 20
 
-_INVALID_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]")
+_INVALID_XML = re.compile("[\x00-\x08\x0b-\x1f￾￿]")
 _LOOKS_ESCAPED = re.compile(r"_(x[0-9A-Fa-f]{4}_)")
 
 _CONTENT_TYPES = (
@@ -85,6 +85,9 @@ _STYLES = (
     '<xf numFmtId="165" fontId="0" fillId="0" borderId="0" xfId="0" applyNumberFormat="1"/></cellXfs>'
     '</styleSheet>')
 _EPOCH = dt.datetime(1899, 12, 30)
+# The first day from which spreadsheet programs agree on serial dates.
+_FIRST_DATE = dt.date(1900, 3, 1)
+_TYPED_DATE = re.compile(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})")
 
 
 def column_letters(index: int) -> str:
@@ -108,9 +111,21 @@ def _string_cell(ref: str, value: str, style: int = 0) -> str:
     return f'<c r="{ref}" t="inlineStr"{s}><is><t xml:space="preserve">{_xml_text(value)}</t></is></c>'
 
 
+def typed_date(text: str) -> dt.date | None:
+    """The day that ``d/m/yyyy`` text names, if a date cell can hold it."""
+    parts = _TYPED_DATE.fullmatch(text)
+    try:
+        day = dt.date(*(int(x) for x in reversed(parts.groups()))) if parts else None
+    except ValueError:
+        return None
+    return day if day and day >= _FIRST_DATE else None
+
+
 def _cell(ref: str, value, style: int) -> str:
     if value is None:
         return ""
+    if style == 2 and isinstance(value, str):
+        value = typed_date(value) or value
     s = f' s="{style}"' if style else ""
     if isinstance(value, bool):
         return f'<c r="{ref}" t="b"{s}><v>{int(value)}</v></c>'
@@ -125,7 +140,10 @@ def _cell(ref: str, value, style: int) -> str:
 
 
 def encode_workbook(table: pa.Table, money: Sequence[str] = (), dates: Sequence[str] = ()) -> bytes:
-    """An .xlsx file holding ``table`` on Sheet1 with a header row."""
+    """An .xlsx file holding ``table`` on Sheet1 with a header row.
+
+    Text in ``dates`` columns becomes a date cell where it is a ``d/m/yyyy`` date.
+    """
     names = table.column_names
     styles = [1 if n in money else 2 if n in dates else 0 for n in names]
     letters = [column_letters(i) for i in range(len(names))]

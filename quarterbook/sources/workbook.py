@@ -10,7 +10,9 @@ data row within the sheet) are added.
 
 The decoder covers what spreadsheet tools write for tabular data: shared and
 inline strings, numbers, booleans, sparse cells and serial dates in both the
-1900 and 1904 systems.
+1900 and 1904 systems. A date cell is a number whose format shows a date; where
+text is declared it reads as ``dd/mm/yyyy``, the way people type dates in the
+same columns.
 """
 
 from __future__ import annotations
@@ -45,6 +47,10 @@ NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
 _M = "{%s}" % NS["m"]
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
+# Built-in number formats that show a date.
+_DATE_FORMATS = {14, 15, 16, 17, 22, *range(27, 32), 36, *range(50, 59)}
+# Parts of a format that are shown as they stand, or set a colour or condition.
+_FORMAT_TEXT = re.compile(r'"[^"]*"|\\.|\[[^\]]*\]|_.|\*.')
 
 
 class WorkbookError(ValueError):
@@ -94,16 +100,27 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     return [_text(si) for si in ET.fromstring(data).findall("m:si", NS)]
 
 
+def _date_styles(zf: zipfile.ZipFile) -> set[str]:
+    """The cell styles whose number format shows a date."""
+    try:
+        styles = ET.fromstring(zf.read("xl/styles.xml"))
+    except KeyError:
+        return set()
+    dated = {f.get("numFmtId") for f in styles.findall("m:numFmts/m:numFmt", NS)
+             if re.search("[dy]", _FORMAT_TEXT.sub("", f.get("formatCode", "")).lower().replace("general", ""))}
+    dated |= {str(k) for k in _DATE_FORMATS}
+    return {str(k) for k, xf in enumerate(styles.findall("m:cellXfs/m:xf", NS)) if xf.get("numFmtId") in dated}
+
+
 def iter_rows(content: bytes) -> Iterator[tuple[int, dict[int, object]]]:
     """Yields (sheet row number, {column index: raw value}) of the first sheet.
 
-    Raw values are str, float, bool or, for date cells, a ('serial', float,
-    date1904) tuple is not attempted: numbers stay floats and the caller
-    converts them by declared type.
+    Raw values are str, bool, :class:`Number` or, for cells that hold an ISO date, a
+    datetime. The caller converts them by declared type.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         path, _ = _first_sheet(zf)
-        shared = _shared_strings(zf)
+        shared, date_styles = _shared_strings(zf), _date_styles(zf)
         with zf.open(path) as sheet:
             for _, elem in ET.iterparse(sheet, events=("end",)):
                 if elem.tag != _M + "row":
@@ -125,9 +142,12 @@ def iter_rows(content: bytes) -> Iterator[tuple[int, dict[int, object]]]:
                         value = _unescape(v.text)
                     elif kind == "b":
                         value = v.text == "1"
+                    elif kind == "d":
+                        value = dt.datetime.fromisoformat(v.text.strip()).replace(tzinfo=None)
                     else:
                         value = Number(v.text)
                         value.text = v.text.strip()
+                        value.dated = c.get("s") in date_styles
                     if value is not None:
                         cells[idx] = value
                 yield int(elem.get("r") or 0), cells
@@ -135,9 +155,10 @@ def iter_rows(content: bytes) -> Iterator[tuple[int, dict[int, object]]]:
 
 
 class Number(float):
-    """A numeric cell; ``text`` keeps the digits that a float may not hold."""
+    """A numeric cell; ``text`` keeps the digits that a float may not hold, ``dated`` tells a date cell."""
 
     text: str
+    dated: bool
 
 
 def workbook_date1904(content: bytes) -> bool:
@@ -146,9 +167,12 @@ def workbook_date1904(content: bytes) -> bool:
 
 
 def serial_to_datetime(serial: float, date1904: bool) -> dt.datetime:
-    """Spreadsheet serial day number to a naive datetime."""
-    epoch = dt.datetime(1904, 1, 1) if date1904 else dt.datetime(1899, 12, 30)
-    return epoch + dt.timedelta(days=serial)
+    """Spreadsheet serial day number to a naive datetime, to the millisecond.
+
+    The 1900 system counts a 29 February 1900, so days before it are one further on.
+    """
+    epoch = dt.datetime(1904, 1, 1) if date1904 else dt.datetime(1899, 12, 30 if serial >= 60 else 31)
+    return epoch + dt.timedelta(milliseconds=round(serial * 86_400_000))
 
 
 def _number_text(value: float) -> str:
@@ -161,6 +185,10 @@ def _convert(value, dtype, date1904: bool):
     if isinstance(dtype, StringType):
         if isinstance(value, bool):
             return "TRUE" if value else "FALSE"
+        if getattr(value, "dated", False):
+            value = serial_to_datetime(value, date1904)
+        if isinstance(value, dt.datetime):
+            return value.strftime("%d/%m/%Y")
         return _number_text(value) if isinstance(value, float) else value
     if isinstance(dtype, DecimalType):
         if isinstance(value, str):
@@ -179,6 +207,8 @@ def _convert(value, dtype, date1904: bool):
     if isinstance(dtype, (TimestampNTZType, DateType)):
         if isinstance(value, float):
             stamp = serial_to_datetime(value, date1904)
+        elif isinstance(value, dt.datetime):
+            stamp = value
         else:
             stamp = dt.datetime.fromisoformat(value)
         return stamp.date() if isinstance(dtype, DateType) else stamp
@@ -215,7 +245,7 @@ def with_source_columns(schema: StructType) -> StructType:
 
 
 def read_workbooks(spark: SparkSession, location: str, schema: StructType,
-                   pattern: str = "*.xlsx") -> DataFrame:
+                   pattern: str = "*.xlsx", recursive: bool = True) -> DataFrame:
     """Every workbook under ``location`` whose name matches ``pattern``, decoded
     in parallel under ``schema``, with ``_file`` and ``_row``."""
     from quarterbook.session import ship_package
@@ -233,7 +263,7 @@ def read_workbooks(spark: SparkSession, location: str, schema: StructType,
                 yield pa.RecordBatch.from_pydict(cols, schema=arrow_schema)
 
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(location).select("path", "content"))
+             .option("recursiveFileLookup", str(recursive).lower()).load(location).select("path", "content"))
     return files.mapInArrow(decode, out_schema)
 
 

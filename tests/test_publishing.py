@@ -8,6 +8,7 @@ from quarterbook.period import Period
 from quarterbook.plans import publishing, series
 from quarterbook.plans.reports import PeriodFrames
 from quarterbook.sinks import tables
+from quarterbook.sinks.catalog import ensure_database, point_table
 from quarterbook.sinks.tables import list_runs, read_published
 from tests.oracle import normalised
 
@@ -56,6 +57,49 @@ def test_period_run_is_repeatable(spark, sf001, tmp_path):
     assert [r.dt_ref for r in history] == ["202409"] * 2 and len({r.run_ts for r in history}) == 2
 
 
+def test_published_files_follow_one_another_by_key(spark, sf01):
+    from quarterbook.sinks.tables import in_key_order
+
+    files = sorted(publishing.key_ordered_report(spark, sf01).collect(), key=lambda r: r.first_project)
+    total = PeriodFrames.read(spark, sf01, "202409").report.count()
+    assert sum(r.rows for r in files) == total and max(r.rows for r in files) <= total / 4
+    assert all(a.last_project < b.first_project for a, b in zip(files, files[1:]))
+    rows = in_key_order(spark.range(1000).selectExpr("pmod(xxhash64(id), 300) k"), 4, "k").collect()
+    assert [r.k for r in rows] == sorted(r.k for r in rows)
+
+
+def test_restored_reports_equal_the_first_run(spark, sf001, tmp_path):
+    root, database = str(tmp_path / "runs"), "restored_in_test"
+    ensure_database(spark, database, str(tmp_path / "catalog"))
+    frames = PeriodFrames.read(spark, sf001, "202409")
+    first = publishing.publish_reports(spark, frames, root, database, "1-first")
+    wanted = {key: df.collect() for key, df in first.items()}
+    publishing.publish_reports(spark, PeriodFrames.read(spark, sf001, "202406"), root, database, "0-other")
+    before = Period.of("202406")
+    publishing.publish_reports(spark, PeriodFrames(frames.inputs, Period("202409", before.start, before.end, before.generated)),
+                               root, database, "2-wrong")
+    with pytest.raises(tables.MissingRunError):
+        publishing.restore_reports(spark, root, "202409", "0-other", database)
+    assert spark.table(f"{database}.202409_embrapii_dados").count() < len(wanted["project"])
+    for _ in range(2):
+        publishing.restore_reports(spark, root, "202409", "1-first", database)
+        for key, table in publishing.REPORT_TABLES.items():
+            published = read_published(spark, f"{root}/published/{table}", first[key].schema, "202409")
+            assert normalised(published.collect()) == normalised(wanted[key])
+            assert normalised(spark.table(f"{database}.202409_{table}").collect()) == normalised(wanted[key])
+            assert len([r for r in tables.complete_runs(spark, f"{root}/published/{table}") if r[0] == "202409"]) == 3
+
+
+def test_a_table_shows_the_files_it_is_pointed_at(spark, tmp_path):
+    ensure_database(spark, "pointed_in_test", str(tmp_path / "catalog"))
+    for number, columns in enumerate(["id", "id + 1 as id", "id, 'x' as more"]):
+        df, folder = spark.range(3 + number).selectExpr(*columns.split(", ")), str(tmp_path / f"run{number}")
+        df.write.parquet(folder)
+        point_table(spark, "pointed_in_test", "t", df.schema, folder)
+        assert normalised(spark.table("pointed_in_test.t").collect()) == normalised(df.collect())
+    assert sorted(p.name for p in tmp_path.iterdir() if p.name.startswith("run")) == ["0-other", "1-first", "run2"]
+
+
 def test_only_complete_runs_count_and_an_empty_one_replaces_the_last(spark, tmp_path):
     root, rows = str(tmp_path / "table"), spark.createDataFrame([("202409", 1), ("202409", 2)], "dt_ref string, n int")
     assert read_published(spark, root, rows.schema).count() == 0

@@ -85,11 +85,39 @@ def test_decoder_reads_shared_strings_sparse_cells_and_1904_dates():
         decode_workbook("x.xlsx", buf.getvalue(), StructType([StructField("missing", StringType())]))
 
 
+def test_date_cells_read_as_text_where_text_is_declared():
+    """Date cells, told by their number format, in a text column (a workbook made up for the test)."""
+    import pyarrow as pa
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    typed = ["1/7/2024", "31/02/2024", "28/02/1900", "2024-07-01", " 01/07/2024", None, "12/2024"]
+    payload = encode_workbook(pa.table({"day": typed, "code": ["45474"] * 7}), dates=["day"])
+    schema = StructType([StructField("day", StringType()), StructField("code", StringType())])
+    assert decode_workbook("x.xlsx", payload, schema)["day"] == ["01/07/2024", *typed[1:]]
+    with zipfile.ZipFile(io.BytesIO(payload)) as zf:
+        parts = {name: zf.read(name) for name in zf.namelist()}
+    formats = {b"dd/mm/yyyy": "01/07/2024", b"[$-416]d\\-mmm": "01/07/2024", b"General": "45474", b"0.00&quot;d&quot;": "45474", b"[Red]0": "45474"}
+    for code, expected in formats.items():
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w") as zf:
+            for name, data in parts.items():
+                zf.writestr(name, data.replace(b"dd/mm/yyyy", code))
+        assert decode_workbook("x.xlsx", buf.getvalue(), schema)["day"][0] == expected, code
+
+
+def test_serial_dates_before_march_1900():
+    from quarterbook.sources.workbook import serial_to_datetime
+
+    assert serial_to_datetime(1, False) == dt.datetime(1900, 1, 1) and serial_to_datetime(61, False) == dt.datetime(1900, 3, 1)
+    moment = dt.datetime(2024, 9, 30, 13, 37, 21)
+    assert serial_to_datetime((moment - dt.datetime(1899, 12, 30)) / dt.timedelta(days=1), False) == moment
+
+
 def test_text_with_control_characters_and_escapes_round_trips(spark, tmp_path):
     """Made-up awkward text: control characters, markup and escape look-alikes."""
     from pyspark.sql.types import StringType, StructField, StructType
 
-    rows = [("a\x01b", "<&>"), ("_x0041_", "  padded  "), ("Ções", None)]
+    rows = [("a\x01b", "<&>"), ("_x0041_", "  padded  "), ("Ções", None), ("line\r\nbreak\r", "")]
     df = spark.createDataFrame(rows, "x string, y string").withColumn("g", F.lit("all"))
     write_workbooks(df, "g", str(tmp_path / "w")).collect()
     schema = StructType([StructField("x", StringType()), StructField("y", StringType())])
