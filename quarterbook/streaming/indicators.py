@@ -4,14 +4,16 @@ filings arrive, instead of recomputing every quarter.
 One Structured Streaming query reads the union of two file streams (bridge
 rows in source-row order, filings in recording order). Each micro-batch:
 
-1. appends its rows to the accumulated inputs (one folder per batch id, so a
-   replayed batch overwrites its own rows);
+1. stores its rows by unit bucket: a filing under its crediting unit, a bridge row
+   under every unit that its project's portfolio rows name (one folder per batch
+   id, so a replayed batch overwrites its own rows);
 2. finds the touched cells: for a bridge row, every unit its project's
    portfolio rows name, from the project's first contract quarter on; for a
    filing, its crediting unit from the first quarter whose cut-off it falls
    under;
 3. recomputes the one-pass unit series (:func:`quarterbook.plans.series.unit_series`)
-   for the projects and filings of the touched units only;
+   for the projects and filings of the touched units only, reading none but their
+   buckets of earlier arrivals;
 4. writes, for exactly the touched (quarter, unit) cells, the new rows or a
    deletion marker to an upsert log under the batch id.
 
@@ -30,11 +32,19 @@ from pyspark.sql.streaming import StreamingQuery
 from quarterbook.period import Period
 from quarterbook.plans.reports import parsed_projects
 from quarterbook.plans.series import SERIES_COLUMNS, SERIES_FIRST, SERIES_LAST, quarter_index, unit_series
+from quarterbook.session import shared_dir
 from quarterbook.sources.inputs import BRIDGE, FILINGS, Inputs
 
+# Folders that stored arrivals are dealt into by their units. Bridge rows of projects
+# that no unit is known for wait in a bucket of their own, which every batch reads.
+BUCKETS = 64
+WAITING = -1
+
 ARRIVALS_SCHEMA = ("kind string, codigo_projeto string, cnpj string, _row long, unidade_embrapii string, "
                    "data_pedido timestamp_ntz, data_registro timestamp_ntz")
 
+STORED_SCHEMA = ARRIVALS_SCHEMA + ", buckets array<int>, bucket int"
+
 
 def arrivals(bridge: DataFrame, filings: DataFrame) -> DataFrame:
     """Bridge rows and filings as one frame of arrivals tagged by kind."""
@@ -70,6 +80,37 @@ def touched_cells(static: Inputs, new: DataFrame, first: Period) -> DataFrame:
     return by_projects.unionByName(by_filings).groupBy("unit").agg(F.min("from_q").alias("from_q"))
 
 
+def unit_bucket(unit: F.Column) -> F.Column:
+    return F.pmod(F.xxhash64(unit), F.lit(BUCKETS)).cast("int")
+
+
+def store_arrivals(static: Inputs, batch: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
+    """Stores a batch's rows by unit bucket and returns them.
+
+    A row lies in each bucket of ``buckets``, all those of its units.
+    """
+    named = static.portfolio.where(F.col("unidade_embrapii").isNotNull())
+    codes = batch.where(F.col("kind") == "bridge").select(F.col("codigo_projeto").alias("_c")).distinct()
+    of_project = named.join(codes, F.col("codigo_projeto") == F.col("_c"), "left_semi").groupBy(
+        F.col("codigo_projeto").alias("_code")).agg(F.collect_set(unit_bucket(F.col("unidade_embrapii"))).alias("_buckets"))
+    own = F.when(F.col("kind") == "filing", F.array(unit_bucket(F.col("unidade_embrapii"))))
+    placed = batch.join(of_project, (F.col("codigo_projeto") == F.col("_code")) & (F.col("kind") == "bridge"), "left").withColumn(
+        "buckets", F.coalesce(own, "_buckets", F.array(F.lit(WAITING)))).drop("_code", "_buckets")
+    path = f"{state_dir}/arrivals/batch_id={batch_id}"
+    (placed.withColumn("bucket", F.explode("buckets")).repartition("kind", "bucket")
+     .write.mode("overwrite").partitionBy("bucket").parquet(path))
+    stored = batch.sparkSession.read.schema(STORED_SCHEMA).parquet(path)
+    return stored.where(F.col("bucket") == F.array_min("buckets"))
+
+
+def arrivals_of(spark: SparkSession, state_dir: str, batch_id: int, buckets: list[int]) -> DataFrame:
+    """Each row stored in the buckets up to this batch, once. Other buckets' files aren't read."""
+    wanted = F.array(*[F.lit(b) for b in (*buckets, WAITING)])
+    stored = spark.read.schema(STORED_SCHEMA + ", batch_id long").parquet(f"{state_dir}/arrivals")
+    return stored.where(F.col("bucket").isin(*buckets, WAITING) & (F.col("batch_id") <= batch_id)
+                        & (F.col("bucket") == F.array_min(F.array_intersect("buckets", wanted))))
+
+
 def recompute_touched(static: Inputs, bridge: DataFrame, filings: DataFrame, touched: DataFrame,
                       first: Period, last: Period) -> DataFrame:
     """Series rows and deletion markers for exactly the touched cells."""
@@ -101,13 +142,13 @@ def process_batch(static: Inputs, state_dir: str, first: Period, last: Period):
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{state_dir}/arrivals/batch_id={batch_id}")
-        seen = spark.read.schema(ARRIVALS_SCHEMA + ", batch_id long").parquet(f"{state_dir}/arrivals") \
-            .where(F.col("batch_id") <= batch_id)
-        new = seen.where(F.col("batch_id") == batch_id)
+        new = store_arrivals(static, batch, state_dir, batch_id)
+        shared_dir(spark)
+        touched = touched_cells(static, new, first).checkpoint()
+        buckets = [r.b for r in touched.select(unit_bucket(F.col("unit")).alias("b")).distinct().collect()]
+        seen = arrivals_of(spark, state_dir, batch_id, buckets)
         bridge = seen.where(F.col("kind") == "bridge").select(*BRIDGE.fieldNames())
         filings = seen.where(F.col("kind") == "filing").select(*FILINGS.fieldNames())
-        touched = touched_cells(static, new, first)
         rows = recompute_touched(static, bridge, filings, touched, first, last)
         rows.write.mode("overwrite").parquet(f"{state_dir}/history/batch_id={batch_id}")
 
