@@ -140,7 +140,7 @@ def _cell(ref: str, value, style: int) -> str:
 
 
 def encode_workbook(table: pa.Table, money: Sequence[str] = (), dates: Sequence[str] = ()) -> bytes:
-    """An .xlsx file holding ``table`` on Sheet1 with a header row.
+    """An .xlsx file holding ``table`` on Sheet1 with a header row; it ends with a newline.
 
     Text in ``dates`` columns becomes a date cell where it is a ``d/m/yyyy`` date.
     """
@@ -163,6 +163,7 @@ def encode_workbook(table: pa.Table, money: Sequence[str] = (), dates: Sequence[
     out.write("</sheetData></worksheet>")
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.comment = b"\n"
         zf.writestr("[Content_Types].xml", _CONTENT_TYPES)
         zf.writestr("_rels/.rels", _ROOT_RELS)
         zf.writestr("xl/workbook.xml", _WORKBOOK)

@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import io
 import zipfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -140,3 +141,32 @@ def test_portfolio_workbooks_round_trip(spark, sf001, tmp_path):
     assert back.drop("_file", "_row").exceptAll(portfolio).count() == 0
     assert portfolio.exceptAll(back.drop("_file", "_row")).count() == 0
     assert sorted(r._row for r in back.select("_row").collect()) == list(range(1, portfolio.count() + 1))
+
+
+def test_reports_are_delivered_in_key_order(spark, sf001, tmp_path):
+    from quarterbook.plans.publishing import ORDER_KEYS, publish_reports
+
+    reports = publish_reports(spark, PeriodFrames.read(spark, sf001), str(tmp_path / "published"))
+    reports["unit"] = reports["unit"].limit(0)
+    folder = exports.deliver_reports(reports, str(tmp_path / "out"), "202409", rows=150)
+    found = exports.read_delivery(spark, folder).orderBy("report", "part").collect()
+    for key, report in reports.items():
+        files, total = [r for r in found if r.report == key], report.count()
+        assert [r.part for r in files] == list(range(1, len(files) + 1))
+        assert [r.rows for r in files] == [150] * (total // 150) + ([total % 150] if total % 150 or not total else [])
+        keys = [k for r in files if r.rows for k in (r.first_key, r.last_key)]
+        assert keys == sorted(keys) and (not total or keys[0] == report.agg(F.min(ORDER_KEYS[key][0])).first()[0])
+        back = read_workbooks(spark, folder, report.schema, f"{key}_*.xlsx").drop("_file", "_row")
+        assert back.exceptAll(report).count() == 0 == report.exceptAll(back).count()
+    assert sorted(p.name for p in Path(folder).iterdir() if not p.name.startswith(".")) == ["_SUCCESS", *sorted(r.file_name for r in found)]
+
+
+def test_a_failed_delivery_leaves_nothing(spark, tmp_path):
+    from quarterbook.sinks.delivery import deliver
+
+    files = spark.range(4).selectExpr("concat('f', id) file_name", "cast(if(id = 3, raise_error('stop'), 'text ') as binary) content")
+    with pytest.raises(Exception, match="stop"):
+        deliver(files.repartition(4), str(tmp_path), "202409")
+    folder = Path(deliver(files.limit(2), str(tmp_path), "202409"))
+    assert {p.name: p.read_text() for p in folder.glob("f*")} == {"f0": "text\n", "f1": "text\n"}
+    assert list((tmp_path / "dt_ref=202409").glob("run_ts*")) == [folder]
