@@ -167,6 +167,6 @@ def test_a_failed_delivery_leaves_nothing(spark, tmp_path):
     files = spark.range(4).selectExpr("concat('f', id) file_name", "cast(if(id = 3, raise_error('stop'), 'text ') as binary) content")
     with pytest.raises(Exception, match="stop"):
         deliver(files.repartition(4), str(tmp_path), "202409")
-    folder = Path(deliver(files.limit(2), str(tmp_path), "202409"))
+    folder = Path(deliver(files.where("file_name < 'f2'"), str(tmp_path), "202409"))
     assert {p.name: p.read_text() for p in folder.glob("f*")} == {"f0": "text\n", "f1": "text\n"}
     assert list((tmp_path / "dt_ref=202409").glob("run_ts*")) == [folder]
