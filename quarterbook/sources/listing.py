@@ -1,30 +1,72 @@
-"""File manifests of any Hadoop-compatible location.
+"""Listings of storage folders: what is there to fetch.
 
-Spark's ``binaryFile`` source lists files with their path, size and
-modification time; selecting only those columns prunes the content, so no file
-is read. This is the manifest of a storage folder itself, next to the
-listings of the document library (``plans.library``).
+Spark's own file sources leave out empty files and those whose names begin with ``_`` or
+``.``. This listing asks the storage itself, through the same Hadoop client that Spark
+reads with, so it works for any address that Spark can read. The folders of a level are
+listed in parallel, and what was found is stored piece by piece, so only some pieces are
+in the driver's memory at a time. No file is opened.
 """
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.session import run_dir
+
+# Folders listed at once, and files held before they are stored.
+THREADS = 16
+PIECE = 50_000
+LISTED = "folder string, file_name string, file_size long, modified long"
+
 
-def storage_manifest(spark: SparkSession, location: str, pattern: str | None = None,
-                     recursive: bool = True) -> DataFrame:
-    """One row per file under ``location``: path, file_name, extension,
-    file_size, time_last_modified. ``pattern`` filters names by glob.
+def storage_manifest(spark: SparkSession, location: str) -> DataFrame:
+    """``folder, file_name, file_size, time_last_modified`` of every file below ``location``.
 
-    Spark's file scans skip zero-length files, so empty files are not listed.
+    ``folder`` is the way from ``location`` to the file's folder, empty for files that lie
+    in it directly. Folders are no rows. A location that doesn't exist raises.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    files = reader.load(location).select("path", "length", "modificationTime")
-    name = F.regexp_extract("path", r"([^/]*)$", 1)
-    return files.select(
-        "path", name.alias("file_name"),
-        F.when(name.contains("."), F.lower(F.substring_index(name, ".", -1))).alias("extension"),
-        F.col("length").alias("file_size"), F.col("modificationTime").alias("time_last_modified"))
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path
+    storage = hadoop(location).getFileSystem(spark._jsc.hadoopConfiguration())
+    storage.getFileStatus(hadoop(location))
+    stored = run_dir(spark, "listing")
+
+    def store(files: list[tuple]) -> None:
+        spark.createDataFrame(files, LISTED).coalesce(1).write.parquet(f"{stored}/{uuid.uuid4().hex}")
+
+    def look_into(folder: str) -> tuple[list[str], list[tuple]]:
+        """The folders in a folder, and those of its files that aren't stored yet."""
+        folders, files = [], []
+        found = storage.listStatusIterator(hadoop(f"{location.rstrip('/')}/{folder}" if folder else location))
+        while found.hasNext():
+            status = found.next()
+            name = status.getPath().getName()
+            if status.isDirectory():
+                folders.append(f"{folder}/{name}".lstrip("/"))
+            else:
+                files.append((folder, name, status.getLen(), status.getModificationTime()))
+                if len(files) == PIECE:
+                    store(files)
+                    files = []
+        return folders, files
+
+    store([])
+    level, files = [""], []
+    with ThreadPoolExecutor(THREADS) as pool:
+        while level:
+            below = []
+            for at in range(0, len(level), THREADS):
+                for folders, more in pool.map(look_into, level[at : at + THREADS]):
+                    below += folders
+                    files += more
+                if len(files) >= PIECE:
+                    store(files)
+                    files = []
+            level = below
+    if files:
+        store(files)
+    return spark.read.schema(LISTED).parquet(f"{stored}/*").select(
+        "folder", "file_name", "file_size", F.timestamp_millis("modified").alias("time_last_modified"))

@@ -8,6 +8,7 @@ import os
 import re
 import unicodedata
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -63,21 +64,26 @@ def test_fold_matches_decomposition_on_latin_text(spark, texts):
     assert got == [ref(t) for (t,) in rows]
 
 
-def test_storage_manifest_lists_files_without_reading_them(spark, tmp_path):
-    from quarterbook.sources.listing import storage_manifest
-
-    (tmp_path / "a").mkdir()
-    (tmp_path / "a" / "x.XLSX").write_bytes(b"1234")
-    (tmp_path / "b.csv").write_bytes(b"12")
-    (tmp_path / "noext").write_bytes(b"")
-    os.utime(tmp_path / "b.csv", (1_700_000_000, 1_700_000_000))
-    rows = {r.file_name: r for r in storage_manifest(spark, str(tmp_path)).collect()}
-    (tmp_path / "README").write_bytes(b"abc")
-    rows = {r.file_name: r for r in storage_manifest(spark, str(tmp_path)).collect()}
-    # Zero-length files are skipped by Spark's file scans, hence no "noext".
-    assert {n: (r.extension, r.file_size) for n, r in rows.items()} == {
-        "x.XLSX": ("xlsx", 4), "b.csv": ("csv", 2), "README": (None, 3)}
-    assert rows["b.csv"].time_last_modified.timestamp() == 1_700_000_000
+def test_storage_manifest_lists_every_file(spark, tmp_path, monkeypatch):
+    from quarterbook.sources import listing
+
+    monkeypatch.setattr(listing, "PIECE", 7)
+    root = tmp_path / "root"
+    (root / "none").mkdir(parents=True)
+    assert listing.storage_manifest(spark, str(root)).count() == 0
+    names = ["x.XLSX", "_hidden", ".dotted", "São Paulo%20=1.csv", "empty"] + [f"f{k}" for k in range(20)]
+    expected = set()
+    for folder in ("", "a", "a/b c", "_d/.e"):
+        (root / folder).mkdir(parents=True, exist_ok=True)
+        for k, name in enumerate(names):
+            (root / folder / name).write_bytes(b"x" * (k % 5 if name != "empty" else 0))
+            os.utime(root / folder / name, (1_700_000_000 + k, 1_700_000_000 + k))
+            expected.add((folder, name, k % 5 if name != "empty" else 0, 1_700_000_000 + k))
+    rows = listing.storage_manifest(spark, str(root) + "/").collect()
+    assert len(rows) == len(expected)
+    assert {(r.folder, r.file_name, r.file_size, int(r.time_last_modified.timestamp())) for r in rows} == expected
+    with pytest.raises(Exception, match="missing"):
+        listing.storage_manifest(spark, str(tmp_path / "missing"))
 
 
 def test_scale_conf_sizes_partitions_from_input():
