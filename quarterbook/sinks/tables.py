@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,12 @@ from pyspark.sql.types import StructType
 
 PERIOD_COLUMN = "dt_ref"
 RUN_COLUMN = "run_ts"
+# Files that mark a run as expired, and as being read.
+EXPIRED, READING = "_EXPIRED", "_READING-"
+
+
+class MissingRunError(LookupError):
+    """The history doesn't hold the run that was asked for."""
 
 
 def run_timestamp() -> str:
@@ -33,7 +40,9 @@ def publish_period(df: DataFrame, root: str, dt_ref: str, order_by: tuple[str, .
     """
     if order_by:
         df = df.sortWithinPartitions(*order_by)
-    df.write.parquet(run_folder(root, dt_ref, run or run_timestamp()))
+    folder = run_folder(root, dt_ref, run or run_timestamp())
+    _made_here.add(folder)
+    df.write.parquet(folder)
 
 
 def in_key_order(df: DataFrame, files: int, *keys: str) -> DataFrame:
@@ -50,13 +59,62 @@ def run_folder(root: str, dt_ref: str, run: str) -> str:
     return f"{root}/{PERIOD_COLUMN}={dt_ref}/{RUN_COLUMN}={run}"
 
 
-def complete_runs(spark: SparkSession, root: str) -> list[tuple[str, str, str]]:
-    """``(period, run, folder)`` of every run that was written to its end, in order."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{PERIOD_COLUMN}=*/{RUN_COLUMN}=*/_SUCCESS")
+def _marked(spark: SparkSession, root: str, mark: str) -> dict[str, tuple[str, str, str]]:
+    """``(period, run, folder)`` of the runs that hold a file named ``mark`` (which may be a glob), by folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{PERIOD_COLUMN}=*/{RUN_COLUMN}=*/{mark}")
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
     folders = [status.getPath().getParent() for status in found]
     value = lambda part: part.getName().split("=", 1)[1]
-    return sorted((value(folder.getParent()), value(folder), folder.toString()) for folder in folders)
+    return {folder.toString(): (value(folder.getParent()), value(folder), folder.toString()) for folder in folders}
+
+
+def complete_runs(spark: SparkSession, root: str) -> list[tuple[str, str, str]]:
+    """``(period, run, folder)`` of every run that was written to its end and hasn't expired, in order."""
+    expired = _marked(spark, root, EXPIRED)
+    return sorted(run for folder, run in _marked(spark, root, "_SUCCESS").items() if folder not in expired)
+
+
+# Runs that this process wrote. Only their files are ever removed.
+_made_here: set[str] = set()
+
+
+@contextmanager
+def being_read(spark: SparkSession, folder: str):
+    """While this lasts, the run in ``folder`` keeps its files, even if it expires meanwhile."""
+    path = lambda name: spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+    storage, mark = path("").getFileSystem(spark._jsc.hadoopConfiguration()), path(f"{READING}{uuid.uuid4().hex}")
+    storage.create(mark).close()
+    try:
+        # The mark comes first, so a run that expires now is spared, and one that expired before is noticed.
+        if storage.exists(path(EXPIRED)):
+            raise MissingRunError(f"{folder} has expired")
+        yield
+    finally:
+        storage.delete(mark, False)
+
+
+def expire_runs(spark: SparkSession, root: str, keep: int = 2) -> None:
+    """Leaves each period its latest ``keep`` complete runs; older and stopped ones leave the history.
+
+    A run expires by a mark in its folder, which hides it from readers. Then its files
+    are removed if this process wrote them and nobody is reading them. Files of
+    other processes' runs stay, for the storage's own clean-up to find by their mark. A stop at any
+    point costs no run that is to stay, and cleaning again goes on where it stopped.
+    Don't clean while a run is being written: it would count as stopped.
+    """
+    by_period: dict[str, list[str]] = {}
+    for period, _, folder in complete_runs(spark, root):
+        by_period.setdefault(period, []).append(folder)
+    stay = {folder for folders in by_period.values() for folder in folders[max(0, len(folders) - keep):]}
+    path = lambda *parts: spark._jvm.org.apache.hadoop.fs.Path("/".join(parts))
+    storage = path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+    written = {storage.makeQualified(path(folder)).toString(): folder for folder in _made_here}
+    for folder in _marked(spark, root, "*"):
+        if folder not in stay:
+            storage.create(path(folder, EXPIRED)).close()
+            if folder in written and folder not in _marked(spark, root, f"{READING}*"):
+                storage.delete(path(written[folder]), True)
+                _made_here.discard(written[folder])
 
 
 def read_published(spark: SparkSession, root: str, schema: StructType,
@@ -80,10 +138,6 @@ def read_run(spark: SparkSession, root: str, schema: StructType, dt_ref: str, ru
         RUN_COLUMN, F.lit(run))
 
 
-class MissingRunError(LookupError):
-    """The history doesn't hold the run that was asked for."""
-
-
 def restore_run(spark: SparkSession, root: str, dt_ref: str, run: str) -> str:
     """Makes an earlier complete run the period's current one; returns the current run's label.
 

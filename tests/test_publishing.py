@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 import pytest
 
 from quarterbook.period import Period
@@ -90,6 +92,26 @@ def test_restored_reports_equal_the_first_run(spark, sf001, tmp_path):
             assert len([r for r in tables.complete_runs(spark, f"{root}/published/{table}") if r[0] == "202409"]) == 3
 
 
+def test_old_and_stopped_runs_expire(spark, tmp_path):
+    root, rows = str(tmp_path / "table"), spark.range(3)
+    folders = {n: tmp_path / f"table/dt_ref={p}/run_ts={n}" for n, p in enumerate("ababbb")}
+    for n, period in enumerate("ababbb"):
+        tables.publish_period(rows, root, period, run=str(n))
+    # Stopped before its end, and written by someone else.
+    (folders[5] / "_SUCCESS").unlink()
+    rows.write.parquet(f"{root}/dt_ref=b/run_ts=00")
+    for _ in range(2):
+        with tables.being_read(spark, str(folders[1])) if folders[1].exists() and not (folders[1] / "_EXPIRED").exists() else nullcontext():
+            tables.expire_runs(spark, root, keep=2)
+            assert [run for _, run, _ in tables.complete_runs(spark, root)] == ["0", "2", "3", "4"]
+    # The run that was read went once its reader had ended; another process's files stay, but hidden.
+    assert {n for n, folder in folders.items() if folder.exists()} == {0, 2, 3, 4}
+    assert (tmp_path / "table/dt_ref=b/run_ts=00/_EXPIRED").exists()
+    with pytest.raises(tables.MissingRunError):
+        with tables.being_read(spark, f"{root}/dt_ref=b/run_ts=00"):
+            pass
+
+
 def test_a_table_shows_the_files_it_is_pointed_at(spark, tmp_path):
     ensure_database(spark, "pointed_in_test", str(tmp_path / "catalog"))
     for number, columns in enumerate(["id", "id + 1 as id", "id, 'x' as more"]):
