@@ -4,8 +4,9 @@ Vectors are cut into halves, and each half has a codebook of its own. A pair of
 centres, one from either book, is a cell; so few centres make many cells. A vector
 lives in the cell of its nearest centres and visits the next nearest cells in
 multi-sequence order: by the sum of both halves' distances. How many cells it visits
-follows from the target recall: simulated partners right at the threshold show how far
-their home cells lie. All vectors that meet in a cell are compared exactly.
+follows from the target recall: partners right at the threshold show how far their home
+cells lie. They differ from sampled vectors as those differ among themselves, and near
+pairs within the sample count, too. All vectors that meet in a cell are compared exactly.
 """
 
 from __future__ import annotations
@@ -66,23 +67,55 @@ def fit_centres(vectors: np.ndarray, centres: int, seed: int, rounds: int = 12)
     return book
 
 
-def fit_index(sample: np.ndarray, vectors: int, cosine: float, recall: float) -> MultiIndex:
-    """Fits codebooks for this many ``vectors`` and finds the visits that the recall needs."""
-    centres = int(np.clip(np.sqrt(vectors / CELL_SIZE), 1, len(sample)))
-    cut = sample.shape[1] // 2
-    books = (fit_centres(sample[:, :cut], centres, 1), fit_centres(sample[:, cut:], centres, 2))
-    cells = len(books[0]) * len(books[1])
+def cells_before(index: MultiIndex, vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How many cells each vector would visit before the home cell of its other.
+
+    Cells aren't listed: for each centre of one half, a search among the sorted distances
+    of the other half tells how many of its cells come earlier.
+    """
+    cut = index.books[0].shape[1]
+    gaps, homes = [], []
+    for side, book in zip((slice(None, cut), slice(cut, None)), index.books):
+        size = (book**2).sum(axis=1)
+        gaps.append(size - 2 * vectors[:, side] @ book.T)
+        homes.append((size - 2 * others[:, side] @ book.T).argmin(axis=1))
+    rows = np.arange(len(vectors))
+    own = [gap[rows, home] for gap, home in zip(gaps, homes)]
+    return np.array([np.searchsorted(np.sort(second), (a + b) - first - 1e-12).sum()
+                     for first, second, a, b in zip(*gaps, *own)], np.int64)
+
+
+def likely_partners(sample: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Sampled vectors with partners near the threshold: made-up ones and, where there are any, real ones."""
     rng = np.random.default_rng(3)
     probes = sample[rng.choice(len(sample), min(1000, len(sample)), replace=False)]
-    aside = rng.normal(size=probes.shape)
+    # Away from the probe in a direction in which the data varies, not just any.
+    aside = sample[rng.integers(0, len(sample), len(probes))] - sample[rng.integers(0, len(sample), len(probes))]
+    aside = np.where(np.abs(aside).max(axis=1, keepdims=True) > 1e-9, aside, rng.normal(size=aside.shape))
     aside -= (aside * probes).sum(axis=1, keepdims=True) * probes
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
-    partners = cosine * probes + np.sqrt(1 - cosine**2) * aside
+    made = cosine * probes + np.sqrt(1 - cosine**2) * aside
+    alike = probes @ sample.T
+    one, other = np.nonzero((alike >= cosine) & (alike < (1 + cosine) / 2))
+    some = rng.permutation(len(one))[:2000]
+    return np.concatenate([probes, probes[one[some]]]), np.concatenate([made, sample[other[some]]])
+
+
+def fit_index(sample: np.ndarray, vectors: int, cosine: float, recall: float) -> MultiIndex:
+    """Fits codebooks for this many ``vectors`` and finds the visits that the recall needs.
+
+    Memory grows with the centres of one half, the square root of the number of cells.
+    """
+    centres = int(np.clip(np.sqrt(vectors / CELL_SIZE), 1, len(sample)))
+    cut = sample.shape[1] // 2
+    index = MultiIndex((fit_centres(sample[:, :cut], centres, 1), fit_centres(sample[:, cut:], centres, 2)), 1)
+    probes, partners = likely_partners(sample, cosine)
     # A pair is found if either visits the other's home.
-    there = MultiIndex(books, cells).nearest_cells(probes)
-    back = MultiIndex(books, cells).nearest_cells(partners)
-    rank = np.minimum((there == back[:, :1]).argmax(axis=1), (back == there[:, :1]).argmax(axis=1))
-    return MultiIndex(books, int(np.quantile(rank, recall, method="higher")) + 1)
+    before = np.minimum(cells_before(index, probes, partners), cells_before(index, partners, probes))
+    # The made-up partners and the real ones have to reach the recall each.
+    made = min(1000, len(sample))
+    needed = max(int(np.quantile(part, recall, method="higher")) for part in (before[:made], before[made:]) if len(part))
+    return index._replace(visits=min(needed + 1, len(index.books[0]) * len(index.books[1])))
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -106,7 +139,9 @@ def link_vectors(table: DataFrame, cosine: float = COSINE, recall: float = RECAL
     ``n_links`` counts the other vectors of the label with at least this cosine.
     ``component_id`` is the least id reachable by links. Vectors that are null, empty or
     zero, or hold nulls, infinities or NaN, link with nothing, and neither do those
-    without a label. Shorter vectors count as filled up with zeros.
+    without a label. Shorter vectors count as filled up with zeros. Rows without a
+    ``vec_id`` are left out; rows that repeat one count as copies of each other if their
+    vectors are equal.
     """
     ship_package(table.sparkSession)
     table = table.select(F.col("vec_id").cast("long"), F.col("label").cast("long"), F.col("embedding").cast("array<double>"))

@@ -1,7 +1,7 @@
 """Web archives compressed record by record with a shared Zstandard dictionary.
 
-Each task writes one archive. It builds a dictionary from the first records it gets,
-puts it into a leading skippable frame, and compresses every record into a frame of
+Each task writes one archive after another, none larger than a set size. It builds a
+dictionary from an archive's first records, puts it into a leading skippable frame, and compresses every record into a frame of
 its own, so single records can be read while small ones still profit from what
 all have in common. Spark's text writer puts the frames into files; the line
 separator it needs is an empty skippable frame, which readers pass over. So archives
@@ -17,6 +17,7 @@ import io
 import re
 import struct
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, islice
 
 import pyarrow as pa
 import zstandard
@@ -33,6 +34,8 @@ SEPARATOR = "P*M\x18\0\0\0\0"
 SAMPLE_BYTES = 4 << 20
 DICTIONARY_BYTES = 64 << 10
 BATCH_BYTES = 1 << 20
+# Batches of frames in one archive: about as many megabytes, plus what single records exceed.
+ARCHIVE_BATCHES = 128
 MIN_REVISIT_BYTES = 100
 RECORD_DATE = "1970-01-01T00:00:00Z"
 
@@ -86,7 +89,7 @@ def compress_records(records: Iterator[bytes]) -> Iterator[bytes]:
     except zstandard.ZstdError:  # too few or too uniform records: their beginnings serve as a raw dictionary
         words = zstandard.ZstdCompressionDict(b"".join(x[:2048] for x in sample)[:DICTIONARY_BYTES],
                                               dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    packer = zstandard.ZstdCompressor(level=3, dict_data=words, write_checksum=True)
+    packer = zstandard.ZstdCompressor(level=6, dict_data=words, write_checksum=True)
     lead = struct.pack("<II", DICTIONARY_FRAME, len(words)) + words.as_bytes()
     for record in sample:
         yield lead + packer.compress(record)
@@ -131,12 +134,21 @@ def gathered(items: Iterable, size: Callable[[object], int]) -> Iterator[list]:
         yield group
 
 
+def archive_batches(records: Iterator[bytes], batches: int) -> Iterator[bytes]:
+    """Frames joined to batches; every ``batches`` of them are an archive with a dictionary of its own."""
+    for first in records:
+        rest = chain([first], records)
+        for joined in islice(gathered(compress_records(rest), len), batches):
+            yield b"".join(joined)
+
+
 def mark_revisits(pages: DataFrame) -> DataFrame:
     """``page_id, url, payload, digest, refers_to`` for every page (``page_id, url, html``).
 
     ``refers_to`` is the smallest page id with the same payload, for payloads of at
     least ``MIN_REVISIT_BYTES`` and pages with a larger id; else null. Null html is
-    an empty payload. Repeated rows of the first page are all full records.
+    an empty payload. Repeated rows of the first page are all full records, and so are
+    pages without an id, whose records have none either.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     digests = pages.select("page_id", F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("size"))
@@ -149,17 +161,18 @@ def mark_revisits(pages: DataFrame) -> DataFrame:
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
-    """Writes one archive for each partition of :func:`mark_revisits` rows to the folder ``path``."""
+    """Writes :func:`mark_revisits` rows as archives to the folder ``path``."""
     ship_package(pages.sparkSession)
+    in_archive = ARCHIVE_BATCHES
 
     def run(batches):
         rows = (row for batch in batches for part in range(0, batch.num_rows, 64) for row in batch.slice(part, 64).to_pylist())
         records = (write_record(r["page_id"], r["url"], r["payload"], r["digest"], r["refers_to"]) for r in rows)
-        for frames in gathered(compress_records(records), len):
-            yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], names=["frame"])
+        for frames in archive_batches(records, in_archive):
+            yield pa.RecordBatch.from_arrays([pa.array([frames], pa.binary())], names=["frames"])
 
-    (pages.select("page_id", "url", "payload", "digest", "refers_to").mapInArrow(run, "frame binary")
-     .select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR).text(path))
+    (pages.select("page_id", "url", "payload", "digest", "refers_to").mapInArrow(run, "frames binary")
+     .select(F.col("frames").cast("string")).write.option("lineSep", SEPARATOR).option("maxRecordsPerFile", in_archive).text(path))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -198,7 +211,7 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Query: all pages written to archives and read back, with a check of each payload's digest."""
     path = run_dir(spark, "archives")
     write_archives(mark_revisits(read_corpus(spark, folder, "pages")), path)
-    page = lambda column: F.regexp_extract(column, r"<urn:page:(-?\d+)>", 1).cast("long")
+    page = lambda column: F.regexp_extract(column, r"<urn:page:(-?\d+)>", 1).try_cast("long")
     read = read_archives(spark, path)
     stored = F.substring_index("payload_digest", ":", -1)
     true = F.when(F.col("payload").isNull(), stored).otherwise(F.sha2("payload", 256))

@@ -103,6 +103,30 @@ def test_vector_links_find_nearly_all_pairs(spark, monkeypatch):
     assert vector_links.link_vectors(empty).count() == 0
 
 
+def test_visits_reach_the_recall_where_vectors_vary_little():
+    rng = np.random.default_rng(2)
+    for width, inner in ((384, 10), (128, 6)):
+        # Made-up vectors with few inner dimensions, and partners right above the threshold that vary likewise.
+        spread = rng.normal(size=(inner, width))
+        vectors = vector_links.unit(rng.normal(size=(22_000, inner)) @ spread)
+        base, aside = vectors[20_000:], vectors[rng.integers(0, 20_000, 2000)]
+        aside = aside - (aside * base).sum(axis=1, keepdims=True) * base
+        cosine = rng.uniform(0.93, 0.96, (2000, 1))
+        near = cosine * base + np.sqrt(1 - cosine**2) * vector_links.unit(aside)
+        index = vector_links.fit_index(vectors[:20_000], 400_000, 0.93, 0.98)
+        there, back = index.nearest_cells(base), index.nearest_cells(near)
+        met = (there == back[:, :1]).any(axis=1) | (back == there[:, :1]).any(axis=1)
+        assert met.mean() >= 0.95
+
+
+def test_cells_before_equal_a_full_ranking():
+    rng = np.random.default_rng(4)
+    index = vector_links.MultiIndex((rng.normal(size=(9, 4)), rng.normal(size=(7, 4))), 63)
+    one, other = rng.normal(size=(50, 8)), rng.normal(size=(50, 8))
+    rank = (index.nearest_cells(one) == index.nearest_cells(other)[:, :1]).argmax(axis=1)
+    assert (vector_links.cells_before(index, one, other) == rank).all()
+
+
 def test_mix_reaches_its_targets(spark, odd_docs, no_docs):
     rows = [(k, f"s{k % 3}" if k % 7 else None, "w " * (5 + k % 11)) for k in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
@@ -143,6 +167,27 @@ def test_archives_give_back_every_page(spark):
     assert warc.read_archives(spark, none).count() == 0
 
 
+def test_archives_have_a_largest_size_and_a_dictionary_each(spark, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BATCHES", 5)
+    draw = np.random.default_rng(1)
+    # Made-up pages that hardly compress, some without an id; columns that archives have, too.
+    rows = [(k if k % 50 else None, f"http://x/{k}", draw.bytes(40_000).hex(), "own", "own") for k in range(400)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, digest string, payload string").coalesce(1)
+    path = run_dir(spark, "test-archives")
+    warc.write_archives(warc.mark_revisits(pages), path)
+    sizes = [r.length for r in spark.read.format("binaryFile").load(path).select("length").collect()]
+    assert len(sizes) > 2 and max(sizes) < 5 * (warc.BATCH_BYTES + 50_000) + warc.DICTIONARY_BYTES
+    assert sorted(r.payload.decode() for r in warc.read_archives(spark, path).collect()) == sorted(r[2] for r in rows)
+
+
+def test_pages_without_an_id_stay_without(spark, tmp_path):
+    rows = [(None, "u", "<p>made up</p>" * 20), (None, "u", None), (4, None, "<p>made up</p>" * 20), (9, None, "<p>made up</p>" * 20)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = warc.page_archive(spark, str(tmp_path)).collect()
+    assert sorted(((r.page_id, r.record_type, r.refers_to) for r in found), key=str) == sorted(
+        [(None, "response", None), (None, "response", None), (4, "response", None), (9, "revisit", 4)], key=str)
+
+
 def test_archives_are_plain_zstandard_frames():
     import zstandard
 
