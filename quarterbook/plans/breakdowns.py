@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterbook.operators.indicators import count_pair, sum_pair
+from quarterbook.operators.reshape import first_non_null
 from quarterbook.period import Period
 from quarterbook.plans.reports import TAX_ID_LIST, PeriodFrames, in_quarter
 
@@ -124,11 +125,11 @@ def indicators_by_company_size(spark: SparkSession, folder: str,
 def participation(frames: PeriodFrames) -> DataFrame:
     """Per tax id of the fact: projects, units, first and last contract, value of
     its distinct projects (the project report's value), registered flag."""
-    facts = frames.facts.where(F.col("cnpj").isNotNull())
+    stored = frames.stored_facts
+    facts = stored.where(F.col("cnpj").isNotNull())
     per_pair = facts.groupBy("cnpj", "codigo_projeto").agg(
         F.min("data_contrato").alias("first"), F.max("data_contrato").alias("last"))
-    values = frames.report.select(F.col(CODE).alias("codigo_projeto"),
-                                  F.col("embrapii_15_val_total").alias("value"))
+    values = stored.groupBy("codigo_projeto").agg(first_non_null("valor_total", "_row").alias("value"))
     per_company = per_pair.join(values, "codigo_projeto", "left").groupBy("cnpj").agg(
         F.count(F.lit(1)).alias("projects"),
         F.min("first").alias("first_contract"), F.max("last").alias("last_contract"),
@@ -210,8 +211,10 @@ def cross_state_partnerships(spark: SparkSession, folder: str,
     rows = _frames(spark, folder, period).company_report.select(
         F.col("embrapii_emp_07_uf_ict").alias("unit_uf"), F.col("uf").alias("company_uf"),
         F.col("embrapii_emp_06_cod_proj").alias("proj"), F.col("embrapii_emp_01_cnpj_empresa").alias("cnpj"))
-    return rows.groupBy("unit_uf", "company_uf").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("proj").alias("projects"),
+    # Rows that repeat a pair are counted first: counting distinct values repeats what it gets.
+    pairs = rows.groupBy("unit_uf", "company_uf", "proj", "cnpj").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("unit_uf", "company_uf").agg(
+        F.sum("n").alias("rows"), F.count_distinct("proj").alias("projects"),
         F.count_distinct("cnpj").alias("companies"))
 
 

@@ -19,13 +19,14 @@ from quarterbook.period import Period, resolve_period
 from quarterbook.plans.quarterly import COMPANY_TABLE, PROJECT_TABLE, UNIT_TABLE
 from quarterbook.plans.reports import (
     PeriodFrames,
+    bridge_with_companies,
     build_company_report,
     build_unit_indicators,
     published_project_report,
 )
 from quarterbook.plans.series import SERIES_COLUMNS, indicators_as_series
 from quarterbook.session import run_concurrently, run_dir, shared_dir
-from quarterbook.sinks.catalog import clear_table, ensure_database, load_table, point_table, table_rows
+from quarterbook.sinks.catalog import clear_table, ensure_database, load_table, point_table, store_in_buckets, table_rows
 from quarterbook.sinks import tables
 from quarterbook.sinks.tables import (
     PERIOD_COLUMN,
@@ -192,16 +193,29 @@ def restore_period(spark: SparkSession, folder: str) -> DataFrame:
         for key, name in names.items()])
 
 
+def frames_of_periods(spark: SparkSession, inputs: Inputs, periods: list[Period | str]) -> list[PeriodFrames]:
+    """Frames of several periods over one set of inputs.
+
+    The bridge with its companies is the same for all of them. It is stored once in
+    buckets of project codes, and every period's projects are joined to it where it lies.
+    """
+    root = run_dir(spark, "bridge")
+    database = f"bridge_{root.rsplit('/', 1)[1][:12]}"
+    ensure_database(spark, database, root)
+    bridge = store_in_buckets(bridge_with_companies(inputs), database, "bridge_with_companies", "codigo_projeto", root)
+    return [PeriodFrames(inputs, period, bridge) for period in periods]
+
+
 def publish_period(spark: SparkSession, folder: str) -> DataFrame:
     """Query: the project report of 202409 published twice and of 202406 once
     into one period-partitioned table with a run history; returns, per period,
     the published rows and the runs kept in the history."""
     table = run_dir(spark, "publish")
     schema = None
-    for label in ("202409", "202409", "202406"):
-        report = published_project_report(PeriodFrames.read(spark, folder, label).report)
+    for frames in frames_of_periods(spark, Inputs.read(spark, folder), ["202409", "202409", "202406"]):
+        report = published_project_report(frames.report)
         schema = report.schema
-        tables.publish_period(report, table, label)
+        tables.publish_period(report, table, frames.period.dt_ref)
     published = read_published(spark, table, schema).groupBy(PERIOD_COLUMN).agg(
         F.count(F.lit(1)).alias("rows"))
     runs = list_runs(spark, table).groupBy(PERIOD_COLUMN).agg(
@@ -271,9 +285,9 @@ def merge_indicator_history(spark: SparkSession, folder: str) -> DataFrame:
     history keyed by period and unit; returns the history."""
     root = run_dir(spark, "indicator_history")
     schema = None
-    for label in ("202406", "202409", "202409"):
-        batch = indicators_as_series(PeriodFrames.read(spark, folder, label).unit_report)
+    for frames in frames_of_periods(spark, Inputs.read(spark, folder), ["202406", "202409", "202409"]):
+        batch = indicators_as_series(frames.unit_report)
         schema = batch.schema
-        merge_period(batch, root, label)
+        merge_period(batch, root, frames.period.dt_ref)
     return read_published(spark, root, schema).select(*SERIES_COLUMNS)
 

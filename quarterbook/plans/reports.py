@@ -146,17 +146,22 @@ def projects_as_of(inputs: Inputs, period: Period | None, units: DataFrame | Non
     ).drop("unit_tipo_ict").withColumn("pedidos_pi", F.coalesce(F.col("pedidos_pi"), F.lit(0)).cast("long"))
 
 
+def bridge_with_companies(inputs: Inputs, companies: DataFrame | None = None) -> DataFrame:
+    """Bridge rows with the columns of their enriched registry rows, prefixed ``emp_``."""
+    companies = companies if companies is not None else enrich_companies(inputs)
+    return left_lookup(inputs.bridge, companies.drop("uf"), {"cnpj": "cnpj"}, prefix="emp_")
+
+
 def build_facts(inputs: Inputs, period: Period | None, companies: DataFrame | None = None,
-                units: DataFrame | None = None) -> DataFrame:
+                units: DataFrame | None = None, bridge: DataFrame | None = None) -> DataFrame:
     """Wide project-by-company fact as of the cut-off.
 
     Each bridge row pairs with every portfolio row of the same code (no match:
     dropped), every enriched registry row of its tax id (none: company columns
     null) and the unit's attributes. Company columns carry the prefix ``emp_``
-    and unit columns ``ict_``.
+    and unit columns ``ict_``. ``bridge`` may give stored :func:`bridge_with_companies` rows.
     """
-    companies = companies if companies is not None else enrich_companies(inputs)
-    bridge_companies = left_lookup(inputs.bridge, companies.drop("uf"), {"cnpj": "cnpj"}, prefix="emp_")
+    bridge_companies = bridge if bridge is not None else bridge_with_companies(inputs, companies)
     projects = projects_as_of(inputs, period, units)
     facts = bridge_companies.alias("b").join(
         projects.alias("p"), F.col("b.codigo_projeto") == F.col("p.codigo_projeto"), "inner"
@@ -428,8 +433,9 @@ class PeriodFrames:
     same plan, it does not cache data.
     """
 
-    def __init__(self, inputs: Inputs, period: Period | str | None = None):
+    def __init__(self, inputs: Inputs, period: Period | str | None = None, bridge: DataFrame | None = None):
         self.inputs = inputs
+        self.bridge = bridge
         self.period = resolve_period(period)
         self._cache: dict[str, DataFrame] = {}
 
@@ -452,7 +458,17 @@ class PeriodFrames:
 
     @property
     def facts(self) -> DataFrame:
-        return self._get("facts", lambda: build_facts(self.inputs, self.period, self.companies, self.units))
+        return self._get("facts", lambda: build_facts(
+            self.inputs, self.period, self.companies, self.units, self.bridge))
+
+    @property
+    def stored_facts(self) -> DataFrame:
+        """The fact's keys, date and value, stored once for figures that read them several times."""
+        def build() -> DataFrame:
+            shared_dir(self.inputs.portfolio.sparkSession)
+            return self.facts.select("_row", "codigo_projeto", "cnpj", "unidade_embrapii", "data_contrato", "valor_total").checkpoint()
+
+        return self._get("stored_facts", build)
 
     @property
     def report(self) -> DataFrame:

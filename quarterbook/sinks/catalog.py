@@ -48,6 +48,19 @@ def point_table(spark: SparkSession, database: str, table: str, schema: StructTy
         spark.catalog.createTable(name, path=folder, source="parquet", schema=schema)
 
 
+def store_in_buckets(df: DataFrame, database: str, table: str, key: str, location: str) -> DataFrame:
+    """Stores ``df`` as a new table in hash buckets of ``key``, sorted by it, and returns the table.
+
+    There are as many buckets as shuffle partitions, so a join or aggregation by ``key``
+    reads the buckets where they lie and shuffles the other side only.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(key)
+     .option("path", f"{location}/{table}").saveAsTable(f"`{database}`.`{table}`"))
+    return table_rows(spark, database, table)
+
+
 def table_rows(spark: SparkSession, database: str, table: str) -> DataFrame:
     return spark.table(f"`{database}`.`{table}`")
 

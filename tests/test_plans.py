@@ -31,6 +31,25 @@ def test_report_scan_reads_only_declared_columns(spark, sf001, capsys):
     assert "ReadSchema: struct<codigo_projeto:string,cnpj:string,_row:bigint>" in plan
 
 
+def test_later_periods_join_the_stored_bridge_without_shuffling_it(spark, odd, capsys):
+    from quarterbook.plans.publishing import frames_of_periods
+    from quarterbook.sources.inputs import Inputs
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        frames, = frames_of_periods(spark, Inputs.read(spark, odd), ["202406"])
+        facts = frames.facts
+        facts.explain()
+        plan = capsys.readouterr().out.split("\n")
+        scan = next(k for k, line in enumerate(plan) if "Bucketed: true" in line)
+        join = max(k for k, line in enumerate(plan[:scan]) if "SortMergeJoin" in line)
+        assert "codigo_projeto" in plan[join] and not any("Exchange" in line for line in plan[join:scan])
+        assert normalised(facts.collect()) == normalised(PeriodFrames.read(spark, odd, "202406").facts.select(facts.columns).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_latest_files_limits_each_folder_before_the_shuffle(spark, sf001, capsys):
     plan = plan_text(library.latest_files(spark, sf001), capsys)
     assert "WindowGroupLimit" in plan

@@ -119,7 +119,7 @@ def test_a_table_shows_the_files_it_is_pointed_at(spark, tmp_path):
         df.write.parquet(folder)
         point_table(spark, "pointed_in_test", "t", df.schema, folder)
         assert normalised(spark.table("pointed_in_test.t").collect()) == normalised(df.collect())
-    assert sorted(p.name for p in tmp_path.iterdir() if p.name.startswith("run")) == ["0-other", "1-first", "run2"]
+    assert sorted(p.name for p in tmp_path.iterdir() if p.name.startswith("run")) == ["run0", "run1", "run2"]
 
 
 def test_only_complete_runs_count_and_an_empty_one_replaces_the_last(spark, tmp_path):
