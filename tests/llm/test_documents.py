@@ -7,6 +7,7 @@ import hashlib
 import math
 import re
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -177,7 +178,7 @@ def test_toxic_texts_score_high(spark):
     assert sum(right) >= 95 and all(0 <= row.score <= 1 for row in found.values())
 
 
-def test_base_scores_equal_plain_counts_and_the_model_beats_them(odd_docs, odd_rows):
+def test_base_scores_equal_plain_counts(odd_docs, odd_rows):
     held_out = lambda k: k % 10 == 3
     found = by_id(neural_lm.score_texts(odd_docs, odd_docs.where("doc_id % 10 <> 3")))
     tokens = lambda text: re.findall(WORDS, folded(text or "")) + ["\n"]
@@ -191,14 +192,57 @@ def test_base_scores_equal_plain_counts_and_the_model_beats_them(odd_docs, odd_r
         assert row.base_score == pytest.approx(base, rel=1e-9)
 
 
-def test_model_probabilities_add_up_to_one():
-    import numpy as np
-
-    steps = np.zeros((neural_lm.SYMBOLS,) * 2)
-    steps[:8, :8] = 1 + 50 * np.eye(8)
-    chances = 10 ** neural_lm.train(steps, rounds=200)
-    assert np.allclose(chances.sum(axis=1), 1, atol=1e-4)
-    assert all(chances[k].argmax() == k for k in range(8))
+def test_scores_equal_a_plain_sum_of_probabilities(spark, odd_docs, odd_rows):
+    learn = odd_docs.where("doc_id % 10 <> 3")
+    counts = collections.Counter(t for doc_id, text, *_ in odd_rows if doc_id % 10 != 3 for t in re.findall(WORDS, folded(text or "")))
+    words = neural_lm.build_vocabulary(neural_lm.count_words(learn), learn.count())
+    model = neural_lm.train(neural_lm.sample_windows(learn, words), words.often)
+    found = by_id(neural_lm.score_texts(odd_docs, learn))
+    code = lambda word: [int(x[0]) for x in neural_lm.word_codes(one_block(word))[:2]]
+    symbol = lambda word: int(words.symbols(*([x] for x in map(np.int64, code(word))))[0])
+    members = collections.defaultdict(list)
+    for word in counts:
+        members[symbol(word)].append(word)
+    for doc_id in (0, 13, 103, 203, 300, 301, 304):
+        text = next(r[1] for r in odd_rows if r[0] == doc_id)
+        seen, total = [words.end] * neural_lm.CONTEXT, 0.0
+        for word in re.findall(WORDS, folded(text or "")) + [None]:
+            now = words.end if word is None else symbol(word)
+            chances = 10 ** model.log_chances(np.array([[*seen, k] for k in range(words.end + 1)]))
+            assert chances.sum() == pytest.approx(1, abs=1e-3)
+            total += math.log10(chances[now])
+            if word and now >= len(words.words.keys):
+                total += math.log10((counts[word] + 0.1) / (sum(counts[w] for w in members[now]) + 0.1 * (len(members[now]) + 1)))
+            seen = [now, *seen[:-1]]
+        assert found[doc_id].score == pytest.approx(total, rel=1e-3, abs=1e-3)
+
+
+def one_block(text: str):
+    from quarterbook.llm.text import Block
+
+    data = np.frombuffer(text.encode(), np.uint8)
+    return Block(data, np.array([0, len(data)]), np.zeros(1, bool))
+
+
+def test_model_learns_what_follows_what():
+    # Made-up windows: each symbol follows the one three places before.
+    draw = np.random.default_rng(1)
+    rows = draw.integers(0, 8, (20_000, neural_lm.CONTEXT + 1)).astype(np.int32)
+    rows[:, -1] = rows[:, 2]
+    model = neural_lm.train(rows, np.bincount(rows[:, -1], minlength=10).astype(float), steps=1500)
+    chances = 10 ** model.log_chances(rows[:500])
+    assert chances.mean() > 0.8
+
+
+def test_longer_corpora_get_more_symbols_and_better_scores(spark, sf001, sf01):
+    sizes = []
+    for folder in (sf001, sf01):
+        docs = read_corpus(spark, folder)
+        words = neural_lm.build_vocabulary(neural_lm.count_words(docs), docs.count())
+        sizes.append(len(neural_lm.sample_windows(docs, words)))
+    assert sizes[1] > 1.5 * sizes[0]
+    held_out = neural_lm.document_scores(spark, sf01).where("held_out").selectExpr("sum(score) score", "sum(base_score) base").first()
+    assert held_out.score > 0.93 * held_out.base
 
 
 def test_encoding_equals_the_library(odd_docs, odd_rows):
