@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.operators.indicators import count_pair, sum_pair
 from quarterbook.operators.reshape import first_non_null
-from quarterbook.period import Period
+from quarterbook.period import Period, quarter_label
 from quarterbook.plans.reports import TAX_ID_LIST, PeriodFrames, in_quarter
 
 UNIT = "embrapii_02_nome_ict"
@@ -320,3 +320,28 @@ def explode_published_lists(spark: SparkSession, folder: str, period: Period | s
         F.col(lists[0]).alias("cod_ibge_empresa"), F.col(lists[1]).alias("nome_municipio_empresa"),
         F.col(lists[2]).alias("nome_empresa"), F.col(lists[3]).alias("cnae_empresa"),
         F.col(lists[4]).alias("nome_cnae_empresa"))
+
+
+def value_by_execution_quarter(spark: SparkSession, folder: str, period: Period | str | None = None) -> DataFrame:
+    """Per unit and calendar quarter, what falls due of its projects' value and funder money.
+
+    An amount accrues evenly by day from the contract to the end date, both included, in
+    whole cents, so that a project's quarters add up to its amount. Projects without an end
+    date, or with one before the contract, count whole under the null quarter.
+    """
+    begin, end = F.col("embrapii_10_dt_contrato"), F.col("embrapii_11_dt_final")
+    cents = lambda amount: (F.col(amount) * 100).cast("decimal(23,0)")
+    projects = _frames(spark, folder, period).report.select(
+        F.col(UNIT).alias("unit"), begin.alias("begin"), (F.datediff(end, begin) + 1).alias("days"),
+        cents("embrapii_15_val_total").alias("value"), cents("embrapii_16_val_aporte_embrapii").alias("funder"),
+        F.explode_outer(F.when(end >= begin, F.sequence(
+            F.trunc(begin, "quarter"), F.trunc(end, "quarter"), F.expr("interval 3 months")))).alias("first"))
+    # Days of the term that are over before the quarter, and by its end.
+    before = F.greatest(F.datediff("first", "begin"), F.lit(0))
+    by_end = F.least(F.datediff(F.add_months("first", 3), "begin"), "days")
+    placed = projects.withColumns({"before": before, "by_end": by_end})
+    share = lambda amount: F.when(F.col("first").isNull(), F.col(amount)).otherwise(
+        F.expr(f"{amount} * by_end div days - {amount} * before div days"))
+    total = lambda amount, digits: (F.coalesce(F.sum(share(amount)), F.lit(0)) / 100).cast(f"decimal({digits},2)").alias(amount)
+    return placed.groupBy("unit", quarter_label(F.col("first")).alias("quarter")).agg(
+        F.count(F.lit(1)).alias("projects"), total("value", 31), total("funder", 28))

@@ -21,6 +21,7 @@ QUERIES = [
     ("funding_mix_by_unit", b.funding_mix_by_unit),
     ("cross_state_partnerships", b.cross_state_partnerships),
     ("active_projects_by_unit", b.active_projects_by_unit),
+    ("value_by_execution_quarter", b.value_by_execution_quarter),
     ("new_companies_by_unit", b.new_companies_by_unit),
     ("top_units_quarter", b.top_units_quarter),
     ("multi_company_projects", b.multi_company_projects),
@@ -80,3 +81,11 @@ def test_report_rows_cover_list_items(spark, request, which):
                .join(multi, F.col("c") == F.col("_m")).select("cod_projeto").distinct())
     clean = counts.join(touched, "cod_projeto", "left_anti")
     assert clean.where("report_rows != list_items").count() == 0
+
+
+def test_money_due_by_quarter_adds_up_to_the_report(spark, odd):
+    from quarterbook.plans.reports import PeriodFrames
+
+    due = b.value_by_execution_quarter(spark, odd).selectExpr("sum(value)", "sum(funder)").first()
+    report = PeriodFrames.read(spark, odd).report.selectExpr("sum(embrapii_15_val_total)", "sum(embrapii_16_val_aporte_embrapii)").first()
+    assert tuple(due) == tuple(report)
