@@ -19,28 +19,37 @@ from quarterbook.session import run_dir
 
 
 def drop_bad_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that are too short, too repetitive or mostly boilerplate lines."""
+    """Drops documents that are too short, too repetitive or mostly boilerplate lines.
+
+    Null and empty texts are too short. Rows that repeat are judged alike.
+    """
     return keep_good_documents(docs, learn_line_model(docs, read_corpus(spark, folder, "labels")))
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that aren't mainly in one of the corpus's own languages."""
+    """Drops documents that aren't mainly in one of the corpus's own languages.
+
+    Those are learned from ``lang`` where it is given. If it never is, no document can stay.
+    """
     filters = learn_filters(docs)
     return keep_known_languages(docs, filters, learn_levels(docs, filters))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
+    """Keeps one document of each group of near copies, whether ids are there, missing or shared."""
     return keep_one_of_each(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Takes documents by source weights; those of small sources may come up to three times."""
+    """Takes documents by source weights; those of small sources may come up to three times.
+
+    Documents without a source are a source of their own, and those without words are taken once.
+    """
     return mix_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document in the mix."""
+    """Token ids of every document in the mix; null and empty texts have none."""
     return encode_documents(docs, tokenizer_spec())
 
 
