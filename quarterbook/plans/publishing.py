@@ -151,9 +151,6 @@ def key_ordered_report(spark: SparkSession, folder: str, period: Period | str |
         F.min(code).alias("first_project"), F.max(code).alias("last_project"), F.count(F.lit(1)).alias("rows"))
 
 
-VALUE_COLUMNS = {"project": "embrapii_15_val_total", "unit": "ind_embrapii_05_valor_proj_acum", "company": "embrapii_emp_20_val_total"}
-
-
 def restore_reports(spark: SparkSession, root: str, dt_ref: str, run: str, database: str | None = None) -> None:
     """Brings a period's three reports back as ``run`` published them, from the history alone.
 
@@ -173,26 +170,6 @@ def restore_reports(spark: SparkSession, root: str, dt_ref: str, run: str, datab
     run_concurrently(restore, list(tables_of))
 
 
-def restore_period(spark: SparkSession, folder: str) -> DataFrame:
-    """Query: the reports of 202409 published with the right dates, then over them with the dates
-    of the quarter before, and brought back; returns each table's rows before and after, and its value."""
-    root = run_dir(spark, "restore")
-    right, before = Period.of("202409"), Period.of("202406")
-    database = f"restored_{root.rsplit('/', 1)[1][:12]}"
-    ensure_database(spark, database, f"{root}/catalog")
-    inputs, names, first = Inputs.read(spark, folder), period_tables(right), run_timestamp()
-    publish_reports(spark, PeriodFrames(inputs, right), root, database, first)
-    wrong = Period(right.dt_ref, before.start, before.end, right.generated)
-    publish_reports(spark, PeriodFrames(inputs, wrong), root, database)
-    rows_wrong = {key: table_rows(spark, database, name).count() for key, name in names.items()}
-    restore_reports(spark, root, right.dt_ref, first, database)
-    return reduce(DataFrame.unionByName, [
-        table_rows(spark, database, name).agg(
-            F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(VALUE_COLUMNS[key]), F.lit(0)).cast("decimal(38,2)").alias("value"))
-        .select(F.lit(name).alias("table_name"), F.lit(rows_wrong[key]).cast("long").alias("rows_wrong"), "rows", "value")
-        for key, name in names.items()])
-
-
 def frames_of_periods(spark: SparkSession, inputs: Inputs, periods: list[Period | str]) -> list[PeriodFrames]:
     """Frames of several periods over one set of inputs.
 
