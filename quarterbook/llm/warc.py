@@ -13,7 +13,6 @@ Payloads met before are stored once: later pages refer to the first with a
 
 from __future__ import annotations
 
-import io
 import re
 import struct
 from collections.abc import Callable, Iterable, Iterator
