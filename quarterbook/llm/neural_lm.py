@@ -9,14 +9,17 @@ vector, which is compared with those of all symbols.
 Symbols are dealt into classes, so that a probability is that of the class times that
 within it, and normalising it takes a few dozen products instead of thousands. The
 model is trained in numpy by noise-contrastive estimation: it learns to tell the true
-next symbols in windows from the corpus from drawn ones. Batched matrix products then
-give normalised log-probabilities.
+next symbols from drawn ones. It starts from windows drawn from the corpus. Then every
+task goes on with all windows of its texts, and what the tasks have learned of a vector
+is averaged by how often they met it. So each text learned from leaves its mark. Batched
+matrix products then give normalised log-probabilities.
 
 Counts of rare words are never gathered: texts are joined to them by Spark.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +36,7 @@ from quarterbook.session import ship_package
 # root of the corpus's tokens, but at least so many.
 SYMBOL_SHARE = 0.25
 LEAST_SYMBOLS = 511
-# Windows that the model is trained on, for each unit of that square root.
+# Windows that the model's first vectors are trained on, for each unit of that square root.
 WINDOW_SHARE = 100
 # Words whose counts every task holds, at most.
 FREQUENT_WORDS = 200_000
@@ -44,6 +47,9 @@ CONTEXT = 4
 # Drawn symbols for each true one, and classes drawn for a whole batch.
 NOISE = 8
 CLASS_NOISE = 32
+# Windows that are worked on at once, and the length of a vector's first step on all texts.
+STRIDE = 32_768
+RATE = 0.1
 
 _WORDS = byte_table(separators=b" \t\n\x0b\x0c\r", fold_case=True)
 _FOLDED = np.arange(256, dtype=np.int64)
@@ -178,7 +184,11 @@ def windows(codes: np.ndarray, ending: np.ndarray, bounds: np.ndarray, words: Vo
 def sample_windows(docs: DataFrame, words: Vocabulary) -> np.ndarray:
     """Windows from all over the corpus, chosen by a hash of the words and places, in a fixed order."""
     wanted = WINDOW_SHARE * np.sqrt(words.n_tokens)
-    share = np.uint64(min(1.0, wanted / max(words.n_tokens, 1)) * (2**63 - 1))
+    share = min(1.0, wanted / max(words.n_tokens, 1))
+    # Of a large corpus, some of the texts are enough to draw from.
+    parts = max(1, int(1 / (8 * share))) if share else 1
+    docs = docs.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == 0)
+    share = np.uint64(share * parts * (2**63 - 1))
     shared = docs.sparkSession.sparkContext.broadcast(words)
 
     def run(batches):
@@ -216,25 +226,29 @@ class Model(NamedTuple):
     def log_chances(self, rows: np.ndarray) -> np.ndarray:
         """log10 P(last symbol of each window | those before it), normalised."""
         out = np.zeros(len(rows))
-        for first in range(0, len(rows), 1 << 15):
-            at = self.place[rows[first : first + (1 << 15)]]
-            expected = sum(self.given[k][at[:, k]] for k in range(CONTEXT))
+        for first in range(0, len(rows), STRIDE):
+            at = self.place[rows[first : first + STRIDE]]
+            expected = sum(self.given[k].take(at[:, k], axis=0) for k in range(CONTEXT))
             group, within = np.divmod(at[:, -1], self.size)
             chance = _picked(expected @ self.class_vectors.T + self.class_bias, group)
-            order = np.argsort(group, kind="stable")
+            order = np.argsort(group.astype(np.uint16) if len(self.class_bias) < 1 << 16 else group, kind="stable")
             ends = np.searchsorted(group[order], np.arange(len(self.class_bias) + 1))
+            expected, within, own_chance = expected.take(order, axis=0), within[order], np.zeros(len(at))
             for k in np.flatnonzero(np.diff(ends)):
-                mine, own = order[ends[k] : ends[k + 1]], slice(k * self.size, (k + 1) * self.size)
-                chance[mine] += _picked(expected[mine] @ self.vectors[own].T + self.bias[own], within[mine])
-            out[first : first + (1 << 15)] = chance
+                mine, own = slice(ends[k], ends[k + 1]), slice(k * self.size, (k + 1) * self.size)
+                own_chance[mine] = _picked(expected[mine] @ self.vectors[own].T + self.bias[own], within[mine])
+            chance[order] += own_chance
+            out[first : first + STRIDE] = chance
         return out / np.log(10)
 
 
 def _picked(scores: np.ndarray, column: np.ndarray) -> np.ndarray:
     """Each row's log-softmax at one column."""
-    scores -= scores.max(axis=1, keepdims=True)
     own = scores[np.arange(len(scores)), column]
-    return own - np.log(np.exp(scores, out=scores).sum(axis=1))
+    if scores.size and (scores.max() > 80 or own.min() < -80):
+        highest = scores.max(axis=1)
+        scores, own = scores - highest[:, None], own - highest
+    return own - np.log(np.exp(scores, out=scores) @ np.ones(scores.shape[1], np.float32))
 
 
 def _summed(rows: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
@@ -311,6 +325,92 @@ def train(rows: np.ndarray, often: np.ndarray, steps: int = 300, batch: int = 20
     return Model(place, size, np.stack([context @ one for one in turn]), vectors, bias[:, 0], class_vectors, class_bias[:, 0])
 
 
+def _stacked(model: Model) -> np.ndarray:
+    """All vectors of the model below one another, with their biases in a last column."""
+    free = np.zeros((CONTEXT * len(model.vectors), 1), np.float32)
+    return np.block([[model.given.reshape(-1, VECTOR), free], [model.vectors, model.bias[:, None]], [model.class_vectors, model.class_bias[:, None]]])
+
+
+def go_on(model: Model, often: np.ndarray, pieces: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Trains the model further on every window of ``pieces``, each once.
+
+    Returns its vectors as :func:`_stacked` has them, and how often each was met. Classes
+    are compared with each other, and each true symbol with one drawn from its class. A
+    vector's steps get shorter the more it has moved.
+    """
+    table, rng = _stacked(model), np.random.default_rng(3)
+    places, groups, size = len(model.vectors), len(model.class_bias), model.size
+    own, classes = CONTEXT * places, (CONTEXT + 1) * places
+    mass = np.full(places, 1e-6)
+    mass[model.place] = often + 0.5
+    of_group = mass.reshape(groups, size).sum(axis=1)
+    log_own = np.log(mass / np.repeat(of_group, size)).astype(np.float32)
+    # Symbols drawn for each class in advance, from which steps pick.
+    first, spread = np.arange(groups)[:, None] * size, (np.arange(1024) + rng.random(1024)) / 1024
+    begin = np.cumsum(of_group) - of_group
+    draws = np.clip(np.searchsorted(np.cumsum(mass), begin[:, None] + spread * of_group[:, None], "right"), first, first + size - 1)
+    met, moved, width = np.zeros(len(table), np.int64), np.ones(len(table), np.float32), np.arange(VECTOR + 1)
+    for rows in pieces:
+        rows = model.place[rows[rng.permutation(len(rows))]].astype(np.int64)
+        for start in range(0, len(rows), STRIDE):
+            some = rows[start : start + STRIDE]
+            target, group = some[:, -1], some[:, -1] // size
+            at = [some[:, k] + k * places for k in range(CONTEXT)]
+            expected = sum(table.take(one, axis=0) for one in at)
+            expected[:, -1] = 1
+            chance = expected @ table[classes:].T
+            chance = np.exp(chance - chance.max(), out=chance) + np.float32(1e-30)
+            miss = chance * (-1 / (chance @ np.ones(groups, np.float32)))[:, None]
+            miss[np.arange(len(some)), group] += 1
+            back, slopes = miss @ table[classes:], []
+            for true, one in ((1, target), (0, draws[group, rng.integers(0, draws.shape[1], len(some))])):
+                vectors = table.take(one + own, axis=0)
+                score = np.einsum("bd,bd->b", expected, vectors) - log_own[one]
+                pull = (true - 1 / (1 + np.exp(-np.clip(score, -30, 30))))[:, None]
+                back += pull * vectors
+                at.append(one + own)
+                slopes.append(pull * expected)
+            back[:, -1] = 0
+            slope = np.zeros(table.shape, np.float32)
+            for one, by in zip(at, [back] * CONTEXT + slopes):
+                for k in range(0, len(one), 1024):
+                    np.add.at(slope.reshape(-1), (one[k : k + 1024, None] * (VECTOR + 1) + width).reshape(-1), by[k : k + 1024].reshape(-1))
+            slope[classes:] = miss.T @ expected
+            times = np.bincount(np.concatenate(at), minlength=len(table))
+            times[classes:] = len(some)
+            met += times
+            touched = np.flatnonzero(times)
+            slope = slope.take(touched, axis=0)
+            moved[touched] += np.einsum("bd,bd->b", slope, slope) / VECTOR
+            table[touched] += RATE * slope / np.sqrt(moved[touched])[:, None]
+    return table, met
+
+
+def learn(docs: DataFrame, words: Vocabulary) -> Model:
+    """The model of all texts of ``docs``."""
+    model = train(sample_windows(docs, words), words.often)
+    shared = docs.sparkSession.sparkContext.broadcast((words, model))
+    names = [f"v{k}" for k in range(VECTOR + 1)]
+
+    def run(batches):
+        words, model = shared.value
+        pieces = (windows(*word_codes(block), words)[0] for batch in batches for _, _, block in blocks(batch.column(0)))
+        table, met = go_on(model, words.often, pieces)
+        at = np.flatnonzero(met)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(met[at]), *(pa.array(column) for column in table[at].T)], names=["at", "met", *names])
+
+    mean = [(F.sum(F.col(name) * F.col("met")) / F.sum("met")).cast("float").alias(name) for name in names]
+    found = (docs.select("text").mapInArrow(run, "at long, met long, " + ", ".join(f"{name} float" for name in names))
+             .groupBy("at").agg(*mean).toArrow())
+    table, places = _stacked(model), len(model.vectors)
+    table[found["at"].to_numpy()] = np.stack([found[name].to_numpy() for name in names], axis=1)
+    given, own, classes = np.split(table, [CONTEXT * places, (CONTEXT + 1) * places])
+    bias = own[:, -1].copy()
+    bias[len(words.often) :] = -1e9
+    return model._replace(given=given[:, :-1].reshape(model.given.shape).copy(), vectors=own[:, :-1].copy(), bias=bias,
+                          class_vectors=classes[:, :-1].copy(), class_bias=classes[:, -1].copy())
+
+
 def score_texts(docs: DataFrame, learn_from: DataFrame) -> DataFrame:
     """Scores every text of ``docs`` with a model learned from the texts of ``learn_from``.
 
@@ -322,7 +422,7 @@ def score_texts(docs: DataFrame, learn_from: DataFrame) -> DataFrame:
     counted = count_words(learn_from).checkpoint()
     n_texts = learn_from.count()
     words = build_vocabulary(counted, n_texts)
-    shared = docs.sparkSession.sparkContext.broadcast((words, train(sample_windows(learn_from, words), words.often)))
+    shared = docs.sparkSession.sparkContext.broadcast((words, learn(learn_from, words)))
 
     def score(block):
         words, model = shared.value

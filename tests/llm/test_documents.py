@@ -196,7 +196,7 @@ def test_scores_equal_a_plain_sum_of_probabilities(spark, odd_docs, odd_rows):
     learn = odd_docs.where("doc_id % 10 <> 3")
     counts = collections.Counter(t for doc_id, text, *_ in odd_rows if doc_id % 10 != 3 for t in re.findall(WORDS, folded(text or "")))
     words = neural_lm.build_vocabulary(neural_lm.count_words(learn), learn.count())
-    model = neural_lm.train(neural_lm.sample_windows(learn, words), words.often)
+    model = neural_lm.learn(learn, words)
     found = by_id(neural_lm.score_texts(odd_docs, learn))
     code = lambda word: [int(x[0]) for x in neural_lm.word_codes(one_block(word))[:2]]
     symbol = lambda word: int(words.symbols(*([x] for x in map(np.int64, code(word))))[0])
@@ -234,6 +234,14 @@ def test_model_learns_what_follows_what():
     assert chances.mean() > 0.8
 
 
+def test_model_learns_from_texts_that_no_window_was_drawn_from(spark, monkeypatch):
+    monkeypatch.setattr(neural_lm, "WINDOW_SHARE", 0)
+    # Made-up texts: eight words that always follow each other.
+    docs = spark.range(0, 2000, 1, 4).selectExpr("id doc_id", "repeat('one two three four five six seven eight ', 60) text")
+    found = neural_lm.score_texts(docs, docs).selectExpr("sum(score) score", "sum(base_score) base").first()
+    assert found.score > 0.5 * found.base
+
+
 def test_longer_corpora_get_more_symbols_and_better_scores(spark, sf001, sf01):
     sizes = []
     for folder in (sf001, sf01):
