@@ -26,7 +26,7 @@ from quarterbook.plans.reports import (
 )
 from quarterbook.plans.series import SERIES_COLUMNS, indicators_as_series
 from quarterbook.session import run_concurrently, run_dir, shared_dir
-from quarterbook.sinks.catalog import clear_table, ensure_database, load_table, point_table, store_in_buckets, table_rows
+from quarterbook.sinks.catalog import COMPRESSION, clear_table, ensure_database, load_table, point_table, store_in_buckets, table_rows
 from quarterbook.sinks import tables
 from quarterbook.sinks.tables import (
     PERIOD_COLUMN,
@@ -63,7 +63,7 @@ def build_period(spark: SparkSession, frames: PeriodFrames, work: str) -> dict[s
     """The period's three reports; the project report (tax-id lists included)
     is materialised under ``work`` and the other two read from it."""
     lists_path = f"{work}/project_report_with_lists"
-    frames.report.write.mode("overwrite").parquet(lists_path)
+    frames.report.write.mode("overwrite").parquet(lists_path, compression=COMPRESSION)
     report = spark.read.schema(frames.report.schema).parquet(lists_path)
     return {
         "project": published_project_report(report),

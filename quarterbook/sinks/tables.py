@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarterbook.sinks.catalog import COMPRESSION
+
 PERIOD_COLUMN = "dt_ref"
 RUN_COLUMN = "run_ts"
 # Files that mark a run as expired, and as being read.
@@ -42,7 +44,7 @@ def publish_period(df: DataFrame, root: str, dt_ref: str, order_by: tuple[str, .
         df = df.sortWithinPartitions(*order_by)
     folder = run_folder(root, dt_ref, run or run_timestamp())
     _made_here.add(folder)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=COMPRESSION)
 
 
 def in_key_order(df: DataFrame, files: int, *keys: str) -> DataFrame:
@@ -150,5 +152,5 @@ def restore_run(spark: SparkSession, root: str, dt_ref: str, run: str) -> str:
     if runs[-1].split(".")[-1] == run.split(".")[-1]:
         return runs[-1]
     restored = f"{run_timestamp()}.{run.split('.')[-1]}"
-    spark.read.parquet(run_folder(root, dt_ref, run)).write.parquet(run_folder(root, dt_ref, restored))
+    spark.read.parquet(run_folder(root, dt_ref, run)).write.parquet(run_folder(root, dt_ref, restored), compression=COMPRESSION)
     return restored

@@ -38,6 +38,18 @@ def test_load_tables_append_doubles_and_overwrite_replaces(spark, sf001):
     assert got == {**{(t, "append"): 2 * v for t, v in n.items()}, **{(t, "overwrite"): v for t, v in n.items()}}
 
 
+def test_company_report_shuffles_project_texts_once_for_each_project(spark, sf001):
+    plan = PeriodFrames.read(spark, sf001, "202409").company_report._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    window = next(k for k, line in enumerate(plan) if "Window [" in line)
+    below = []
+    for line in plan[window + 1 :]:
+        if depth(line) <= depth(plan[window]):
+            break
+        below.append(line)
+    assert below and not any("Project [" in line and "titulo_projeto" in line for line in below)
+
+
 def test_emptied_tables_are_loaded_again(spark, sf001):
     frames = PeriodFrames.read(spark, sf001, "202409")
     n = {"202409_embrapii_dados": frames.report.count(),
