@@ -72,6 +72,19 @@ def build_period(spark: SparkSession, frames: PeriodFrames, work: str) -> dict[s
     }
 
 
+def store_period(spark: SparkSession, frames: PeriodFrames, work: str) -> dict[str, DataFrame]:
+    """The reports of :func:`build_period`, each written once under ``work``, for loads that read them several times."""
+    reports = build_period(spark, frames, work)
+
+    def store(key: str) -> DataFrame:
+        if key == "project":
+            return reports[key]
+        reports[key].write.parquet(f"{work}/{key}_report", compression=COMPRESSION)
+        return spark.read.schema(reports[key].schema).parquet(f"{work}/{key}_report")
+
+    return dict(zip(reports, run_concurrently(store, list(reports))))
+
+
 def publish_reports(spark: SparkSession, frames: PeriodFrames, root: str, database: str | None = None,
                     run: str | None = None) -> dict[str, DataFrame]:
     """Builds a period's three reports and publishes them under ``root``, in key order.
@@ -207,7 +220,7 @@ def load_tables(spark: SparkSession, folder: str, period: Period | str | None =
     p = resolve_period(period)
     root = run_dir(spark, "load")
     frames = PeriodFrames.read(spark, folder, p)
-    reports = build_period(spark, frames, f"{root}/work")
+    reports = store_period(spark, frames, f"{root}/work")
     names = period_tables(p)
     suffix = root.rsplit("/", 1)[1][:12]
     for mode in ("append", "overwrite"):

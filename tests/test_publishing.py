@@ -9,6 +9,7 @@ import pytest
 from quarterbook.period import Period
 from quarterbook.plans import publishing, series
 from quarterbook.plans.reports import PeriodFrames
+from quarterbook.session import run_dir
 from quarterbook.sinks import tables
 from quarterbook.sinks.catalog import ensure_database, point_table
 from quarterbook.sinks.tables import list_runs, read_published
@@ -38,6 +39,14 @@ def test_load_tables_append_doubles_and_overwrite_replaces(spark, sf001):
     assert got == {**{(t, "append"): 2 * v for t, v in n.items()}, **{(t, "overwrite"): v for t, v in n.items()}}
 
 
+def test_stored_reports_load_without_being_built_again(spark, sf001):
+    frames = PeriodFrames.read(spark, sf001, "202409")
+    reports = publishing.store_period(spark, frames, run_dir(spark, "stored"))
+    for report in reports.values():
+        assert "Exchange" not in report._jdf.queryExecution().executedPlan().toString()
+    assert normalised(reports["company"].collect()) == normalised(frames.company_report.collect())
+
+
 def test_company_report_shuffles_project_texts_once_for_each_project(spark, sf001):
     plan = PeriodFrames.read(spark, sf001, "202409").company_report._jdf.queryExecution().optimizedPlan().toString().split("\n")
     depth = lambda line: len(line) - len(line.lstrip(" :+-"))
