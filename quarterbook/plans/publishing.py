@@ -243,7 +243,7 @@ def reload_emptied_tables(spark: SparkSession, folder: str, period: Period | str
     them and loading the reports again; returns each table's rows at every step."""
     p = resolve_period(period)
     root = run_dir(spark, "reload")
-    reports = build_period(spark, PeriodFrames.read(spark, folder, p), f"{root}/work")
+    reports = store_period(spark, PeriodFrames.read(spark, folder, p), f"{root}/work")
     names = period_tables(p)
     database = f"reports_reload_{root.rsplit('/', 1)[1][:12]}"
     location = f"{root}/tables"
