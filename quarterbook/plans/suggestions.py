@@ -1,25 +1,28 @@
 """Industry-code suggestions for companies whose code is missing or unknown,
 learned from the names of companies with known codes.
 
-A multinomial naive Bayes model over folded name tokens, trained and applied
-with Spark aggregations and joins. The exact arg-max over all codes is found
-without pairing every company with every code: a code's score splits into a
-base term that depends only on the company's token count and a boost from the
-tokens the company shares with the code. Companies meet only the codes their
-tokens occur with, plus the best base score for their token count, which
-covers every other code.
+A multinomial naive Bayes model over folded name tokens, trained with Spark
+aggregations. The exact arg-max over all codes is found block by block: names are
+dealt into blocks, each meets the part of the model that its words need, and only
+the best code of each name leaves it.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.text import fold
+from quarterbook.session import ship_package
 from quarterbook.sources.inputs import Inputs, read_table
 
 # Legal-form words that say nothing about a company's activity.
 LEGAL_FORM_WORDS = ("LTDA", "EIRELI", "EPP", "CIA", "SA", "ME", "MEI", "S", "A")
+# Distinct names scored together; a block holds them and the boosts of their words.
+NAMES_PER_BLOCK = 200_000
 
 
 def name_words(name: Column) -> Column:
@@ -55,31 +58,55 @@ def train(labelled: DataFrame, alpha: float = 1.0) -> dict[str, DataFrame]:
 def predict(model: dict[str, DataFrame], targets: DataFrame) -> DataFrame:
     """The rows of ``targets`` (with an ``empresa``) and the best ``code`` and log ``score``.
 
-    Each distinct set of name words is scored once, so equal names always get the
-    same code. The boost table holds at most one row per (token, code), so a set meets
-    at most its size times the size of the classification, however common its words are.
+    Each distinct set of name words is scored once, so equal names always get the same
+    code. The sets are dealt into blocks. A block gets the boosts of its own words, one
+    array for each word, and adds them up there, so no row is made for a name and a code.
     """
+    ship_package(targets.sparkSession)
     named = targets.withColumn("_words", name_words(F.col("empresa")))
-    names = named.select("_words").distinct().withColumn("m", F.size("_words"))
-    codes = model["codes"]
+    distinct = named.select("_words").distinct()
+    blocks = F.greatest(F.lit(targets.sparkSession.sparkContext.defaultParallelism),
+                        F.ceil(distinct.agg(F.count(F.lit(1))).scalar() / NAMES_PER_BLOCK))
+    names = distinct.withColumn("_block", F.pmod(F.xxhash64("_words"), blocks))
+
+    by_word = model["boost"].groupBy("_tok").agg(F.sort_array(F.collect_list(F.struct("code", "boost"))).alias("_b")).select(
+        "_tok", F.col("_b.code").alias("codes"), F.col("_b.boost").alias("boosts"))
+    of_block = names.select(F.col("_block").alias("_part"), F.explode("_words").alias("_tok")).distinct().join(by_word, "_tok")
+    # Every block also gets the codes themselves, as a row without a word.
+    all_codes = model["codes"].agg(F.sort_array(F.collect_list(F.struct("code", "log_prior", "log_unseen"))).alias("_c"))
+    priors = names.select(F.col("_block").alias("_part")).distinct().crossJoin(all_codes).select(
+        "_part", F.lit(None).cast("string").alias("_tok"), F.col("_c.code").alias("codes"),
+        F.col("_c.log_prior").alias("boosts"), F.col("_c.log_unseen").alias("unseen"))
+    parts = of_block.withColumn("unseen", F.lit(None).cast("array<double>")).select(*priors.columns).union(priors)
+    scored = names.groupBy("_block").cogroup(parts.groupBy("_part")).applyInArrow(
+        best_codes, "_scored array<string>, code string, score double")
+    return named.join(scored, F.col("_words") == F.col("_scored"), "left").drop("_words", "_scored")
+
 
-    def score(boost: Column) -> Column:
+def best_codes(names: pa.Table, parts: pa.Table) -> pa.Table:
+    """The best code of each name in a block, and its score; of equal codes the last in order."""
+    words, lists = parts["_tok"].to_pylist(), parts["codes"].combine_chunks()
+    at = words.index(None)
+    codes = lists[at].values
+    prior, unseen = (np.asarray(parts[c][at].values) for c in ("boosts", "unseen"))
+    places = pc.index_in(lists.flatten(), codes).to_numpy()
+    boosts = parts["boosts"].combine_chunks().flatten().to_numpy()
+    ends = np.cumsum(pc.list_value_length(lists).to_numpy())
+    begins = np.concatenate([[0], ends[:-1]])
+    of_word = {word: slice(begin, end) for word, begin, end in zip(words, begins, ends)}
+    found, scores = [], []
+    for name in names["_words"].to_pylist() if len(codes) else ():
+        score = prior + len(name) * unseen
+        for word in name:
+            if word in of_word:
+                score[places[of_word[word]]] += boosts[of_word[word]]
         # Rounded, so that the order of summing can't decide between equal codes.
-        return F.round(F.col("log_prior") + F.col("m") * F.col("log_unseen") + boost, 10).alias("score")
-
-    # Best score of a code sharing no word with a name of m words, for every
-    # m up to the longest name: it stands for all codes a name does not meet.
-    longest = names.agg(F.max("m")).scalar()
-    base_by_m = (codes.withColumn("m", F.explode(F.sequence(F.lit(0), F.coalesce(longest, F.lit(0)))))
-                 .groupBy("m").agg(F.max(F.struct(score(F.lit(0.0)), "code")).alias("b")))
-    shared = (names.withColumn("_tok", F.explode("_words")).join(model["boost"], "_tok")
-              .groupBy("_words", "m", "code").agg(F.sum("boost").alias("boost"))
-              .join(codes, "code")
-              .groupBy(F.col("_words").alias("_shared")).agg(F.max(F.struct(score(F.col("boost")), "code")).alias("s")))
-    best = F.greatest("s", "b")
-    scored = (names.join(base_by_m, "m", "left").join(shared, F.col("_words") == F.col("_shared"), "left")
-              .select(F.col("_words").alias("_scored"), best["code"].alias("code"), best["score"].alias("score")))
-    return named.join(scored, F.col("_words") == F.col("_scored"), "left").drop("_words", "_scored")
+        near = np.flatnonzero(score >= score.max() - 1e-9)
+        rounded = np.round(score[near], 10)
+        found.append(near[np.flatnonzero(rounded == rounded.max())[-1]])
+        scores.append(rounded.max())
+    scored = names["_words"].slice(0, len(found)).cast(pa.list_(pa.string()))
+    return pa.table({"_scored": scored, "code": codes.take(pa.array(found, pa.int64())), "score": pa.array(scores, pa.float64())})
 
 
 def suggest_industry_codes(inputs: Inputs) -> DataFrame:

@@ -117,3 +117,14 @@ def test_writing_of_a_name_changes_no_suggestion(spark):
     checked = spark.createDataFrame(rows, "registro long, empresa string, cnae_subclasse string")
     got = {r.registro: r.suggested for r in suggestions.held_out_suggestions(checked, known).collect()}
     assert got == {5: "A", 10: "A", 15: "B"}
+
+
+def test_common_words_make_no_row_for_each_name_and_code(spark):
+    """Made-up names that all share a word which every code knows."""
+    rows = [(str(i), f"Comum Palavra{i % 40}", f"C{i % 40:02d}") for i in range(400)]
+    model = suggestions.train(spark.createDataFrame(rows, "cnpj string, empresa string, code string"))
+    found = suggestions.predict(model, spark.createDataFrame([(f"Comum Palavra{i} Nova{i}",) for i in range(40)], "empresa string"))
+    assert {r.empresa: r.code for r in found.collect()} == {f"Comum Palavra{i} Nova{i}": f"C{i:02d}" for i in range(40)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # Names meet the model in groups; no join pairs each with its codes.
+    assert "CoGroup" in plan
