@@ -8,15 +8,18 @@ takes its files away again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import io
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from quarterbook.session import shared_dir, ship_package
+from quarterbook.session import run_dir, ship_package
+from quarterbook.sinks.catalog import COMPRESSION
 from quarterbook.sinks.tables import in_key_order, run_folder, run_timestamp
-from quarterbook.sinks.workbook import encode_workbook
+from quarterbook.sinks.workbook import runs_of, write_workbook
 
 ROWS_PER_WORKBOOK = 50_000
 
@@ -26,8 +29,9 @@ def numbered(df: DataFrame, keys: Sequence[str], files: int) -> DataFrame:
 
     Rows are counted for each sorted part; only the parts' sizes are added up in one place.
     """
-    shared_dir(df.sparkSession)
-    ordered = in_key_order(df, files, *keys).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    spark, path = df.sparkSession, run_dir(df.sparkSession, "numbered")
+    in_key_order(df, files, *keys).withColumn("_id", F.monotonically_increasing_id()).write.parquet(path, compression=COMPRESSION)
+    ordered = spark.read.schema(StructType([*df.schema, StructField("_id", LongType())])).parquet(path)
     part, place = F.shiftright("_id", 33), F.col("_id").bitwiseAND((1 << 33) - 1)
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     sizes = ordered.groupBy(part.alias("part")).agg(F.count("*").alias("n")).select("part", F.coalesce(before, F.lit(0)).alias("before"))
@@ -36,23 +40,30 @@ def numbered(df: DataFrame, keys: Sequence[str], files: int) -> DataFrame:
 
 
 def encode_report(report: DataFrame, name: str, keys: Sequence[str], money: Sequence[str], dates: Sequence[str],
-                  rows: int = ROWS_PER_WORKBOOK, files: int = 8) -> DataFrame:
+                  rows: int = ROWS_PER_WORKBOOK, files: int | None = None) -> DataFrame:
     """``file_name, content``: the report in key order as workbooks of ``rows`` rows, the last one shorter.
 
-    A report without rows gives one workbook with its header.
+    The report is sorted in ``files`` parts, by default as many as shuffles have. A report
+    without rows gives one workbook with its header.
     """
-    ship_package(report.sparkSession)
-    columns, schema = report.columns, pa.schema([("file_name", pa.string()), ("content", pa.binary())])
+    spark, columns = report.sparkSession, report.columns
+    ship_package(spark)
 
-    def encode(table: pa.Table) -> pa.Table:
-        part = table["_part"][0].as_py() if table.num_rows else 0
-        content = encode_workbook(table.sort_by("_number").select(columns), money, dates)
-        return pa.table([[f"{name}_{part + 1:05d}.xlsx"], [content]], schema=schema)
+    def encoded(part: int, batches: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
+        content = io.BytesIO()
+        write_workbook(content, columns, batches, money, dates)
+        return pa.RecordBatch.from_arrays([pa.array([f"{name}_{part + 1:05d}.xlsx"]), pa.array([content.getvalue()], pa.binary())],
+                                          names=["file_name", "content"])
 
-    placed = numbered(report, keys, files).withColumn("_part", F.floor(F.col("_number") / rows))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, run in runs_of(batches, "_part"):
+            yield encoded(part, run)
+
+    placed = numbered(report, keys, files or int(spark.conf.get("spark.sql.shuffle.partitions"))).withColumn(
+        "_part", F.floor(F.col("_number") / rows))
     if placed.isEmpty():
-        return report.sparkSession.createDataFrame(encode(placed.toArrow()))
-    return placed.groupBy("_part").applyInArrow(encode, "file_name string, content binary")
+        return spark.createDataFrame(pa.Table.from_batches([encoded(0, [placed.toArrow()])]))
+    return placed.repartition("_part").sortWithinPartitions("_part", "_number").mapInArrow(encode, "file_name string, content binary")
 
 
 def deliver(files: DataFrame, root: str, dt_ref: str) -> str:

@@ -205,3 +205,17 @@ def test_a_workbook_is_read_some_rows_at_a_time():
     pieces = list(decode_pieces("x.xlsx", payload, StructType([StructField("b", StringType())]), rows_at_once=2))
     assert [p["b"] for p in pieces] == [["1", None], ["3", "4"], ["5"]] and [p["_row"] for p in pieces] == [[1, 2], [3, 4], [5]]
     assert all(2 not in cells for _, cells in iter_rows(payload, {0, 1}))
+
+
+def test_large_reports_are_sorted_in_as_many_parts_as_shuffles_have(spark, monkeypatch):
+    from quarterbook.sinks import delivery
+
+    parts, numbered = [], delivery.numbered
+    monkeypatch.setattr(delivery, "numbered", lambda df, keys, files: parts.append(files) or numbered(df, keys, files))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "11")
+    try:
+        files = delivery.encode_report(spark.range(40).selectExpr("cast(id as string) k"), "k", ["k"], [], [], rows=15)
+        assert files.count() == 3 and parts == [11]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
