@@ -51,7 +51,8 @@ ORDER_KEYS = {
     "company": ("embrapii_emp_06_cod_proj", "embrapii_emp_01_cnpj_empresa"),
 }
 MIN_FILES = 8
-ROWS_PER_FILE = 2_000_000
+# Projects to a file. A task sorts what goes into one, companies' rows of these projects included, so it has to fit into memory.
+ROWS_PER_FILE = 100_000
 
 
 def period_tables(period: Period) -> dict[str, str]:
@@ -96,13 +97,13 @@ def publish_reports(spark: SparkSession, frames: PeriodFrames, root: str, databa
     p, run = frames.period, run or run_timestamp()
     reports = build_period(spark, frames, f"{root}/work/{run}")
     names = period_tables(p)
-    # As many files as the stored report has, but enough to tell key ranges apart.
+    # Units are few; the other reports get more files as they grow.
     files = max(MIN_FILES, -(-reports["project"].count() // ROWS_PER_FILE))
 
     def publish(key: str) -> DataFrame:
         df = ascii_columns(reports[key])
         table_root = published_table(root, key)
-        tables.publish_period(in_key_order(df, files, *ORDER_KEYS[key]), table_root, p.dt_ref, run=run)
+        tables.publish_period(in_key_order(df, MIN_FILES if key == "unit" else files, *ORDER_KEYS[key]), table_root, p.dt_ref, run=run)
         if database is not None:
             point_table(spark, database, names[key], df.schema, run_folder(table_root, p.dt_ref, run))
         return read_published(spark, table_root, df.schema, p.dt_ref)

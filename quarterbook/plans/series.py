@@ -249,9 +249,9 @@ def indicators_as_series(unit_report: DataFrame) -> DataFrame:
 
 def program_totals(inputs: Inputs) -> DataFrame:
     """Programme-wide series per calendar quarter of every parsed contract."""
-    from quarterbook.plans.reports import collapse_projects, TAX_ID_LIST
+    from quarterbook.plans.reports import bridge_with_companies, collapse_projects, projects_as_of, TAX_ID_LIST
 
-    report = collapse_projects(build_facts(inputs, None), Period.of("202409"))
+    report = collapse_projects(bridge_with_companies(inputs), projects_as_of(inputs, None), Period.of("202409"))
     base = Period.of("190003")
     projects = report.select(quarter_index(F.col("embrapii_10_dt_contrato"), base).alias("q"),
                              "embrapii_15_val_total", TAX_ID_LIST)

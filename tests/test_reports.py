@@ -38,3 +38,12 @@ def test_unit_quarter_figures_never_exceed_cumulative(spark, request, which):
         assert ind.where(f"ind_embrapii_{trim} > ind_embrapii_{acum}").count() == 0
     assert ind.where("ind_embrapii_01_nome_ict is null").count() == 0
     assert ind.groupBy("ind_embrapii_01_nome_ict").count().where("count > 1").count() == 0
+
+
+def test_project_texts_are_not_copied_to_each_company(spark, sf001):
+    """The company lists are collected before the projects' texts are joined to them."""
+    from quarterbook.plans.reports import PeriodFrames
+
+    plan = PeriodFrames.read(spark, sf001).report._jdf.queryExecution().optimizedPlan().toString()
+    collected = [line for line in plan.splitlines() if "Aggregate" in line and "collect_list(" in line]
+    assert collected and not any("titulo_publico" in line for line in collected)
