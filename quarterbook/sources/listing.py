@@ -2,25 +2,32 @@
 
 Spark's own file sources leave out empty files and those whose names begin with ``_`` or
 ``.``. This listing asks the storage itself, through the same Hadoop client that Spark
-reads with, so it works for any address that Spark can read. The folders of a level are
-listed in parallel, and what was found is stored piece by piece, so only some pieces are
-in the driver's memory at a time. No file is opened.
+reads with, so it works for any address that Spark can read. The client's ``stat`` command
+writes what it finds to the shared folder, and Spark reads it from there: of the files
+nothing passes through Python, and no file is opened. The folders of a level are listed
+in parallel.
 """
 
 from __future__ import annotations
 
-import uuid
+import re
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.java_gateway import set_field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.session import run_dir
 
-# Folders listed at once, and files held before they are stored.
+# Folders listed at once, and the most of them whose entries go into one file.
 THREADS = 16
 PIECE = 50_000
-LISTED = "folder string, file_name string, file_size long, modified long"
+# Names hold no slashes, so two of them end an entry safely, whatever else is in a name.
+ENTRY, END = "%Y/%b/%F/", "//\n"
+
+
+class ListingError(OSError):
+    """The storage couldn't list a folder."""
 
 
 def storage_manifest(spark: SparkSession, location: str) -> DataFrame:
@@ -29,44 +36,52 @@ def storage_manifest(spark: SparkSession, location: str) -> DataFrame:
     ``folder`` is the way from ``location`` to the file's folder, empty for files that lie
     in it directly. Folders are no rows. A location that doesn't exist raises.
     """
-    hadoop = spark._jvm.org.apache.hadoop.fs.Path
-    storage = hadoop(location).getFileSystem(spark._jsc.hadoopConfiguration())
-    storage.getFileStatus(hadoop(location))
-    stored = run_dir(spark, "listing")
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    conf = spark._jsc.hadoopConfiguration()
+    storage = hadoop.Path(location).getFileSystem(conf)
+    base = storage.getFileStatus(hadoop.Path(location)).getPath().toString().rstrip("/")
+    stored, levels = run_dir(spark, "listing"), 0
+
+    def entries(path: str) -> DataFrame:
+        parts = F.split("value", "/", 4)
+        return spark.read.text(path, lineSep=END).select(
+            parts[0].cast("long").alias("modified"), parts[1].cast("long").alias("file_size"), (parts[2] == "directory").alias("is_folder"),
+            F.regexp_extract(parts[3], r"(?s)^(.*)/", 1).alias("folder"), F.substring_index(parts[3], "/", -1).alias("file_name"))
 
-    def store(files: list[tuple]) -> None:
-        spark.createDataFrame(files, LISTED).coalesce(1).write.parquet(f"{stored}/{uuid.uuid4().hex}")
+    def look_into(folders: list[str], target: str) -> None:
+        """Writes an entry to ``target`` for all that lies in the folders."""
+        path = hadoop.Path(target)
+        out = spark._jvm.java.io.PrintStream(path.getFileSystem(conf).create(path), False, "UTF-8")
+        try:
+            for folder in folders:
+                list_folder(folder, out)
+        finally:
+            out.close()
+        if out.checkError():
+            raise ListingError(f"{target} couldn't be written")
 
-    def look_into(folder: str) -> tuple[list[str], list[tuple]]:
-        """The folders in a folder, and those of its files that aren't stored yet."""
-        folders, files = [], []
-        found = storage.listStatusIterator(hadoop(f"{location.rstrip('/')}/{folder}" if folder else location))
-        while found.hasNext():
-            status = found.next()
-            name = status.getPath().getName()
-            if status.isDirectory():
-                folders.append(f"{folder}/{name}".lstrip("/"))
-            else:
-                files.append((folder, name, status.getLen(), status.getModificationTime()))
-                if len(files) == PIECE:
-                    store(files)
-                    files = []
-        return folders, files
+    def list_folder(folder: str, out) -> None:
+        commands = hadoop.shell.CommandFactory(conf)
+        hadoop.shell.FsCommand.registerCommands(commands)
+        stat, told = commands.getInstance("-stat"), spark._jvm.java.io.ByteArrayOutputStream()
+        set_field(stat, "out", out)
+        set_field(stat, "err", spark._jvm.java.io.PrintStream(told))
+        path = f"{base}/{folder}" if folder else base
+        arguments = spark.sparkContext._gateway.new_array(spark._jvm.java.lang.String, 2)
+        arguments[0] = ENTRY + folder.replace("%", "%%") + "/%n//"
+        arguments[1] = re.sub(r"([\\*?\[\]{}])", r"\\\1", path) + "/*"
+        # The command also fails for a folder that is empty.
+        if stat.run(arguments) and storage.listStatusIterator(hadoop.Path(path)).hasNext():
+            raise ListingError(told.toString())
 
-    store([])
-    level, files = [""], []
+    level = [""]
     with ThreadPoolExecutor(THREADS) as pool:
         while level:
-            below = []
-            for at in range(0, len(level), THREADS):
-                for folders, more in pool.map(look_into, level[at : at + THREADS]):
-                    below += folders
-                    files += more
-                if len(files) >= PIECE:
-                    store(files)
-                    files = []
-            level = below
-    if files:
-        store(files)
-    return spark.read.schema(LISTED).parquet(f"{stored}/*").select(
+            size = min(PIECE, -(-len(level) // THREADS))
+            pieces = [level[at : at + size] for at in range(0, len(level), size)]
+            list(pool.map(look_into, pieces, [f"{stored}/{levels}/{number}" for number in range(len(pieces))]))
+            found = entries(f"{stored}/{levels}").where("is_folder")
+            level = [f"{r.folder}/{r.file_name}".lstrip("/") for r in found.select("folder", "file_name").collect()]
+            levels += 1
+    return entries(f"{stored}/*").where(~F.col("is_folder")).select(
         "folder", "file_name", "file_size", F.timestamp_millis("modified").alias("time_last_modified"))

@@ -86,6 +86,20 @@ def test_storage_manifest_lists_every_file(spark, tmp_path, monkeypatch):
         listing.storage_manifest(spark, str(tmp_path / "missing"))
 
 
+def test_storage_manifest_takes_no_files_through_python(spark, tmp_path, monkeypatch):
+    from quarterbook.sources import listing
+
+    names = ["plain", "_hidden", "100%n", "[a]{b}*?", "back\\slash", "two\nlines", "%20 é"]
+    for folder in names:
+        (tmp_path / folder).mkdir()
+        for name in names:
+            (tmp_path / folder / name).write_text(name)
+    monkeypatch.setattr(type(spark), "createDataFrame", None)
+    rows = listing.storage_manifest(spark, str(tmp_path)).collect()
+    assert sorted((r.folder, r.file_name, r.file_size) for r in rows) == sorted(
+        (folder, name, len(name.encode())) for folder in names for name in names)
+
+
 def test_scale_conf_sizes_partitions_from_input():
     from quarterbook.session import scale_conf
 
