@@ -60,17 +60,27 @@ def period_tables(period: Period) -> dict[str, str]:
     return {key: f"{period.dt_ref}_{table}" for key, table in REPORT_TABLES.items()}
 
 
-def build_period(spark: SparkSession, frames: PeriodFrames, work: str) -> dict[str, DataFrame]:
+def build_period(spark: SparkSession, frames: PeriodFrames, work: str, in_order: bool = False) -> dict[str, DataFrame]:
     """The period's three reports; the project report (tax-id lists included)
-    is materialised under ``work`` and the other two read from it."""
+    is materialised under ``work`` and the other two read from it.
+
+    With ``in_order`` their rows come by :data:`ORDER_KEYS`, in parts that don't overlap.
+    """
     lists_path = f"{work}/project_report_with_lists"
     frames.report.write.mode("overwrite").parquet(lists_path, compression=COMPRESSION)
     report = spark.read.schema(frames.report.schema).parquet(lists_path)
-    return {
+    # Units are few; the other reports get more files as they grow.
+    files = max(MIN_FILES, -(-report.count() // ROWS_PER_FILE)) if in_order else None
+    reports = {
         "project": published_project_report(report),
         "unit": build_unit_indicators(report, frames.inputs.filings, frames.period),
-        "company": build_company_report(report, frames.companies),
+        "company": build_company_report(report, frames.companies, files),
     }
+    if in_order:
+        reports["project"] = in_key_order(reports["project"], files, *ORDER_KEYS["project"])
+        reports["unit"] = in_key_order(reports["unit"], MIN_FILES, *ORDER_KEYS["unit"])
+        reports["company"] = reports["company"].sortWithinPartitions(*ORDER_KEYS["company"])
+    return reports
 
 
 def store_period(spark: SparkSession, frames: PeriodFrames, work: str) -> dict[str, DataFrame]:
@@ -95,15 +105,13 @@ def publish_reports(spark: SparkSession, frames: PeriodFrames, root: str, databa
     data isn't copied. Returns the published reports, read back.
     """
     p, run = frames.period, run or run_timestamp()
-    reports = build_period(spark, frames, f"{root}/work/{run}")
+    reports = build_period(spark, frames, f"{root}/work/{run}", in_order=True)
     names = period_tables(p)
-    # Units are few; the other reports get more files as they grow.
-    files = max(MIN_FILES, -(-reports["project"].count() // ROWS_PER_FILE))
 
     def publish(key: str) -> DataFrame:
         df = ascii_columns(reports[key])
         table_root = published_table(root, key)
-        tables.publish_period(in_key_order(df, MIN_FILES if key == "unit" else files, *ORDER_KEYS[key]), table_root, p.dt_ref, run=run)
+        tables.publish_period(df, table_root, p.dt_ref, run=run)
         if database is not None:
             point_table(spark, database, names[key], df.schema, run_folder(table_root, p.dt_ref, run))
         return read_published(spark, table_root, df.schema, p.dt_ref)

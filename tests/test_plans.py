@@ -31,6 +31,11 @@ def test_report_scan_reads_only_declared_columns(spark, sf001, capsys):
     assert "ReadSchema: struct<codigo_projeto:string,cnpj:string,_row:bigint>" in plan
 
 
+def test_projects_are_not_shuffled_to_their_units(spark, sf001, capsys):
+    plan = plan_text(PeriodFrames.read(spark, sf001).report, capsys)
+    assert "hashpartitioning(codigo_projeto" in plan and "hashpartitioning(unidade_embrapii" not in plan
+
+
 def test_later_periods_join_the_stored_bridge_without_shuffling_it(spark, odd, capsys):
     from quarterbook.plans.publishing import frames_of_periods
     from quarterbook.sources.inputs import Inputs

@@ -8,7 +8,7 @@ import pytest
 
 from quarterbook.period import Period
 from quarterbook.plans import publishing, series
-from quarterbook.plans.reports import PeriodFrames
+from quarterbook.plans.reports import PeriodFrames, build_company_report
 from quarterbook.session import run_dir
 from quarterbook.sinks import tables
 from quarterbook.sinks.catalog import ensure_database, point_table
@@ -59,6 +59,18 @@ def test_company_report_shuffles_project_texts_once_for_each_project(spark, sf00
     assert below and not any("Project [" in line and "titulo_projeto" in line for line in below)
 
 
+def test_company_report_is_put_in_order_before_project_texts_are_copied(spark, odd):
+    frames = PeriodFrames.read(spark, odd, "202409")
+    report = build_company_report(frames.stored_report, frames.companies, files=5)
+    plan = report._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    dealt = next(k for k, line in enumerate(plan) if "RepartitionByExpression" in line)
+    assert not any("Join" in line for line in plan[:dealt])
+    rows = report.collect()
+    codes = [r.embrapii_emp_06_cod_proj for r in rows]
+    assert codes == sorted(codes)
+    assert normalised(rows) == normalised(frames.company_report.collect())
+
+
 def test_emptied_tables_are_loaded_again(spark, sf001):
     frames = PeriodFrames.read(spark, sf001, "202409")
     n = {"202409_embrapii_dados": frames.report.count(),
