@@ -121,6 +121,12 @@ def event_rows(df: DataFrame, key: str, q: Column, **measures: Column) -> DataFr
 def version_events(versions: DataFrame, key: str, n: int) -> DataFrame:
     """Changes of the project, value and company measures per ``key`` (a column of the
     versions) and quarter; null is a key of its own."""
+    listed = versions.select(key, F.explode("companies").alias("cnpj"), "start", "end", "report_q")
+    return project_events(versions, key, n).unionByName(company_events(listed, key, n))
+
+
+def project_events(versions: DataFrame, key: str, n: int) -> DataFrame:
+    """Changes of the project and value measures per ``key`` and quarter."""
     def rows(df: DataFrame, q: Column, **measures: Column) -> DataFrame:
         return event_rows(df, key, q, **measures)
 
@@ -133,22 +139,25 @@ def version_events(versions: DataFrame, key: str, n: int) -> DataFrame:
     # A version counts in its own quarter when its report date falls there.
     in_q = versions.where(F.col("report_q") == F.col("start"))
     quarter = rows(in_q, F.col("start"), projects_quarter=F.lit(1), value_quarter=value, funder_quarter=funder)
-    companies_quarter = rows(
-        in_q.select(key, "start", F.explode("companies").alias("cnpj")).distinct(),
-        F.col("start"), companies_quarter=F.lit(1))
+    return reduce(DataFrame.unionByName, [plus, minus, quarter])
+
+
+def company_events(listed: DataFrame, key: str, n: int) -> DataFrame:
+    """Changes of the company measures per ``key`` and quarter, from a row for each version and company."""
+    in_q = listed.where(F.col("report_q") == F.col("start")).select(key, "start", "cnpj").distinct()
+    companies_quarter = event_rows(in_q, key, F.col("start"), companies_quarter=F.lit(1))
 
     # Distinct companies: merge each (key, company)'s validity intervals.
-    spans = (versions.select(key, F.explode("companies").alias("cnpj"), "start", "end")
-             .distinct())
+    spans = listed.select(key, "cnpj", "start", "end").distinct()
     w = Window.partitionBy(key, "cnpj").orderBy("start", "end")
     prev_end = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1))
     spans = spans.withColumn("_new", (prev_end.isNull() | (F.col("start") > prev_end)).cast("int"))
     spans = spans.withColumn("_grp", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     merged = spans.groupBy(key, "cnpj", "_grp").agg(F.min("start").alias("s"), F.max("end").alias("e"))
-    company_plus = rows(merged, F.col("s"), companies=F.lit(1))
-    company_minus = rows(merged.where(F.col("e") < n), F.col("e"), companies=F.lit(-1))
+    company_plus = event_rows(merged, key, F.col("s"), companies=F.lit(1))
+    company_minus = event_rows(merged.where(F.col("e") < n), key, F.col("e"), companies=F.lit(-1))
 
-    return reduce(DataFrame.unionByName, [plus, minus, quarter, companies_quarter, company_plus, company_minus])
+    return reduce(DataFrame.unionByName, [companies_quarter, company_plus, company_minus])
 
 
 def running_series(events: DataFrame, versions: DataFrame, key: str, first: Period, n: int) -> DataFrame:
@@ -171,21 +180,33 @@ def running_series(events: DataFrame, versions: DataFrame, key: str, first: Peri
     )
 
 
-def series_by_unit(all_versions: DataFrame, filings: DataFrame, first: Period, last: Period) -> DataFrame:
-    """The series per research unit, with the filings credited to it."""
-    n = len(Period.quarters(first.dt_ref, last.dt_ref))
-    versions = all_versions.where(F.col("unit").isNotNull())
-    # A filing counts from the first cut-off at or after it (an earlier one from
-    # the unit's first quarter on).
-    first_q = versions.groupBy("unit").agg(F.min("start").alias("q0"))
+def filed_per_quarter(filings: DataFrame, first: Period, n: int) -> DataFrame:
+    """Filings per crediting unit, quarter filed (``fq``) and first cut-off that they fall under (``cq``)."""
     filed = filings.where(F.col("unidade_embrapii").isNotNull() & F.col("data_pedido").isNotNull()).select(
         F.col("unidade_embrapii").alias("unit"), quarter_index(F.col("data_pedido"), first).alias("fq"),
         first_cutoff(F.col("data_pedido"), first).alias("cq")).where(F.col("cq") < n)
-    filed = filed.groupBy("unit", "fq", "cq").agg(F.count(F.lit(1)).alias("filed")).join(first_q, "unit")
+    return filed.groupBy("unit", "fq", "cq").agg(F.count(F.lit(1)).alias("filed"))
+
+
+def filing_events(filed: DataFrame, first_q: DataFrame) -> DataFrame:
+    """Changes of the filing measures per unit and quarter.
+
+    A filing counts from the first cut-off at or after it (an earlier one from
+    the unit's first quarter ``q0`` on).
+    """
+    filed = filed.join(first_q, "unit")
     to_date = event_rows(filed, "unit", F.greatest("cq", "q0"), filings=F.col("filed"))
     in_quarter = event_rows(filed.where((F.col("fq") == F.col("cq")) & (F.col("fq") >= F.col("q0"))), "unit",
                             F.col("fq"), filings_quarter=F.col("filed"))
-    events = version_events(versions, "unit", n).unionByName(to_date).unionByName(in_quarter)
+    return to_date.unionByName(in_quarter)
+
+
+def series_by_unit(all_versions: DataFrame, filings: DataFrame, first: Period, last: Period) -> DataFrame:
+    """The series per research unit, with the filings credited to it."""
+    n = len(Period.quarters(first.dt_ref, last.dt_ref))
+    versions = all_versions.where(F.col("unit").isNotNull())
+    first_q = versions.groupBy("unit").agg(F.min("start").alias("q0"))
+    events = version_events(versions, "unit", n).unionByName(filing_events(filed_per_quarter(filings, first, n), first_q))
     return running_series(events, versions, "unit", first, n)
 
 

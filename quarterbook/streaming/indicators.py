@@ -11,16 +11,16 @@ rows in source-row order, filings in recording order). Each micro-batch:
    portfolio rows name, from the project's first contract quarter on; for a
    filing, its crediting unit from the first quarter whose cut-off it falls
    under;
-3. recomputes the one-pass unit series (:func:`quarterbook.plans.series.unit_series`)
-   for the projects and filings of the touched units only, reading none but their
-   buckets of earlier arrivals;
+3. adds the changes that its rows make to the units' projects, values, companies
+   and filings per quarter (:class:`UnitChanges`), and sums up the touched units' changes;
 4. writes, for exactly the touched (quarter, unit) cells, the new rows or a
    deletion marker to an upsert log under the batch id.
 
 The history is the latest batch's row per (dt_ref, unit), deletions removed.
 A filing that arrives before any project of its unit is kept and counts as
 soon as that unit's first project arrives, because that batch recomputes the
-unit from all filings seen. Restarting resumes from the checkpoint.
+unit from all filings seen. Restarting resumes from the checkpoint: the first batch that
+touches a bucket reads its earlier arrivals once, later ones only add to it.
 """
 
 from __future__ import annotations
@@ -28,11 +28,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from quarterbook.period import Period
-from quarterbook.plans.reports import parsed_projects
-from quarterbook.plans.series import SERIES_COLUMNS, SERIES_FIRST, SERIES_LAST, quarter_index, unit_series
-from quarterbook.session import shared_dir
+from quarterbook.plans.reports import parsed_projects, projects_as_of
+from quarterbook.plans.series import (
+    MEASURE_TYPES,
+    OUTPUT_TYPES,
+    SERIES_COLUMNS,
+    SERIES_FIRST,
+    SERIES_LAST,
+    company_events,
+    filed_per_quarter,
+    filing_events,
+    project_events,
+    project_versions,
+    quarter_index,
+    running_series,
+)
+from quarterbook.session import run_concurrently, run_dir
+from quarterbook.sinks.catalog import ensure_database, store_in_buckets
 from quarterbook.sources.inputs import BRIDGE, FILINGS, Inputs
 
 # Folders that stored arrivals are dealt into by their units. Bridge rows of projects
@@ -44,6 +59,7 @@ ARRIVALS_SCHEMA = ("kind string, codigo_projeto string, cnpj string, _row long,
                    "data_pedido timestamp_ntz, data_registro timestamp_ntz")
 
 STORED_SCHEMA = ARRIVALS_SCHEMA + ", buckets array<int>, bucket int"
+STORED_COLUMNS = ("kind", "codigo_projeto", "cnpj", "unidade_embrapii", "data_pedido")
 
 
 def arrivals(bridge: DataFrame, filings: DataFrame) -> DataFrame:
@@ -111,20 +127,81 @@ def arrivals_of(spark: SparkSession, state_dir: str, batch_id: int, buckets: lis
                         & (F.col("bucket") == F.array_min(F.array_intersect("buckets", wanted))))
 
 
-def recompute_touched(static: Inputs, bridge: DataFrame, filings: DataFrame, touched: DataFrame,
-                      first: Period, last: Period) -> DataFrame:
+class UnitChanges:
+    """What the units' series add up from, kept while one start of the job lasts.
+
+    A project's figures per quarter follow from the portfolio alone, so they are worked out
+    once. A batch then adds those of projects that had no bridge row before, and the
+    difference that its companies make to the distinct ones of their units. So it costs
+    what its own rows cost, however many came before.
+    """
+
+    def __init__(self, static: Inputs, first: Period, last: Period):
+        self.spark, self.first = static.portfolio.sparkSession, first
+        self.n = len(Period.quarters(first.dt_ref, last.dt_ref))
+        self.root = run_dir(self.spark, "unit_changes")
+        self.database = f"unit_changes_{self.root.rsplit('/', 1)[1][:12]}"
+        ensure_database(self.spark, self.database, self.root)
+        self.static = static.replace(portfolio=self._in_buckets("portfolio", static.portfolio.select(
+            "codigo_projeto", "unidade_embrapii", "data_contrato", "data_termino",
+            "valor_embrapii", "valor_empresa", "valor_unidade_embrapii", "valor_sebrae")))
+        # Every bridge row of a project pairs with all its portfolio rows, so one made-up row gives its versions.
+        projects = projects_as_of(self.static, None).withColumns({"_row": F.lit(0), "cnpj": F.lit(None).cast("string")})
+        self.versions = self._in_buckets("versions", project_versions(
+            projects, parsed_projects(self.static), first, self.n).where(F.col("unit").isNotNull()).drop("companies", "uf", "report_date"))
+        self.buckets: set[int] = set()
+        self.batches: list[int] = []
+
+    def _in_buckets(self, name: str, df: DataFrame) -> DataFrame:
+        return store_in_buckets(df, self.database, name, "codigo_projeto", self.root)
+
+    def _stored(self, name: str, df: DataFrame, batch_id: int) -> DataFrame:
+        """Stores a batch's part of ``name`` and returns it."""
+        path = f"{self.root}/{name}/{batch_id}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def _all(self, name: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{name}/{b}" for b in self.batches])
+
+    def add(self, new: DataFrame, state_dir: str, batch_id: int, buckets: list[int]) -> DataFrame:
+        """Adds a batch's rows, which touch the units of ``buckets``, and returns the series of these units."""
+        unread = sorted(set(buckets) - self.buckets)
+        rows = new.select(*STORED_COLUMNS, F.lit(False).alias("_unread"))
+        if unread:
+            rows = rows.unionByName(arrivals_of(self.spark, state_dir, batch_id, unread).select(*STORED_COLUMNS, F.lit(True).alias("_unread")))
+        # A unit takes all arrivals when its bucket is first read, and then those of each batch.
+        its_own = unit_bucket(F.col("unit")).isin(unread) == F.col("_unread")
+        pairs = rows.where(F.col("kind") == "bridge").select(F.col("codigo_projeto").alias("_c"), "cnpj", "_unread").distinct()
+        listed = self._stored("listed", self.versions.join(pairs, F.col("codigo_projeto") == F.col("_c")).where(its_own).drop("_c", "_unread"), batch_id)
+        before = self._all("listed", listed.schema) if self.batches else listed.where(F.lit(False))
+
+        counted = before.select("codigo_projeto", "unit", "start").distinct()
+        projects = listed.drop("cnpj").distinct().join(counted, ["codigo_projeto", "unit", "start"], "left_anti")
+        companies = listed.where(F.col("cnpj").isNotNull()).select("unit", "cnpj", "start", "end", "report_q")
+        known = before.select(*companies.columns).join(companies.select("unit", "cnpj"), ["unit", "cnpj"], "left_semi")
+        taken_back = company_events(known, "unit", self.n).select("unit", "q", *[(-F.col(m)).alias(m) for m in MEASURE_TYPES])
+        events = (project_events(projects, "unit", self.n).unionByName(company_events(companies.unionByName(known), "unit", self.n))
+                  .unionByName(taken_back))
+        changes = events.groupBy("unit", "q").agg(*[F.sum(m).cast(OUTPUT_TYPES[m]).alias(m) for m in MEASURE_TYPES])
+        filings = rows.where(F.col("kind") == "filing").withColumn("unit", F.col("unidade_embrapii")).where(its_own)
+        filed = filed_per_quarter(filings, self.first, self.n)
+        run_concurrently(lambda part: self._stored(*part, batch_id), [("changes", changes), ("filed", filed)])
+        self.buckets.update(unread)
+        self.batches.append(batch_id)
+
+        def of_touched(name: str, schema: StructType) -> DataFrame:
+            return self._all(name, schema).where(unit_bucket(F.col("unit")).isin(buckets))
+
+        seen = of_touched("changes", changes.schema)
+        first_q = seen.groupBy("unit").agg(F.min("q").alias("q0"))
+        return running_series(seen.unionByName(filing_events(of_touched("filed", filed.schema), first_q)),
+                              seen.select("unit", F.col("q").alias("start")), "unit", self.first, self.n)
+
+
+def touched_rows(series: DataFrame, touched: DataFrame, first: Period, n: int) -> DataFrame:
     """Series rows and deletion markers for exactly the touched cells."""
-    n = len(Period.quarters(first.dt_ref, last.dt_ref))
-    units = touched.select(F.col("unit").alias("_u"))
-    codes = (static.portfolio.join(units, F.col("unidade_embrapii") == F.col("_u"), "left_semi")
-             .select(F.col("codigo_projeto").alias("_c")).distinct())
-    restricted = static.replace(
-        portfolio=static.portfolio.join(codes, F.col("codigo_projeto") == F.col("_c"), "left_semi"),
-        bridge=bridge.join(codes, F.col("codigo_projeto") == F.col("_c"), "left_semi"),
-        filings=filings.join(units, F.col("unidade_embrapii") == F.col("_u"), "left_semi"),
-    )
-    series = unit_series(restricted, first, last).withColumn("_q", quarter_index(
-        F.to_date(F.concat(F.col("dt_ref"), F.lit("01")), "yyyyMMdd"), first))
+    series = series.withColumn("_q", quarter_index(F.to_date(F.concat(F.col("dt_ref"), F.lit("01")), "yyyyMMdd"), first))
     cells = touched.where(F.col("from_q") < n).select("unit", F.explode(F.sequence(F.col("from_q"), F.lit(n - 1))).alias("_q"))
     return (cells.join(series, ["unit", "_q"], "left")
             .select(F.coalesce(F.col("dt_ref"), _label(F.col("_q"), first)).alias("dt_ref"), "unit",
@@ -139,17 +216,17 @@ def _label(q: F.Column, first: Period) -> F.Column:
 
 def process_batch(static: Inputs, state_dir: str, first: Period, last: Period):
     """foreachBatch function applying one micro-batch of arrivals."""
+    started: list[UnitChanges] = []
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = store_arrivals(static, batch, state_dir, batch_id)
-        shared_dir(spark)
-        touched = touched_cells(static, new, first).checkpoint()
+        if not started:
+            started.append(UnitChanges(static, first, last))
+        changes = started[0]
+        new = store_arrivals(changes.static, batch, state_dir, batch_id)
+        touched = touched_cells(changes.static, new, first).checkpoint()
         buckets = [r.b for r in touched.select(unit_bucket(F.col("unit")).alias("b")).distinct().collect()]
-        seen = arrivals_of(spark, state_dir, batch_id, buckets)
-        bridge = seen.where(F.col("kind") == "bridge").select(*BRIDGE.fieldNames())
-        filings = seen.where(F.col("kind") == "filing").select(*FILINGS.fieldNames())
-        rows = recompute_touched(static, bridge, filings, touched, first, last)
+        series = changes.add(new, state_dir, batch_id, buckets)
+        rows = touched_rows(series, touched, first, changes.n)
         rows.write.mode("overwrite").parquet(f"{state_dir}/history/batch_id={batch_id}")
 
     return apply
