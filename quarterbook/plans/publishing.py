@@ -195,13 +195,17 @@ def restore_reports(spark: SparkSession, root: str, dt_ref: str, run: str, datab
 def frames_of_periods(spark: SparkSession, inputs: Inputs, periods: list[Period | str]) -> list[PeriodFrames]:
     """Frames of several periods over one set of inputs.
 
-    The bridge with its companies is the same for all of them. It is stored once in
-    buckets of project codes, and every period's projects are joined to it where it lies.
+    The bridge with its companies and the portfolio are the same for all of them. Each is
+    stored once in buckets of project codes, where every period reads and joins them without
+    shuffling their texts again.
     """
     root = run_dir(spark, "bridge")
     database = f"bridge_{root.rsplit('/', 1)[1][:12]}"
     ensure_database(spark, database, root)
-    bridge = store_in_buckets(bridge_with_companies(inputs), database, "bridge_with_companies", "codigo_projeto", root)
+    bridge, portfolio = run_concurrently(
+        lambda table: store_in_buckets(table[1], database, table[0], "codigo_projeto", root),
+        [("bridge_with_companies", bridge_with_companies(inputs)), ("portfolio", inputs.portfolio)])
+    inputs = inputs.replace(portfolio=portfolio)
     return [PeriodFrames(inputs, period, bridge) for period in periods]
 
 

@@ -72,3 +72,14 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, odd):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_later_periods_take_the_stored_portfolio_without_shuffling_it(spark, sf001, capsys):
+    from quarterbook.plans.publishing import frames_of_periods
+    from quarterbook.sources.inputs import Inputs
+
+    for frames in frames_of_periods(spark, Inputs.read(spark, sf001), ["202406", "202409"]):
+        frames.report.explain()
+        plan = capsys.readouterr().out
+        # Only filings are counted by project in a shuffle of their own.
+        assert plan.count("Exchange hashpartitioning(codigo_projeto") == 1 and plan.count("Bucketed: true") == 2
